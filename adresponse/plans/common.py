@@ -27,9 +27,9 @@ def encoded_impressions(spark: SparkSession, data_dir: str, only_valid: bool = F
     """Impressions with their codes; the user index is fitted on all
     impression rows."""
     imp = impressions if impressions is not None else read_impressions(spark, data_dir)
-    index = index_users(imp)
     rows = valid_rows(imp) if only_valid else imp
-    rows = with_user_index(rows, index)
+    if "user" in features:
+        rows = with_user_index(rows, index_users(imp))
     return feat.encode_features(rows, taxonomy(spark, data_dir), user_code="user_code",
                                 keep=keep, features=features)
 
