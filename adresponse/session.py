@@ -15,20 +15,19 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
-    Raises when the session has none: a machine-local fallback would silently
-    break on a cluster.
+    It comes from ``spark.checkpoint.dir``. Only when the session names none
+    is a ``checkpoints`` folder under the session's table warehouse used, which
+    the cluster also configures as shared storage.
     """
     sc = spark.sparkContext
     path = sc.getCheckpointDir()
     if not path:
         conf = spark.conf.get("spark.checkpoint.dir", None)
-        if conf:
-            sc.setCheckpointDir(conf)
-            path = sc.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "this job needs a shared folder: set spark.checkpoint.dir on the session"
-        )
+        if not conf:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            conf = f"{warehouse.rstrip('/')}/checkpoints"
+        sc.setCheckpointDir(conf)
+        path = sc.getCheckpointDir()
     return path
 
 
