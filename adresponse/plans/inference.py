@@ -284,3 +284,47 @@ def glm_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         fit = glm.fit_logit_models(train, [ALL_COLUMNS], N_FEATURES)[0] if n_train else None
         m = holdout_metrics(design, fit).collect()[0]
     return spark.createDataFrame([(n_train, m["n_test"], m["accuracy"], m["auc"])], HOLDOUT_SCHEMA)
+
+
+ANALYSIS_SCHEMA = T.StructType([T.StructField("section", T.StringType()), T.StructField("item", T.StringType()),
+                                T.StructField("value", T.DoubleType())])
+
+
+def glm_click_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The statistical analysis session as one report (section, item, value):
+    positional split; logit fit on the training part with its analysis of
+    deviance and pseudo-R2; holdout accuracy, confusion statistics and AUC;
+    a refit on all valid rows and backward selection by AIC. The selected
+    model's coefficients are written as a table."""
+    out: list[tuple] = []
+    with persisted(ordered_design(spark, data_dir)) as split:
+        train = split.where(F.col("part") == "train")
+        n_train = train.count()
+        if n_train:
+            fit = glm.fit_logit_models(train, [ALL_COLUMNS], N_FEATURES)[0]
+            out += [("fit", "n", float(fit.n)), ("fit", "deviance", fit.deviance),
+                    ("fit", "null_deviance", fit.null_deviance), ("fit", "aic", fit.aic)]
+            for pos, term, est, se, z, p in glm.coefficient_rows(fit, TERMS):
+                out += [("coefficient", term, est), ("p_value", term, p)]
+            for step, term, df, dev, rdf, rdev, p in anova_rows(train):
+                out += [("anova_resid_deviance", term, rdev), ("anova_p_value", term, p)]
+            r2 = _pseudo_r2(spark, fit).collect()[0].asDict()
+            out += [("pseudo_r2", k, v) for k, v in r2.items()]
+            m = holdout_metrics(split, fit).collect()[0]
+            out += [("holdout", "n_test", float(m["n_test"])), ("holdout", "accuracy", m["accuracy"]),
+                    ("holdout", "auc", m["auc"])]
+            test = split.where(F.col("part") == "test")
+            eta = glm.linear_predictor(fit)
+            scored = test.select((eta > 0).alias("prediction"), (F.col("label") == 1.0).alias("label"))
+            cm = ev.confusion_counts(scored).collect()[0]
+            if cm["n"]:
+                st = ev.statistics_from_counts(cm["tp"], cm["tn"], cm["fp"], cm["fn"])
+                out += [("confusion", k, v) for k, v in st.items()]
+    with persisted(_design(spark, data_dir)) as design:
+        path, final = backward_path(design)
+    full_aic = path[0][3]
+    out += [("refit", "aic", full_aic)]
+    out += [("selection", f"step {s}: {r or 'start'}", aic) for s, r, k, aic in path]
+    _coefficients_df(spark, final).write.mode("overwrite").parquet(
+        output_path(spark, output_dir, "analysis_selected_coefficients"))
+    return spark.createDataFrame([(a, b, None if c is None else float(c)) for a, b, c in out], ANALYSIS_SCHEMA)
