@@ -26,7 +26,7 @@ from adresponse.operators.sampling import ordered_split
 from adresponse.operators.validation import valid_rows
 from adresponse.plans.common import assembled, taxonomy, with_user_index
 from adresponse.operators.features import assemble_features, encode_features
-from adresponse.plans.sampling import ORDER
+from adresponse.plans.sampling import arrival_order
 from adresponse.session import output_path
 from adresponse.sources.tables import read_impressions
 
@@ -253,7 +253,7 @@ def ordered_design(spark: SparkSession, data_dir: str, n_train: int = 500_000, n
     """Train and test parts of the positional split, valid rows only, as
     feature vectors (user index over all impression rows)."""
     imp = read_impressions(spark, data_dir, with_position=True)
-    split = ordered_split(imp, ORDER, n_train, n_test)
+    split = ordered_split(imp, arrival_order(), n_train, n_test)
     rows = with_user_index(valid_rows(split), index_users(imp))
     enc = encode_features(rows, taxonomy(spark, data_dir), keep=["part"], features=MODEL_FEATURES)
     return assemble_features(enc, keep=["part"])

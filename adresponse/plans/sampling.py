@@ -49,8 +49,12 @@ def split_counts(spark, data_dir, seed: int = 0, train_weight: float = 0.8):
         *[F.col(c).cast("long") for c in ["n_total", "n_train", "n_test"]])
 
 
-ORDER = [F.col("received_at").asc(), F.col("impression_id").asc(),
-         F.col("source_file").asc(), F.col("source_row").asc()]
+def arrival_order():
+    """(received_at, impression_id), then file position: identical rows are
+    interchangeable, and the position only lets a hot group of copies span
+    several buckets."""
+    return [F.col("received_at").asc(), F.col("impression_id").asc(),
+            F.col("source_file").asc(), F.col("source_row").asc()]
 
 
 def ordered_split(spark, data_dir, n_train: int = 500_000, n_test: int = 500_000):
@@ -58,7 +62,7 @@ def ordered_split(spark, data_dir, n_train: int = 500_000, n_test: int = 500_000
     train, the next ``n_test`` test. Identical rows are ordered by file
     position, which only splits hot groups of copies across buckets."""
     imp = read_impressions(spark, data_dir, with_position=True).select(*KEY, "source_file", "source_row")
-    out = S.ordered_split(imp, ORDER, n_train, n_test)
+    out = S.ordered_split(imp, arrival_order(), n_train, n_test)
     return out.select("row_number", *KEY, "part")
 
 
