@@ -146,7 +146,7 @@ def roc_curve(df: DataFrame, score: str = "margin", label: str = "label",
     threshold_of = threshold_of or (lambda c: c)
     g = score_groups(df, score, label)
     cum = running_totals(g, [F.col("score").desc()], {"pos_before": "pos", "neg_before": "neg"})
-    totals = g.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
+    totals = cum.agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("P"), F.coalesce(F.sum("neg"), F.lit(0)).alias("N"))
     pts = cum.crossJoin(F.broadcast(totals)).select(
         "score",
         threshold_of(F.col("score")).alias("threshold"),
@@ -161,13 +161,17 @@ def roc_curve(df: DataFrame, score: str = "margin", label: str = "label",
     return start.unionByName(pts)
 
 
-def exact_auc(df: DataFrame, score: str, label: str, groups: list[str] | None = None) -> DataFrame:
+def exact_auc(df: DataFrame, score: str, label: str, groups: list[str] | None = None,
+              extra: list[Column] | None = None) -> DataFrame:
     """Exact area under the ROC curve per group (ties count half):
-    ``groups..., n_pos, n_neg, auc``; auc is NULL when a class is absent.
+    ``groups..., n_pos, n_neg, auc`` plus any ``extra`` aggregates over the
+    per-(group, score) table (columns ``score``, ``pos``, ``neg``); auc is
+    NULL when a class is absent.
 
     Uses one global running total of negatives over (groups, ascending score);
     within a group the negatives below a score are that total minus the total
     before the group's first score. Products are summed in exact decimals.
+    The input is scanned once.
     """
     groups = groups or []
     g = score_groups(df, score, label, groups)
@@ -179,13 +183,15 @@ def exact_auc(df: DataFrame, score: str, label: str, groups: list[str] | None =
         F.min("neg_before").alias("_group_before"),
         F.sum(F.col("pos").cast(dec) * F.col("neg_before").cast(dec)).alias("_pos_x_before"),
         F.sum(F.col("pos").cast(dec) * F.col("neg").cast(dec)).alias("_pos_x_tied"),
-    )
+        *(extra or []))
     num = (F.col("_pos_x_before") - F.col("n_pos").cast(dec) * F.col("_group_before").cast(dec)) \
         + F.col("_pos_x_tied") / F.lit(2)
     den = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
     auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), num.cast("double") / den)
+    extra_names = [c for c in agg.columns if c not in set(groups) | {
+        "n_pos", "n_neg", "_group_before", "_pos_x_before", "_pos_x_tied"}]
     return agg.select(*groups, F.col("n_pos").cast("long"), F.col("n_neg").cast("long"),
-                      auc.alias("auc"))
+                      auc.alias("auc"), *extra_names)
 
 
 def binned_auc(df: DataFrame, score: str, label: str, bins: int = 1000,

@@ -161,7 +161,7 @@ def select_by_position(spark, data_dir, n: int = 35):
 
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating
+# DuckDB statements (tables as views under their names) stating
 # what the jobs above return; the tests compare each job with its statement.
 
 _APP_OR_SITE = "CASE appOrSite WHEN 'app' THEN 1 WHEN 'site' THEN 2 END"

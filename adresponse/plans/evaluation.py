@@ -101,33 +101,39 @@ def roc_auc_binned(spark, data_dir, model_id: int = 2, bins: int = 1000):
     return ev.binned_auc(_vector_scores(spark, data_dir, model_id), "margin", "label", bins)
 
 
+def _cells(positive: F.Column) -> list:
+    """Confusion cells over per-score groups, a score being predicted a click
+    where ``positive`` holds."""
+    return [F.sum(F.when(positive, F.col("pos")).otherwise(0)).alias("tp"),
+            F.sum(F.when(positive, F.col("neg")).otherwise(0)).alias("fp"),
+            F.sum(F.when(~positive, F.col("neg")).otherwise(0)).alias("tn"),
+            F.sum(F.when(~positive, F.col("pos")).otherwise(0)).alias("fn")]
+
+
 def metrics_by_segment(spark, data_dir, model_id: int = 2):
-    """Confusion cells and exact AUC per operating-system code."""
+    """Confusion cells and exact AUC per operating-system code, from one
+    aggregation of the scores per (segment, distinct margin)."""
     s = _vector_scores(spark, data_dir, model_id).withColumn(
         "os", F.get(F.col("features"), MODEL_FEATURES.index("os")).cast("int"))
-    y = F.col("label") == 1.0
-    p = F.col("margin") > 0
-    cells = s.groupBy("os").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(y).alias("clicks"),
-        F.count_if(p & y).alias("tp"), F.count_if(p & ~y).alias("fp"),
-        F.count_if(~p & ~y).alias("tn"), F.count_if(~p & y).alias("fn"))
-    auc = ev.exact_auc(s, "margin", "label", ["os"]).select("os", "auc")
-    return cells.join(auc, "os", "left").select(
-        "os", *[F.col(c).cast("long") for c in ["n", "clicks", "tp", "fp", "tn", "fn"]], "auc")
+    out = ev.exact_auc(s, "margin", "label", ["os"], extra=_cells(F.col("score") > 0))
+    return out.select(
+        "os", (F.col("n_pos") + F.col("n_neg")).cast("long").alias("n"), F.col("n_pos").alias("clicks"),
+        *[F.col(c).cast("long") for c in ["tp", "fp", "tn", "fn"]], "auc")
 
 
 def daily_model_metrics(spark, data_dir, model_id: int = 2):
     """Per event day: volume, clicks, click rate, mean predicted probability,
-    predicted clicks and exact AUC."""
+    predicted clicks and exact AUC, from one aggregation of the scores per
+    (day, distinct margin)."""
     s = _vector_scores(spark, data_dir, model_id, keep=KEY + ["ts"]).withColumn("day", F.to_date("ts"))
-    day = s.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("label") == 1.0).alias("clicks"),
-        F.avg(probability(F.col("margin"))).alias("mean_probability"),
-        F.count_if(F.col("margin") > 0).alias("pred_true"))
-    auc = ev.exact_auc(s, "margin", "label", ["day"]).select("day", "auc")
-    return day.join(auc, "day", "left").select(
-        "day", F.col("n").cast("long"), F.col("clicks").cast("long"),
-        (F.col("clicks") / F.col("n")).alias("click_rate"), "mean_probability",
+    rows = F.col("pos") + F.col("neg")
+    out = ev.exact_auc(s, "margin", "label", ["day"], extra=[
+        F.sum(probability(F.col("score")) * rows).alias("_p_sum"),
+        F.sum(F.when(F.col("score") > 0, rows).otherwise(0)).alias("pred_true")])
+    n = F.col("n_pos") + F.col("n_neg")
+    return out.select(
+        "day", n.cast("long").alias("n"), F.col("n_pos").alias("clicks"),
+        (F.col("n_pos") / n).alias("click_rate"), (F.col("_p_sum") / n).alias("mean_probability"),
         F.col("pred_true").cast("long"), "auc")
 
 
@@ -169,7 +175,7 @@ def score_impressions_batch(spark: SparkSession, data_dir: str, output_dir: str
     return spark.read.parquet(path).select("impression_id", "model_id", "margin", "probability")
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return.
+# DuckDB statements stating what the jobs above return.
 
 def _names_list(names: list[str]) -> str:
     return "[" + ", ".join(f"'{n}'" for n in names) + "]"

@@ -9,6 +9,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,14 +32,16 @@ def typed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_impression_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the landed lines; write valid rows and quarantined lines (with
     file, line number and reasons) as tables; return the valid rows."""
-    typed = typed_batch(spark, data_dir)
+    raw = read_table(spark, data_dir, "impression_json")
+    typed = type_landed_lines(raw, keep=["file_name", "line_no", "line"]).persist(StorageLevel.MEMORY_AND_DISK)
     valid_path = output_path(spark, output_dir, "landed_impressions")
     bad_path = output_path(spark, output_dir, "landing_quarantine")
-    write_table(typed.where(F.size("reasons") == 0).select(*LANDED_COLUMNS), valid_path)
-    raw = read_table(spark, data_dir, "impression_json")
-    bad = typed.where(F.size("reasons") > 0).select("file_name", "line_no", "reasons")
-    write_table(bad.join(raw, ["file_name", "line_no"]).select("file_name", "line_no", "line", "reasons"),
-                bad_path)
+    try:
+        write_table(typed.where(F.size("reasons") == 0).select(*LANDED_COLUMNS), valid_path)
+        write_table(typed.where(F.size("reasons") > 0).select("file_name", "line_no", "line", "reasons"),
+                    bad_path)
+    finally:
+        typed.unpersist()
     return spark.read.parquet(valid_path)
 
 

@@ -9,6 +9,7 @@ iterative fit.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +32,11 @@ POSITION = ["source_file", "source_row"]
 def fit_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """L2-penalized logistic regression of click on the 25 features of all
     valid impressions; writes and returns (position, term, estimate)."""
-    model = logistic.fit_logistic(assembled(spark, data_dir, keep=[]))
+    design = assembled(spark, data_dir, keep=[]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = logistic.fit_logistic(design)
+    finally:
+        design.unpersist()
     coef = spark.createDataFrame(logistic.coefficient_rows(model), logistic.COEFFICIENT_SCHEMA)
     write_table(coef, output_path(spark, output_dir, "logistic_coefficients"))
     return coef
@@ -68,7 +73,12 @@ METRIC_COLUMNS = ["n_total", "n_train", "n_test", "label_true", "label_false", "
 def _evaluate(spark: SparkSession, train: DataFrame, test: DataFrame, n_total: int,
               output_dir: str | None) -> DataFrame:
     """Fit on train, score test, write predictions, coefficients and metrics."""
-    model = logistic.fit_logistic(train)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = logistic.fit_logistic(train)
+        n_train = train.count()
+    finally:
+        train.unpersist()
     scored = logistic.score_with(model, test).select(
         "label", "probability", "prediction").persist()
     try:
@@ -79,7 +89,6 @@ def _evaluate(spark: SparkSession, train: DataFrame, test: DataFrame, n_total: i
         counts = ev.confusion_counts(scored)
         rates = ev.classification_rates(counts)
         auc = ev.exact_auc(scored, "probability", "label").select("auc")
-        n_train = train.count()
         metrics = (counts.crossJoin(rates).crossJoin(auc)
                    .select(F.lit(n_total).cast("long").alias("n_total"),
                            F.lit(n_train).cast("long").alias("n_train"),

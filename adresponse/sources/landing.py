@@ -33,13 +33,7 @@ TYPED_COLUMNS = ["impression_id", "ts", "appOrSite", "network", "os", "exchange"
                  "bidfloor", "publisher", "user", "interests", "size", "city", "type", "label"]
 
 
-def _field(v: Column, name: str) -> Column:
-    return F.variant_get(v, f"$.{name}", "variant")
-
-
-def _kind(x: Column) -> Column:
-    """JSON type name of a variant (VOID for null); NULL when absent."""
-    return F.schema_of_variant(x)
+FIELDS = ["impression_id", "ts", *STRING_FIELDS, "bidfloor", "size", "type", "label"]
 
 
 def _text(x: Column) -> Column:
@@ -50,66 +44,73 @@ def _absent(kind: Column) -> Column:
     return kind.isNull() | (kind == "VOID")
 
 
-def typed_fields(line: Column) -> tuple[dict[str, Column], dict[str, Column]]:
-    """(typed values, failure predicates) of one landed line, by field."""
-    v = F.try_parse_json(line)
-    is_object = F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
+def _parsed(lines: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
+    """Parse each line once, then pull each field's sub-variant and its JSON
+    type once, each in its own projection: Catalyst keeps a costly expression
+    that is used several times materialized instead of inlining it into
+    every branch that reads it."""
+    v = lines.select(*keep, F.try_parse_json(F.col(line_col)).alias("_v"))
+    f = v.select(*keep, F.schema_of_variant("_v").alias("_kind"),
+                 *[F.variant_get(F.col("_v"), f"$.{n}", "variant").alias(f"_f_{n}") for n in FIELDS])
+    return f.select(*keep, "_kind", *[F.col(f"_f_{n}") for n in FIELDS],
+                    *[F.schema_of_variant(F.col(f"_f_{n}")).alias(f"_k_{n}") for n in FIELDS])
+
+
+def typed_fields() -> tuple[dict[str, Column], dict[str, Column]]:
+    """(typed values, failure predicates) by field, over the columns of
+    ``_parsed``: ``_f_<field>`` (sub-variant) and ``_k_<field>`` (its type)."""
+    is_object = F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False))
     vals, fails = {}, {}
 
-    f = _field(v, "impression_id")
-    k = _kind(f)
+    def fk(name):
+        return F.col(f"_f_{name}"), F.col(f"_k_{name}")
+
+    f, k = fk("impression_id")
     from_int = F.when(k.rlike(INT_TYPES), F.try_variant_get(f, "$", "bigint"))
     txt = F.when(k == "STRING", _text(f))
     from_text = F.when(txt.rlike(INT_TEXT), txt.try_cast("bigint"))
     vals["impression_id"] = F.coalesce(from_int, from_text)
     fails["impression_id"] = vals["impression_id"].isNull()
 
-    f = _field(v, "ts")
-    k = _kind(f)
+    f, k = fk("ts")
     txt = F.when(k == "STRING", _text(f))
     core = F.regexp_replace(F.regexp_replace(txt, r"(Z|[+]00:00)$", ""), "T", " ")
     vals["ts"] = F.when(txt.rlike(TS_TEXT), core.try_cast("timestamp_ntz"))
     fails["ts"] = vals["ts"].isNull()
 
     for name in STRING_FIELDS:
-        f = _field(v, name)
-        k = _kind(f)
+        f, k = fk(name)
         vals[name] = F.when(k == "STRING", _text(f))
         fails[name] = ~_absent(k) & (k != "STRING")
 
-    f = _field(v, "bidfloor")
-    k = _kind(f)
+    f, k = fk("bidfloor")
     txt = F.when(k == "STRING", _text(f))
     vals["bidfloor"] = F.coalesce(F.when(k.rlike(NUMBER_TYPES), F.try_variant_get(f, "$", "double")),
                                   F.when(txt.rlike(NUMBER_TEXT), txt.try_cast("double")))
     fails["bidfloor"] = ~_absent(k) & vals["bidfloor"].isNull()
 
-    f = _field(v, "size")
-    k = _kind(f)
+    f, k = fk("size")
     elems = F.try_variant_get(f, "$", "array<variant>")
 
     def elem_value(e: Column) -> Column:
-        ek = _kind(e)
+        ek = F.schema_of_variant(e)
         et = F.when(ek == "STRING", _text(e))
         return F.when(ek.rlike(INT_TYPES), F.try_variant_get(e, "$", "bigint")).when(
             et.rlike(INT_TEXT), et.try_cast("bigint"))
 
     def elem_ok(e: Column) -> Column:
-        ek = _kind(e)
-        return F.coalesce(_absent(ek) | elem_value(e).isNotNull(), F.lit(False))
+        return F.coalesce(_absent(F.schema_of_variant(e)) | elem_value(e).isNotNull(), F.lit(False))
 
     is_array = F.coalesce(k.startswith("ARRAY"), F.lit(False))
     vals["size"] = F.when(is_array, F.transform(elems, elem_value))
     fails["size"] = ~_absent(k) & ~(is_array & F.forall(elems, elem_ok))
 
-    f = _field(v, "type")
-    k = _kind(f)
+    f, k = fk("type")
     vals["type"] = F.when(k == "STRING", _text(f)).when(
         k.rlike(INT_TYPES), F.try_variant_get(f, "$", "bigint").cast("string"))
     fails["type"] = ~_absent(k) & vals["type"].isNull()
 
-    f = _field(v, "label")
-    k = _kind(f)
+    f, k = fk("label")
     vals["label"] = F.when(k == "BOOLEAN", F.variant_get(f, "$", "boolean"))
     fails["label"] = ~_absent(k) & (k != "BOOLEAN")
 
@@ -121,14 +122,15 @@ def typed_fields(line: Column) -> tuple[dict[str, Column], dict[str, Column]]:
 def type_landed_lines(lines: DataFrame, line_col: str = "line",
                       keep: list[str] | None = None) -> DataFrame:
     """``keep`` columns, the typed impression fields and ``reasons`` (sorted
-    names of failed checks; empty for valid lines)."""
+    names of failed checks, only ``json`` for a line that is no JSON object;
+    empty for valid lines)."""
     keep = keep if keep is not None else ["file_name", "line_no"]
-    vals, fails = typed_fields(F.col(line_col))
+    vals, fails = typed_fields()
     reasons = F.array_sort(F.array_compact(F.array(*[
         F.when(c, F.lit(name)) for name, c in fails.items()])))
-    json_fail = fails["json"]
-    reasons = F.when(json_fail, F.array(F.lit("json"))).otherwise(reasons)
-    return lines.select(*keep, *[vals[c].alias(c) for c in TYPED_COLUMNS], reasons.alias("reasons"))
+    reasons = F.when(fails["json"], F.array(F.lit("json"))).otherwise(reasons)
+    return _parsed(lines, line_col, keep).select(
+        *keep, *[vals[c].alias(c) for c in TYPED_COLUMNS], reasons.alias("reasons"))
 
 
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
