@@ -24,12 +24,13 @@ def with_user_index(df: DataFrame, index: DataFrame, out_col: str = "user_code")
 def encoded_impressions(spark: SparkSession, data_dir: str, only_valid: bool = False,
                         keep: list[str] | None = None, features: list[str] = ALL_FEATURES,
                         impressions: DataFrame | None = None) -> DataFrame:
-    """Impressions with their codes; the user index is fitted on all
-    impression rows."""
-    imp = impressions if impressions is not None else read_impressions(spark, data_dir)
+    """Impressions (by default the whole table, else ``impressions``) with
+    their codes; the user index is always fitted on all impression rows."""
+    all_rows = read_impressions(spark, data_dir)
+    imp = impressions if impressions is not None else all_rows
     rows = valid_rows(imp) if only_valid else imp
     if "user" in features:
-        rows = with_user_index(rows, index_users(imp))
+        rows = with_user_index(rows, index_users(all_rows))
     return feat.encode_features(rows, taxonomy(spark, data_dir), user_code="user_code",
                                 keep=keep, features=features)
 

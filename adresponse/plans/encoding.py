@@ -265,10 +265,12 @@ VALID_IMPRESSION_FILTER = (
     "AND NOT coalesce(len(imp.size) = 2 AND (imp.size[1] IS NULL OR imp.size[2] IS NULL), false)")
 
 
-def all_feature_codes_sql(where: str = "TRUE", keep: str = "imp.impression_id, imp.received_at") -> str:
-    """The 37 codes and label of the impressions matching ``where``."""
+def all_feature_codes_sql(where: str = "TRUE", keep: str = "imp.impression_id, imp.received_at",
+                          source: str = "impressions") -> str:
+    """The 37 codes and label of the rows of ``source`` matching ``where``;
+    the user index is always counted over all impression rows."""
     return f"""
-WITH imp AS (SELECT *, row_number() OVER () AS rid FROM impressions),
+WITH imp AS (SELECT *, row_number() OVER () AS rid FROM ({source})),
 idx AS (
   SELECT "user", CAST(row_number() OVER (ORDER BY count(*) DESC, "user" ASC) - 1 AS INTEGER) AS user_index
   FROM impressions WHERE "user" IS NOT NULL GROUP BY "user"

@@ -303,3 +303,40 @@ SELECT impression_id, received_at, 1.0 / (1.0 + exp(-margin)) AS probability,
   CASE WHEN 1.0 / (1.0 + exp(-margin)) > 0.5 THEN 1 ELSE 0 END AS predicted
 FROM s
 """
+
+
+def _batch_scores_sql() -> str:
+    from adresponse.plans.ingest import DEDUPED_IMPRESSIONS_SQL
+    codes = all_feature_codes_sql(VALID_IMPRESSION_FILTER, keep="imp.impression_id",
+                                  source=DEDUPED_IMPRESSIONS_SQL)
+    return f"""
+WITH enc AS ({codes}),
+s AS (SELECT enc.impression_id, m.model_id,
+             (SELECT list_reduce(list(CASE WHEN sm.term = 'intercept' THEN sm.weight
+                     ELSE sm.weight * ({_ALL_CODES_LIST})[list_position({_names_list(ALL_FEATURES)}, sm.term)] END
+                     ORDER BY sm.position), lambda a, b: a + b)
+              FROM score_models sm WHERE sm.model_id = m.model_id) AS margin
+      FROM enc, (SELECT DISTINCT model_id FROM score_models) m)
+SELECT impression_id, CAST(model_id AS INTEGER) AS model_id, margin, 1.0 / (1.0 + exp(-margin)) AS probability
+FROM s
+"""
+
+
+BATCH_SCORES_SQL = _batch_scores_sql()
+
+MODEL1_SCORES_SQL = f"""
+WITH enc AS ({all_feature_codes_sql(VALID_IMPRESSION_FILTER)}),
+s AS (SELECT impression_id, received_at, label, {margin_sql(1, _ALL_CODES_LIST, ALL_FEATURES)} AS margin FROM enc)
+SELECT impression_id, received_at, margin, 1.0 / (1.0 + exp(-margin)) AS probability, margin > 0 AS prediction,
+       label = 1.0 AS label
+FROM s
+"""
+
+CONFUSION_CELLS_SQL = f"SELECT n, tp, tn, fp, fn FROM ({CONFUSION_COUNTS_SQL})"
+
+HOURLY_COUNTS_SQL = """
+SELECT CAST(date_trunc('hour', ts) AS TIMESTAMP) AS window_start, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT impression_id) AS BIGINT) AS impressions,
+       CAST(count(*) FILTER (WHERE label) AS BIGINT) AS clicks
+FROM impressions GROUP BY 1
+"""

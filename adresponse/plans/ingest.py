@@ -144,3 +144,93 @@ SELECT impression_id, received_at, reasons FROM (
   FROM impressions)
 WHERE len(reasons) > 0
 """
+
+
+def _json_string_field(name: str) -> tuple[str, str]:
+    t = f"try(json_type(line, '$.{name}'))"
+    return (f"CASE WHEN {t} = 'VARCHAR' THEN line->>'$.{name}' END AS \"{name}\"",
+            f"coalesce({t}, 'NULL') IN ('NULL', 'VARCHAR')")
+
+
+_INT_JSON = "('UBIGINT', 'BIGINT', 'HUGEINT')"
+_NUM_JSON = "('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE')"
+_STRING_FIELDS = ["appOrSite", "network", "os", "exchange", "media", "publisher", "user", "interests", "city"]
+_STRINGS = {n: _json_string_field(n) for n in _STRING_FIELDS}
+
+TYPED_LANDED_LINES_SQL = f"""
+WITH j AS (
+  SELECT file_name, line_no, line,
+         coalesce(try(json_valid(line)), false) AND coalesce(try(json_type(line)) = 'OBJECT', false) AS is_obj
+  FROM impression_json),
+o AS (SELECT * FROM j WHERE is_obj),
+t AS (
+  SELECT file_name, line_no,
+    CASE WHEN json_type(line, '$.impression_id') IN {_INT_JSON}
+           THEN TRY_CAST(line->>'$.impression_id' AS BIGINT)
+         WHEN json_type(line, '$.impression_id') = 'VARCHAR'
+              AND regexp_full_match(line->>'$.impression_id', '-?[0-9]+')
+           THEN TRY_CAST(line->>'$.impression_id' AS BIGINT) END AS impression_id,
+    CASE WHEN json_type(line, '$.ts') = 'VARCHAR' AND (
+           regexp_full_match(line->>'$.ts', '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}([.][0-9]+)?(Z|[+]00:00)')
+           OR regexp_full_match(line->>'$.ts', '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}'))
+         THEN TRY_CAST(replace(regexp_replace(line->>'$.ts', '(Z|[+]00:00)$', ''), 'T', ' ') AS TIMESTAMP)
+    END AS ts,
+    {", ".join(v[0] for v in _STRINGS.values())},
+    CASE WHEN json_type(line, '$.bidfloor') IN {_NUM_JSON} THEN TRY_CAST(line->>'$.bidfloor' AS DOUBLE)
+         WHEN json_type(line, '$.bidfloor') = 'VARCHAR'
+              AND regexp_full_match(line->>'$.bidfloor', '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+           THEN TRY_CAST(line->>'$.bidfloor' AS DOUBLE) END AS bidfloor,
+    coalesce(json_type(line, '$.bidfloor'), 'NULL') = 'NULL' AS bid_absent,
+    CASE WHEN json_type(line, '$.size') = 'ARRAY' THEN list_transform(json_extract(line, '$.size[*]'), lambda e:
+           CASE WHEN json_type(e) IN {_INT_JSON} THEN TRY_CAST(json_extract_string(e, '$') AS BIGINT)
+                WHEN json_type(e) = 'VARCHAR' AND regexp_full_match(json_extract_string(e, '$'), '-?[0-9]+')
+                  THEN TRY_CAST(json_extract_string(e, '$') AS BIGINT) END) END AS size,
+    CASE WHEN json_type(line, '$.size') = 'ARRAY' THEN coalesce(list_bool_and(list_transform(
+           json_extract(line, '$.size[*]'), lambda e: json_type(e) = 'NULL'
+             OR (json_type(e) IN {_INT_JSON} AND TRY_CAST(json_extract_string(e, '$') AS BIGINT) IS NOT NULL)
+             OR (json_type(e) = 'VARCHAR' AND regexp_full_match(json_extract_string(e, '$'), '-?[0-9]+')
+                 AND TRY_CAST(json_extract_string(e, '$') AS BIGINT) IS NOT NULL))), true)
+         ELSE coalesce(json_type(line, '$.size'), 'NULL') = 'NULL' END AS size_ok,
+    CASE WHEN json_type(line, '$.type') = 'VARCHAR' THEN line->>'$.type'
+         WHEN json_type(line, '$.type') IN {_INT_JSON}
+           THEN CAST(TRY_CAST(line->>'$.type' AS BIGINT) AS VARCHAR) END AS type,
+    coalesce(json_type(line, '$.type'), 'NULL') = 'NULL' AS type_absent,
+    CASE WHEN json_type(line, '$.label') = 'BOOLEAN' THEN CAST(line->>'$.label' AS BOOLEAN) END AS label,
+    coalesce(json_type(line, '$.label'), 'NULL') IN ('NULL', 'BOOLEAN') AS label_ok,
+    {" AND ".join(v[1] for v in _STRINGS.values())} AS strings_ok
+  FROM o)
+SELECT file_name, line_no, impression_id, ts, appOrSite, network, os, exchange, media, bidfloor, publisher,
+       "user", interests, size, city, type, label
+FROM t
+WHERE impression_id IS NOT NULL AND ts IS NOT NULL AND strings_ok AND label_ok AND size_ok
+  AND (bid_absent OR bidfloor IS NOT NULL) AND (type_absent OR type IS NOT NULL)
+"""
+
+LANDING_QUALITY_SQL = f"""
+WITH v AS ({TYPED_LANDED_LINES_SQL}),
+valid AS (SELECT r.file_name, r.line_no, r.line, v.impression_id
+          FROM impression_json r JOIN v ON r.file_name = v.file_name AND r.line_no = v.line_no),
+rep AS (SELECT file_name, line_no,
+               row_number() OVER (PARTITION BY line ORDER BY file_name, line_no) > 1 AS repeated FROM valid)
+SELECT r.file_name, CAST(count(*) AS BIGINT) AS lines, CAST(count(valid.line_no) AS BIGINT) AS valid_lines,
+       CAST(count(*) - count(valid.line_no) AS BIGINT) AS invalid_lines,
+       CAST(count(DISTINCT valid.impression_id) AS BIGINT) AS distinct_ids,
+       CAST(count(*) FILTER (WHERE rep.repeated) AS BIGINT) AS repeated_lines
+FROM impression_json r
+LEFT JOIN valid ON r.file_name = valid.file_name AND r.line_no = valid.line_no
+LEFT JOIN rep ON r.file_name = rep.file_name AND r.line_no = rep.line_no
+GROUP BY r.file_name
+"""
+
+MERGED_IMPRESSIONS_SQL = f"""
+WITH b AS (SELECT * EXCLUDE (rn) FROM (
+             SELECT *, row_number() OVER (PARTITION BY impression_id ORDER BY file_name DESC, line_no DESC) AS rn
+             FROM ({TYPED_LANDED_LINES_SQL})) WHERE rn = 1),
+t AS ({DEDUPED_IMPRESSIONS_SQL})
+SELECT impression_id, ts, CAST(NULL AS TIMESTAMP) AS received_at, appOrSite, network, os, exchange, media,
+       bidfloor, publisher, "user", interests, size, city, type, label, 'batch' AS source FROM b
+UNION ALL
+SELECT impression_id, ts, received_at, appOrSite, network, os, exchange, media, bidfloor, publisher, "user",
+       interests, size, city, type, label, 'table' AS source
+FROM t WHERE impression_id NOT IN (SELECT impression_id FROM b)
+"""

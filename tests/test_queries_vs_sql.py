@@ -46,6 +46,11 @@ CASES = [
     (profiling.profile_impression_fields, profiling.FIELD_PROFILE_SQL),
     (profiling.click_rate_by_feature_code, profiling.FEATURE_CODE_CLICK_RATES_SQL),
     (profiling.top_users_by_impressions, profiling.TOP_USERS_SQL),
+    (evaluation.decode_predictions, evaluation.MODEL1_PREDICTIONS_SQL),
+    (evaluation.score_impressions_batch, evaluation.BATCH_SCORES_SQL),
+    (ingest.ingest_impression_json, ingest.TYPED_LANDED_LINES_SQL),
+    (ingest.ingest_quality_by_file, ingest.LANDING_QUALITY_SQL),
+    (ingest.merge_impression_batch, ingest.MERGED_IMPRESSIONS_SQL),
 ]
 
 SCALES = ["sf0.001", "odd"]
