@@ -19,20 +19,20 @@ from adresponse.operators.validation import quarantined_rows
 from adresponse.session import output_path
 from adresponse.sources.landing import TYPED_COLUMNS, type_landed_lines
 from adresponse.sources.sinks import write_table
-from adresponse.sources.tables import read_impressions, read_table
+from adresponse.sources.tables import read_impressions, read_table, spread_small_scan
 
 LANDED_COLUMNS = ["file_name", "line_no", *TYPED_COLUMNS]
 
 
 def typed_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed line, typed, with ``reasons`` (empty when valid)."""
-    return type_landed_lines(read_table(spark, data_dir, "impression_json"))
+    return type_landed_lines(spread_small_scan(read_table(spark, data_dir, "impression_json")))
 
 
 def ingest_impression_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Type the landed lines; write valid rows and quarantined lines (with
     file, line number and reasons) as tables; return the valid rows."""
-    raw = read_table(spark, data_dir, "impression_json")
+    raw = spread_small_scan(read_table(spark, data_dir, "impression_json"))
     typed = type_landed_lines(raw, keep=["file_name", "line_no", "line"]).persist(StorageLevel.MEMORY_AND_DISK)
     valid_path = output_path(spark, output_dir, "landed_impressions")
     bad_path = output_path(spark, output_dir, "landing_quarantine")
@@ -53,7 +53,7 @@ def ingest_quality_by_file(spark: SparkSession, data_dir: str, output_dir: str |
     Repeats are counted per (text, file) after a partial aggregation, so a
     line text repeated everywhere never sends all its copies to one task.
     """
-    raw = read_table(spark, data_dir, "impression_json")
+    raw = spread_small_scan(read_table(spark, data_dir, "impression_json"))
     typed = type_landed_lines(raw, keep=["file_name", "line_no", "line"])
     valid = F.size("reasons") == 0
     per_file = typed.groupBy("file_name").agg(
