@@ -137,6 +137,22 @@ def daily_model_metrics(spark, data_dir, model_id: int = 2):
         F.col("pred_true").cast("long"), "auc")
 
 
+def score_calibration(spark, data_dir, model_id: int = 2, bins: int = 10):
+    """Calibration of a fixed 25-feature model: valid impressions grouped by
+    predicted probability into ``bins`` equal-width bins, with rows, mean
+    predicted probability and observed click rate per bin. A well calibrated
+    model has the two close in every bin. One partial aggregation."""
+    s = _vector_scores(spark, data_dir, model_id)
+    p = probability(F.col("margin"))
+    b = F.least(F.floor(p * bins), F.lit(bins - 1)).cast("int")
+    return (s.groupBy(b.alias("bin"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(p).alias("mean_probability"),
+                 F.avg(F.col("label")).alias("click_rate"))
+            .select("bin", (F.col("bin") / F.lit(float(bins))).alias("lower"),
+                    ((F.col("bin") + 1) / F.lit(float(bins))).alias("upper"),
+                    F.col("n").cast("long"), "mean_probability", "click_rate"))
+
+
 def score_glm(spark, data_dir, model_id: int = 3):
     """Probability and strict-0.5 class of every impression whose codes for
     the model's terms are all defined."""
@@ -340,3 +356,11 @@ SELECT CAST(date_trunc('hour', ts) AS TIMESTAMP) AS window_start, CAST(count(*)
        CAST(count(*) FILTER (WHERE label) AS BIGINT) AS clicks
 FROM impressions GROUP BY 1
 """
+
+CALIBRATION_SQL = f"""
+WITH s AS (SELECT 1.0 / (1.0 + exp(-margin)) AS p, label FROM ({MODEL2_SCORES_SQL})),
+b AS (SELECT CAST(least(floor(p * 10), 9) AS INTEGER) AS bin, p, label FROM s)
+SELECT bin, bin / 10.0 AS lower, (bin + 1) / 10.0 AS upper, CAST(count(*) AS BIGINT) AS n,
+       avg(p) AS mean_probability, avg(label) AS click_rate
+FROM b GROUP BY bin
+"""

@@ -47,6 +47,7 @@ CASES = [
     (profiling.click_rate_by_feature_code, profiling.FEATURE_CODE_CLICK_RATES_SQL),
     (profiling.top_users_by_impressions, profiling.TOP_USERS_SQL),
     (evaluation.decode_predictions, evaluation.MODEL1_PREDICTIONS_SQL),
+    (evaluation.score_calibration, evaluation.CALIBRATION_SQL),
     (evaluation.score_impressions_batch, evaluation.BATCH_SCORES_SQL),
     (ingest.ingest_impression_json, ingest.TYPED_LANDED_LINES_SQL),
     (ingest.ingest_quality_by_file, ingest.LANDING_QUALITY_SQL),
