@@ -249,11 +249,24 @@ def backward_select(spark: SparkSession, data_dir: str, output_dir: str | None =
     return spark.createDataFrame(path, SELECTION_SCHEMA)
 
 
+# Numbered split keys up to this many rows are broadcast back to the rows.
+BROADCAST_MAX_SPLIT_ROWS = 2_000_000
+
+
 def ordered_design(spark: SparkSession, data_dir: str, n_train: int = 500_000, n_test: int = 500_000):
     """Train and test parts of the positional split, valid rows only, as
-    feature vectors (user index over all impression rows)."""
+    feature vectors (user index over all impression rows).
+
+    Only the ordering key and file position go through the global numbering;
+    the at most ``n_train + n_test`` numbered keys are then joined back to the
+    rows, as a broadcast when that bound is small."""
     imp = read_impressions(spark, data_dir, with_position=True)
-    split = ordered_split(imp, arrival_order(), n_train, n_test)
+    position = ["source_file", "source_row"]
+    keys = ordered_split(imp.select("impression_id", "received_at", *position), arrival_order(),
+                         n_train, n_test).select(*position, "part")
+    if n_train + n_test <= BROADCAST_MAX_SPLIT_ROWS:
+        keys = F.broadcast(keys)
+    split = imp.join(keys, position)
     rows = with_user_index(valid_rows(split), index_users(imp))
     enc = encode_features(rows, taxonomy(spark, data_dir), keep=["part"], features=MODEL_FEATURES)
     return assemble_features(enc, keep=["part"])
@@ -276,9 +289,11 @@ def holdout_metrics(design: DataFrame, fit: glm.LogitFit | None) -> DataFrame:
     return acc.crossJoin(auc)
 
 
-def glm_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on the ordered training half, report accuracy and AUC on the test half."""
-    with persisted(ordered_design(spark, data_dir)) as design:
+def glm_holdout_evaluation(spark: SparkSession, data_dir: str, n_train: int = 500_000,
+                           n_test: int = 500_000) -> DataFrame:
+    """Fit on the first ``n_train`` rows in arrival order, report accuracy and
+    AUC on the next ``n_test`` (valid rows only in both)."""
+    with persisted(ordered_design(spark, data_dir, n_train, n_test)) as design:
         train = design.where(F.col("part") == "train")
         n_train = train.count()
         fit = glm.fit_logit_models(train, [ALL_COLUMNS], N_FEATURES)[0] if n_train else None

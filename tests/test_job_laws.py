@@ -140,3 +140,12 @@ def test_metrics_by_segment_sum_to_totals(spark, sf):
         "prediction", (F.col("margin") > 0).cast("double"))).collect()[0]
     assert sum(r.n for r in seg) == total.n
     assert sum(r.tp for r in seg) == total.tp and sum(r.fn for r in seg) == total.fn
+
+
+def test_holdout_with_small_halves(spark, sf, imp):
+    m = inference.glm_holdout_evaluation(spark, sf, n_train=1000, n_test=400).collect()[0]
+    assert 0 < m.n_train <= 1000 and 0 < m.n_test <= 400
+    assert 0.0 <= m.accuracy <= 1.0
+    assert m.auc is None or 0.0 <= m.auc <= 1.0
+    empty = inference.glm_holdout_evaluation(spark, sf).collect()[0]
+    assert empty.n_test == 0 and empty.accuracy is None and empty.auc is None
