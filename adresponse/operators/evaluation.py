@@ -146,18 +146,22 @@ def roc_curve(df: DataFrame, score: str = "margin", label: str = "label",
     threshold_of = threshold_of or (lambda c: c)
     g = score_groups(df, score, label)
     cum = running_totals(g, [F.col("score").desc()], {"pos_before": "pos", "neg_before": "neg"})
-    totals = cum.agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("P"), F.coalesce(F.sum("neg"), F.lit(0)).alias("N"))
-    pts = cum.crossJoin(F.broadcast(totals)).select(
+    t = cum.agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("P"), F.coalesce(F.sum("neg"), F.lit(0)).alias("N")).first()
+    P, N = int(t["P"]), int(t["N"])
+
+    def rate(num: Column, total: int) -> Column:
+        return (num.cast("double") / F.lit(float(total))) if total > 0 else F.lit(None).cast("double")
+
+    pts = cum.select(
         "score",
         threshold_of(F.col("score")).alias("threshold"),
-        F.try_divide((F.col("neg_before") + F.col("neg")).cast("double"), F.col("N").cast("double")).alias("fpr"),
-        F.try_divide((F.col("pos_before") + F.col("pos")).cast("double"), F.col("P").cast("double")).alias("tpr"),
+        rate(F.col("neg_before") + F.col("neg"), N).alias("fpr"),
+        rate(F.col("pos_before") + F.col("pos"), P).alias("tpr"),
     )
     inf = float("inf")
-    start = totals.select(
-        F.lit(inf).alias("score"), F.lit(inf).alias("threshold"),
-        F.when(F.col("N") > 0, F.lit(0.0)).alias("fpr"),
-        F.when(F.col("P") > 0, F.lit(0.0)).alias("tpr"))
+    start = df.sparkSession.createDataFrame(
+        [(inf, inf, 0.0 if N > 0 else None, 0.0 if P > 0 else None)],
+        "score double, threshold double, fpr double, tpr double")
     return start.unionByName(pts)
 
 

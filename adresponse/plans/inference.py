@@ -275,7 +275,8 @@ def ordered_design(spark: SparkSession, data_dir: str, n_train: int = 500_000, n
 HOLDOUT_SCHEMA = "n_train bigint, n_test bigint, accuracy double, auc double"
 
 
-def holdout_metrics(design: DataFrame, fit: glm.LogitFit | None) -> DataFrame:
+def holdout_metrics(design: DataFrame, fit: glm.LogitFit | None) -> dict:
+    """n_test, accuracy (class by p > 0.5) and exact AUC of the test part."""
     test = design.where(F.col("part") == "test")
     if fit is None:
         p = F.lit(None).cast("double")
@@ -284,9 +285,9 @@ def holdout_metrics(design: DataFrame, fit: glm.LogitFit | None) -> DataFrame:
     scored = test.select(p.alias("p"), "label")
     acc = scored.agg(F.count(F.lit(1)).alias("n_test"),
                      F.try_divide(F.count_if(F.when(F.col("p") > 0.5, 1.0).otherwise(0.0) == F.col("label"))
-                                  .cast("double"), F.count(F.lit(1)).cast("double")).alias("accuracy"))
-    auc = ev.exact_auc(scored, "p", "label").select("auc")
-    return acc.crossJoin(auc)
+                                  .cast("double"), F.count(F.lit(1)).cast("double")).alias("accuracy")).first()
+    auc = ev.exact_auc(scored, "p", "label").first()["auc"]
+    return {"n_test": acc["n_test"], "accuracy": acc["accuracy"], "auc": auc}
 
 
 def glm_holdout_evaluation(spark: SparkSession, data_dir: str, n_train: int = 500_000,
@@ -297,7 +298,7 @@ def glm_holdout_evaluation(spark: SparkSession, data_dir: str, n_train: int = 50
         train = design.where(F.col("part") == "train")
         n_train = train.count()
         fit = glm.fit_logit_models(train, [ALL_COLUMNS], N_FEATURES)[0] if n_train else None
-        m = holdout_metrics(design, fit).collect()[0]
+        m = holdout_metrics(design, fit)
     return spark.createDataFrame([(n_train, m["n_test"], m["accuracy"], m["auc"])], HOLDOUT_SCHEMA)
 
 
@@ -325,7 +326,7 @@ def glm_click_analysis(spark: SparkSession, data_dir: str, output_dir: str | Non
                 out += [("anova_resid_deviance", term, rdev), ("anova_p_value", term, p)]
             r2 = _pseudo_r2(spark, fit).collect()[0].asDict()
             out += [("pseudo_r2", k, v) for k, v in r2.items()]
-            m = holdout_metrics(split, fit).collect()[0]
+            m = holdout_metrics(split, fit)
             out += [("holdout", "n_test", float(m["n_test"])), ("holdout", "accuracy", m["accuracy"]),
                     ("holdout", "auc", m["auc"])]
             test = split.where(F.col("part") == "test")

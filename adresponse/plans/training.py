@@ -70,6 +70,10 @@ METRIC_COLUMNS = ["n_total", "n_train", "n_test", "label_true", "label_false", "
                   "specificity"]
 
 
+METRIC_SCHEMA = ", ".join(f"{c} bigint" for c in METRIC_COLUMNS[:13]) + ", " + ", ".join(
+    f"{c} double" for c in METRIC_COLUMNS[13:])
+
+
 def _evaluate(spark: SparkSession, train: DataFrame, test: DataFrame, n_total: int,
               output_dir: str | None) -> DataFrame:
     """Fit on train, score test, write predictions, coefficients and metrics."""
@@ -86,14 +90,11 @@ def _evaluate(spark: SparkSession, train: DataFrame, test: DataFrame, n_total: i
         write_predictions_csv(decoded, output_path(spark, output_dir, "test_predictions"))
         coef = spark.createDataFrame(logistic.coefficient_rows(model), logistic.COEFFICIENT_SCHEMA)
         write_table(coef.select("term", "estimate"), output_path(spark, output_dir, "coefficients"))
-        counts = ev.confusion_counts(scored)
-        rates = ev.classification_rates(counts)
-        auc = ev.exact_auc(scored, "probability", "label").select("auc")
-        metrics = (counts.crossJoin(rates).crossJoin(auc)
-                   .select(F.lit(n_total).cast("long").alias("n_total"),
-                           F.lit(n_train).cast("long").alias("n_train"),
-                           F.col("n").alias("n_test"),
-                           *[c for c in METRIC_COLUMNS[3:]]))
+        counts = ev.confusion_counts(scored).first().asDict()
+        rates = ev.classification_rates(ev.confusion_counts(scored)).first().asDict()
+        auc = ev.exact_auc(scored, "probability", "label").first()["auc"]
+        row = {"n_total": n_total, "n_train": n_train, "n_test": counts["n"], **counts, **rates, "auc": auc}
+        metrics = spark.createDataFrame([tuple(row[c] for c in METRIC_COLUMNS)], METRIC_SCHEMA)
         path = output_path(spark, output_dir, "metrics")
         write_table(metrics, path)
     finally:
