@@ -64,6 +64,8 @@ def running_totals(df: DataFrame, order: list[Column], values: dict[str, str],
     totals = local.groupBy("_bucket").agg(*[
         F.sum(F.col(src).cast("long" if integral[o] else "double")).alias(f"_total_{o}")
         for o, src in items])
+    # offsets over the per-bucket table: one row per bucket, so this window
+    # and the broadcast below are bounded by the bucket count
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_bucket", *[
         F.coalesce(F.sum(f"_total_{o}").over(before), F.lit(0)).alias(f"_offset_{o}")

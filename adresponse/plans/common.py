@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adresponse.constants import ALL_FEATURES, MODEL_FEATURES
 from adresponse.functions.interests import keywords_by_category
@@ -40,6 +39,3 @@ def assembled(spark: SparkSession, data_dir: str, keep: list[str] | None = None)
     enc = encoded_impressions(spark, data_dir, only_valid=True, keep=keep, features=MODEL_FEATURES)
     return feat.assemble_features(enc, keep=keep)
 
-
-def event_day(col: str = "ts"):
-    return F.to_date(F.col(col))
