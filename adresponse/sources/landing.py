@@ -133,15 +133,44 @@ def type_landed_lines(lines: DataFrame, line_col: str = "line",
         *keep, *[vals[c].alias(c) for c in TYPED_COLUMNS], reasons.alias("reasons"))
 
 
+# Block tables up to this many rows (one per file split) are broadcast.
+BROADCAST_MAX_BLOCKS = 1_000_000
+
+
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
-    """Raw landing files as ``file_name, line_no, line`` (line numbers from 1
-    within each file; Spark's text reader keeps each file's lines in order)."""
+    """Raw line-delimited files as ``file_name, line_no, line``, numbering
+    lines from 1 within each file.
+
+    The text reader splits large files into blocks and keeps each block's
+    lines in order. A line's number is its position inside its block (a
+    window over one block, bounded by the split size) plus the line count of
+    the file's earlier blocks (a table with one row per block).
+    """
     from pyspark.sql import Window
 
-    raw = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"),
-                                       F.col("_metadata.row_index").alias("_pos"),
-                                       F.col("value").alias("line"))
-    if "_pos" in raw.columns:
-        return raw.select("file_name", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
-    w = Window.partitionBy("file_name").orderBy(F.monotonically_increasing_id())
-    return raw.select("file_name", F.row_number().over(w).cast("int").alias("line_no"), "line")
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("_seq"),
+        F.col("value").alias("line"))
+    in_block = Window.partitionBy("file_name", "block").orderBy("_seq")
+    numbered = raw.withColumn("_pos", F.row_number().over(in_block))
+    blocks = numbered.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_name", "block",
+                            F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"))
+    if offsets.count() <= BROADCAST_MAX_BLOCKS:
+        offsets = F.broadcast(offsets)
+    return numbered.join(offsets, ["file_name", "block"]).select(
+        "file_name", (F.col("_offset") + F.col("_pos")).cast("int").alias("line_no"), "line")
+
+
+def read_impressions_json(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
+    """Typed impressions from line-delimited JSON files (declared types,
+    quoted numbers accepted), with ``file_name`` and ``line_no``. Lines that
+    fail are left out, or written with their reasons to ``quarantine_path``."""
+    typed = type_landed_lines(read_landing_files(spark, path), keep=["file_name", "line_no", "line"])
+    if quarantine_path:
+        (typed.where(F.size("reasons") > 0).select("file_name", "line_no", "line", "reasons")
+         .write.mode("overwrite").parquet(quarantine_path))
+    return typed.where(F.size("reasons") == 0).select("file_name", "line_no", *TYPED_COLUMNS)
