@@ -110,19 +110,15 @@ def statistics_from_counts(tp: int, tn: int, fp: int, fn: int, level: float = 0.
 def confusion_statistics(counts: DataFrame, level: float = 0.95) -> DataFrame:
     """Full confusion statistics from a one-row counts table.
 
-    The tail probabilities need an incomplete beta function, which Spark SQL
-    lacks; they are computed by a pandas function over the single counts row,
-    so the job stays lazy and nothing but four numbers reaches Python.
+    Spark aggregates the rows into the four cells; the interval and tail
+    probabilities need an incomplete beta function, which Spark SQL lacks, so
+    they are computed from those four numbers and returned as a one-row table.
     """
-    import pandas as pd
-
-    def compute(batches):
-        for pdf in batches:
-            out = [statistics_from_counts(int(r.tp), int(r.tn), int(r.fp), int(r.fn), level)
-                   for r in pdf.itertuples()]
-            yield pd.DataFrame(out, columns=STATISTICS_SCHEMA.fieldNames()).astype("float64")
-
-    return counts.select("tp", "tn", "fp", "fn").coalesce(1).mapInPandas(compute, STATISTICS_SCHEMA)
+    c = counts.select("tp", "tn", "fp", "fn").first()
+    row = statistics_from_counts(int(c["tp"]), int(c["tn"]), int(c["fp"]), int(c["fn"]), level)
+    return counts.sparkSession.createDataFrame(
+        [tuple(None if row[n] is None else float(row[n]) for n in STATISTICS_SCHEMA.fieldNames())],
+        STATISTICS_SCHEMA)
 
 
 def score_groups(df: DataFrame, score: str, label: str, groups: list[str] | None = None) -> DataFrame:
