@@ -37,20 +37,38 @@ def code_columns(taxonomy: dict[int, list[str]], corrected_type: bool = False,
     return cols
 
 
+# Codes that are NULL exactly when the encoding rejects the input value.
+REJECTING = ["appOrSite", "exchange", "publisher", "user", "size"]
+
+
 def encode_features(df: DataFrame, taxonomy: dict[int, list[str]], user_code: str = "user_code",
                     keep: list[str] | None = None, features: list[str] = ALL_FEATURES,
-                    corrected_type: bool = False) -> DataFrame:
+                    corrected_type: bool = False, on_invalid: str = "null") -> DataFrame:
     """Project ``keep`` columns, the requested feature codes and the numeric
-    label. ``user_code`` names a column that already holds the user index."""
+    label. ``user_code`` names a column that already holds the user index.
+
+    ``on_invalid`` decides what a rejected value does: ``'null'`` leaves a
+    NULL code, ``'drop'`` removes the row, ``'error'`` fails the job."""
+    if on_invalid not in ("null", "drop", "error"):
+        raise ValueError(f"on_invalid must be null, drop or error, not {on_invalid!r}")
     keep = keep if keep is not None else ["impression_id", "received_at"]
     codes = code_columns(taxonomy, corrected_type=corrected_type)
-    out = []
+    cols = {}
     for f in features:
-        if f == "user":
-            out.append(F.col(user_code).cast("int").alias("user"))
-        else:
-            out.append(codes[f].alias(f))
-    return df.select(*keep, *out, E.label_value("label").alias("label"))
+        cols[f] = F.col(user_code).cast("int") if f == "user" else codes[f]
+    cols["label"] = E.label_value("label")
+    checked = [f for f in REJECTING if f in features] + ["label"]
+    if on_invalid == "error":
+        for f in checked:
+            cols[f] = F.coalesce(cols[f], F.raise_error(F.lit(f"invalid {f} value")).cast(
+                "double" if f == "label" else "int"))
+    out = df.select(*keep, *[cols[f].alias(f) for f in features], cols["label"].alias("label"))
+    if on_invalid == "drop":
+        ok = F.lit(True)
+        for f in checked:
+            ok = ok & F.col(f).isNotNull()
+        out = out.where(ok)
+    return out
 
 
 def prune_features(encoded: DataFrame, keep: list[str] | None = None) -> DataFrame:

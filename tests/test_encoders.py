@@ -83,3 +83,25 @@ def test_interest_flags_corrected(spark, data_root):
     assert _flags(spark, tax, "IAB4", True) == {"i4"}
     assert _flags(spark, tax, "IAB3", True) == {"i3"}
     assert "i3" in _flags(spark, tax, "Human Resource, metal", True)
+
+
+def test_on_invalid_policies(spark, data_root):
+    from pyspark.errors import PySparkException
+
+    from adresponse.operators.features import encode_features
+
+    tax = keywords_by_category(read_table(spark, f"{data_root}/sf0.001", "interest_keywords"))
+    df = spark.createDataFrame(
+        [(1, "app", "f8dd", "a1", 0, [300, 250], True), (2, "App", "f8dd", "a1", 0, [300, 250], False)],
+        "impression_id long, appOrSite string, exchange string, publisher string, user_code int, "
+        "size array<bigint>, label boolean").selectExpr("*", "CAST(NULL AS STRING) AS interests",
+                                                         "CAST(NULL AS STRING) AS network", "'iOS' AS os",
+                                                         "'m' AS media", "0.5 AS bidfloor", "'c' AS city",
+                                                         "'1' AS type")
+    feats = ["appOrSite", "exchange", "publisher", "user", "size"]
+    nulls = encode_features(df, tax, keep=["impression_id"], features=feats).orderBy("impression_id").collect()
+    assert nulls[1].appOrSite is None and nulls[0].appOrSite == 1
+    dropped = encode_features(df, tax, keep=["impression_id"], features=feats, on_invalid="drop")
+    assert [r.impression_id for r in dropped.collect()] == [1]
+    with pytest.raises(PySparkException):
+        encode_features(df, tax, keep=["impression_id"], features=feats, on_invalid="error").collect()
