@@ -7,7 +7,7 @@ stops; calling it again later continues from the checkpoint.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,10 +38,20 @@ LANDING_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
 LATENESS = "3 days 1 hour"
 
 
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
 def _with_event_time(df: DataFrame) -> DataFrame:
-    """Watermarks need a TIMESTAMP column: ``event_time`` is ``ts`` as one
-    (a fixed shift under any session time zone, so lateness is unchanged)."""
-    return df.withColumn("event_time", F.col("ts").cast("timestamp")).withWatermark("event_time", LATENESS)
+    """Watermarks and windows need a TIMESTAMP column: ``event_time`` is the
+    instant whose UTC wall clock is ``ts``, whatever the session time zone,
+    so hour windows line up with the hours of ``ts``."""
+    micros = F.expr(f"timestampdiff(MICROSECOND, {_EPOCH}, ts)")
+    return df.withColumn("event_time", F.timestamp_micros(micros)).withWatermark("event_time", LATENESS)
+
+
+def _wall_clock(instant: str) -> Column:
+    """The UTC wall clock of a TIMESTAMP column, as TIMESTAMP_NTZ."""
+    return F.expr(f"timestampadd(MICROSECOND, unix_micros({instant}), {_EPOCH})")
 
 
 def _source(spark: SparkSession, landing_dir: str, schema: T.StructType, files_per_trigger: int) -> DataFrame:
@@ -174,24 +184,37 @@ def latest_impressions(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def hourly_counts_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
                          files_per_trigger: int = 1) -> None:
-    """Per impression (id and event time): rows and clicks so far, as keyed
-    streaming state kept until three days past the event hour. Each
-    micro-batch upserts the impressions it touched; the hourly report sums
-    them per hour, so a late copy lands in its own event hour and a busy hour
-    is never one task's state."""
+    """Event-time hourly counts over the impression stream.
+
+    Two streaming queries over the same source:
+
+    * a tumbling one-hour ``window`` aggregation of rows and clicks in update
+      mode; the watermark keeps each window's state until three days and an
+      hour past it, so late copies are counted in their own event hour, and
+      each micro-batch upserts the windows it changed into ``windows``;
+    * a watermarked ``dropDuplicates`` on (impression_id, event time), which
+      emits each impression once, when first seen, to the ``first_seen``
+      file sink (copies share their event time, so this counts distinct
+      impressions exactly).
+    """
     src = _with_event_time(_source(spark, landing_dir, IMPRESSION_SCHEMA, files_per_trigger))
-    per_impression = src.groupBy("impression_id", "ts", "event_time").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label")).alias("clicks"))
-    q = (per_impression.writeStream.outputMode("update")
-         .foreachBatch(_versions_sink(output_dir, "per_impression"))
-         .option("checkpointLocation", f"{checkpoint_dir}/per_impression").trigger(availableNow=True).start())
-    _await(q)
+    windows = (src.groupBy(F.window("event_time", "1 hour").alias("w"))
+               .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col("label")).alias("clicks"))
+               .select(_wall_clock("w.start").alias("window_start"), "rows", "clicks"))
+    q1 = (windows.writeStream.outputMode("update").foreachBatch(_versions_sink(output_dir, "windows"))
+          .option("checkpointLocation", f"{checkpoint_dir}/windows").trigger(availableNow=True).start())
+    first = src.dropDuplicates(["impression_id", "event_time"]).select("impression_id", "ts")
+    q2 = _append(first, f"{output_dir}/first_seen", f"{checkpoint_dir}/first_seen")
+    _await(q1, q2)
 
 
 def hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
-    per = latest_of_versions(spark, f"{output_dir}/per_impression", ["impression_id", "ts", "event_time"])
-    return (per.groupBy(F.window("ts", "1 hour").start.alias("window_start"))
-            .agg(F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("impressions"),
-                 F.sum("clicks").alias("clicks"))
-            .select(F.col("window_start").cast("timestamp_ntz"), F.col("rows").cast("long"),
-                    F.col("impressions").cast("long"), F.col("clicks").cast("long")))
+    """window_start, rows, impressions (distinct), clicks per event hour."""
+    windows = latest_of_versions(spark, f"{output_dir}/windows", ["window_start"])
+    distinct = (spark.read.parquet(f"{output_dir}/first_seen")
+                .groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("window_start"))
+                .agg(F.count(F.lit(1)).alias("impressions")))
+    return windows.join(distinct, "window_start", "left").select(
+        F.col("window_start").cast("timestamp_ntz"), F.col("rows").cast("long"),
+        F.coalesce(F.col("impressions"), F.lit(0)).cast("long").alias("impressions"),
+        F.col("clicks").cast("long"))
