@@ -319,3 +319,6 @@ SELECT impression_id, CAST({_APP_OR_SITE} AS INTEGER) AS appOrSite,
        CAST({_PUBLISHER} AS INTEGER) AS publisher, CAST({_EXCHANGE} AS INTEGER) AS exchange
 FROM d WHERE ({_APP_OR_SITE}) IS NOT NULL AND ({_PUBLISHER}) IS NOT NULL AND ({_EXCHANGE}) IS NOT NULL
 """
+
+POSITIONAL_COLUMNS_SQL = ("SELECT " + ", ".join(f'"{c}"' for c in ALL_FEATURES[:35])
+                          + f" FROM ({ALL_FEATURE_CODES_SQL})")

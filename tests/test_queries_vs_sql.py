@@ -30,6 +30,7 @@ CASES = [
     (encoding.prune_features, encoding.PRUNED_FEATURES_SQL),
     (encoding.assemble_features, encoding.ASSEMBLED_FEATURES_SQL),
     (encoding.join_feature_blocks, encoding.JOINED_FEATURE_BLOCKS_SQL),
+    (encoding.select_by_position, encoding.POSITIONAL_COLUMNS_SQL),
     (evaluation.confusion_counts, evaluation.CONFUSION_COUNTS_SQL),
     (evaluation.classification_rates, evaluation.CLASSIFICATION_RATES_SQL),
     (evaluation.confusion_table, evaluation.CONFUSION_TABLE_SQL),
