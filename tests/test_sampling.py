@@ -54,3 +54,22 @@ def test_index_users_ties_and_gaps(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",), (None,), ("",)], "user string")
     got = {r.user: r.user_index for r in index_users(df).collect()}
     assert got == {"c": 0, "": 1, "a": 2, "b": 3}
+
+
+def test_user_index_join_with_hot_users(spark):
+    from pyspark.sql import functions as F
+
+    from adresponse.operators.ranking import apply_user_index
+
+    # one user holds a third of the rows, the rest are spread over many users
+    rows = [("hot", i) for i in range(3000)] + [(f"u{i % 700}", i) for i in range(6000)] + [(None, 1), ("new", 2)]
+    df = spark.createDataFrame(rows, "user string, i long").repartition(6)
+    fit = df.where(F.col("user") != "new")
+    index = index_users(fit)
+    small = apply_user_index(df, index, out_col="code")
+    split = apply_user_index(df, index, out_col="code", broadcast_max=0, hot_max=50)
+    assert sorted(map(repr, small.collect())) == sorted(map(repr, split.collect()))
+    got = {r.user: r.code for r in split.where("user IN ('hot', 'new') OR user IS NULL").collect()}
+    assert got["hot"] == 0 and got["new"] == index.count() and got[None] is None
+    plan = split._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
