@@ -69,43 +69,55 @@ def _stats_schema() -> T.StructType:
                          T.StructField("stats", T.ArrayType(T.DoubleType(), False), False)])
 
 
-def _pass(design: DataFrame, betas: np.ndarray, features_col: str, label_col: str):
+def _pass(design: DataFrame, betas: np.ndarray, features_col: str, label_col: str,
+          group_col: str | None = None, model_groups: list | None = None):
     """One pass: per model, (G, g, deviance, n, sum_y) at coefficients ``betas``
-    (models x width)."""
+    (models x width). With ``group_col``, model ``m`` only sees the rows whose
+    group equals ``model_groups[m]`` (None: all rows)."""
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Summarizer
 
     m_count, width = betas.shape
     B = np.asarray(betas, dtype="float64")
+    groups = list(model_groups) if model_groups is not None else [None] * m_count
 
     def partial(batches):
         G = np.zeros((m_count, width, width))
         g = np.zeros((m_count, width))
         dev = np.zeros(m_count)
-        n = 0.0
-        sy = 0.0
+        n = np.zeros(m_count)
+        sy = np.zeros(m_count)
+        seen = False
         for pdf in batches:
             if len(pdf) == 0:
                 continue
+            seen = True
             X = np.empty((len(pdf), width))
             X[:, 0] = 1.0
             X[:, 1:] = np.stack(pdf[features_col].to_numpy())
             y = pdf[label_col].to_numpy(dtype="float64")
+            mask = np.ones((len(pdf), m_count))
+            if group_col is not None:
+                gv = pdf[group_col].to_numpy()
+                for m, grp in enumerate(groups):
+                    if grp is not None:
+                        mask[:, m] = (gv == grp)
             eta = X @ B.T
             mu = 1.0 / (1.0 + np.exp(-eta))
-            w = mu * (1.0 - mu)
+            w = mu * (1.0 - mu) * mask
             for m in range(m_count):
                 G[m] += (X * w[:, m:m + 1]).T @ X
-            g += (y[:, None] - mu).T @ X
-            dev += 2.0 * (np.logaddexp(0.0, eta) - y[:, None] * eta).sum(axis=0)
-            n += len(pdf)
-            sy += y.sum()
-        if n == 0:
+            g += ((y[:, None] - mu) * mask).T @ X
+            dev += (2.0 * (np.logaddexp(0.0, eta) - y[:, None] * eta) * mask).sum(axis=0)
+            n += mask.sum(axis=0)
+            sy += (y[:, None] * mask).sum(axis=0)
+        if not seen:
             return
-        rows = [np.concatenate([G[m].ravel(), g[m], [dev[m], n, sy]]) for m in range(m_count)]
+        rows = [np.concatenate([G[m].ravel(), g[m], [dev[m], n[m], sy[m]]]) for m in range(m_count)]
         yield pd.DataFrame({"model": np.arange(m_count, dtype="int32"), "stats": rows})
 
-    parts = design.select(features_col, label_col).mapInPandas(partial, _stats_schema())
+    cols = [features_col, label_col] + ([group_col] if group_col else [])
+    parts = design.select(*cols).mapInPandas(partial, _stats_schema())
     summed = parts.groupBy("model").agg(Summarizer.sum(array_to_vector("stats")).alias("s")).collect()
     out = {}
     for r in summed:
@@ -170,12 +182,16 @@ def null_deviance(n: int, n_pos: int) -> float:
 def fit_logit_models(design: DataFrame, models: list[list[int]], n_features: int,
                      features_col: str = "features", label_col: str = "label",
                      max_iter: int = 25, tol: float = 1e-8,
-                     start: list[np.ndarray] | None = None) -> list[LogitFit]:
+                     start: list[np.ndarray] | None = None,
+                     group_col: str | None = None, groups: list | None = None) -> list[LogitFit]:
     """Fit every model (a list of design columns; the intercept, 0, is added
     when missing) by maximum likelihood on ``design`` rows of a numeric
-    feature array and a 0/1 label. Persist ``design`` first when it is costly
-    to recompute: it is scanned once per iteration."""
+    feature array and a 0/1 label. With ``group_col``, model ``i`` is fitted
+    on the rows whose group equals ``groups[i]`` only, so one batch can fit
+    the same model for many groups. Persist ``design`` first when it is
+    costly to recompute: it is scanned once per iteration."""
     width = n_features + 1
+    groups = list(groups) if groups is not None else [None] * len(models)
     fits = []
     for cols in models:
         cols = [0] + [c for c in cols if c != 0]
@@ -183,29 +199,33 @@ def fit_logit_models(design: DataFrame, models: list[list[int]], n_features: int
     if not fits:
         return fits
 
-    # first pass at the intercept-only start: weights are constant per model
-    first = _pass(design, np.zeros((1, width)), features_col, label_col)
-    if not first:
-        for f in fits:
-            f.aliased = [c for c in f.columns]
-        return fits
-    G0, _, _, n, n_pos = first[0]
-    d0 = null_deviance(n, n_pos)
-    ybar = n_pos / n
+    # first pass at the intercept-only start: weights are constant per group
+    distinct = list(dict.fromkeys(groups))
+    first = _pass(design, np.zeros((len(distinct), width)), features_col, label_col,
+                  group_col if group_col else None, distinct if group_col else None)
     for i, f in enumerate(fits):
-        f.n, f.n_pos, f.null_deviance = n, n_pos, d0
+        j = distinct.index(groups[i])
+        if j not in first or first[j][3] == 0:
+            f.aliased = list(f.columns)
+            continue
+        G0, _, _, n, n_pos = first[j]
+        f.n, f.n_pos, f.null_deviance = n, n_pos, null_deviance(n, n_pos)
         f.aliased = _aliased_columns(G0, f.columns)
+        ybar = n_pos / n
         if start is not None and start[i] is not None:
             f.beta = np.array(start[i], dtype="float64")
             f.beta[[c for c in range(width) if c not in f.used]] = 0.0
         elif 0 < ybar < 1:
             f.beta[0] = math.log(ybar / (1.0 - ybar))
 
-    active = list(range(len(fits)))
+    active = [i for i, f in enumerate(fits) if f.n > 0]
     last_dev = {i: None for i in active}
     for it in range(1, max_iter + 2):
+        if not active:
+            break
         betas = np.stack([fits[i].beta for i in active])
-        res = _pass(design, betas, features_col, label_col)
+        res = _pass(design, betas, features_col, label_col, group_col if group_col else None,
+                    [groups[i] for i in active] if group_col else None)
         still = []
         for j, i in enumerate(active):
             f = fits[i]
@@ -234,8 +254,6 @@ def fit_logit_models(design: DataFrame, models: list[list[int]], n_features: int
             last_dev[i] = dev
             still.append(i)
         active = still
-        if not active:
-            break
     return fits
 
 

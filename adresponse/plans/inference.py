@@ -344,3 +344,39 @@ def glm_click_analysis(spark: SparkSession, data_dir: str, output_dir: str | Non
     _coefficients_df(spark, final).write.mode("overwrite").parquet(
         output_path(spark, output_dir, "analysis_selected_coefficients"))
     return spark.createDataFrame([(a, b, None if c is None else float(c)) for a, b, c in out], ANALYSIS_SCHEMA)
+
+
+DRIFT_SCHEMA = T.StructType([
+    T.StructField("week", T.DateType()), T.StructField("position", T.IntegerType()),
+    T.StructField("term", T.StringType()), T.StructField("estimate", T.DoubleType()),
+    T.StructField("std_error", T.DoubleType()), T.StructField("change", T.DoubleType()),
+    T.StructField("change_z", T.DoubleType())])
+
+
+def coefficient_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click behaviour drift: the unpenalized 25-feature logit model fitted
+    for every event week (Monday-based) of the valid impressions, all weeks in
+    the same IRLS passes, with each coefficient's change from the previous
+    week and that change over its standard error,
+    ``(b_w - b_{w-1}) / sqrt(se_w^2 + se_{w-1}^2)``."""
+    import datetime as dt
+
+    design = assembled(spark, data_dir, keep=["ts"]).select(
+        F.date_format(F.date_trunc("week", "ts"), "yyyy-MM-dd").alias("week"), "features", "label")
+    with persisted(design) as d:
+        # one entry per calendar week of data: a short list
+        weeks = [r[0] for r in d.select("week").distinct().orderBy("week").collect()]
+        fits = glm.fit_logit_models(d, [ALL_COLUMNS] * len(weeks), N_FEATURES, group_col="week", groups=weeks)
+    rows, prev = [], {}
+    for week, fit in zip(weeks, fits):
+        current = {}
+        for pos, term, est, se, _, _ in glm.coefficient_rows(fit, TERMS):
+            change = change_z = None
+            if pos in prev and est is not None and prev[pos][0] is not None:
+                change = est - prev[pos][0]
+                if se is not None and prev[pos][1] is not None:
+                    change_z = change / math.sqrt(se * se + prev[pos][1] ** 2)
+            rows.append((dt.date.fromisoformat(week), pos, term, est, se, change, change_z))
+            current[pos] = (est, se)
+        prev = current
+    return spark.createDataFrame(rows, DRIFT_SCHEMA)

@@ -80,3 +80,17 @@ def test_two_group_closed_form(spark):
     assert fit.std_error[1] == pytest.approx(rows[1][3], rel=1e-6)
     assert rows[1][2] == pytest.approx(-0.617372, abs=1e-6)
     assert two_group_logit(0, 1, 2, 3, "x")[1][2] is None
+
+
+def test_grouped_fits_equal_filtered_fits(sample, spark):
+    from pyspark.sql import functions as F
+
+    df, _, _ = sample
+    grouped = df.withColumn("grp", F.when(F.rand(3) < 0.5, "a").otherwise("b")).persist()
+    fits = glm.fit_logit_models(grouped, [[0, 1, 2, 3]] * 2, 5, group_col="grp", groups=["a", "b"])
+    for f, key in zip(fits, ["a", "b"]):
+        ref = glm.fit_logit_models(grouped.where(F.col("grp") == key), [[0, 1, 2, 3]], 5)[0]
+        assert f.n == ref.n and f.n_pos == ref.n_pos
+        assert f.deviance == pytest.approx(ref.deviance, rel=1e-10)
+        assert f.beta[:4] == pytest.approx(ref.beta[:4], rel=1e-8, abs=1e-12)
+    grouped.unpersist()

@@ -149,3 +149,14 @@ def test_holdout_with_small_halves(spark, sf, imp):
     assert m.auc is None or 0.0 <= m.auc <= 1.0
     empty = inference.glm_holdout_evaluation(spark, sf).collect()[0]
     assert empty.n_test == 0 and empty.accuracy is None and empty.auc is None
+
+
+def test_coefficient_drift(spark, data_root):
+    sf = f"{data_root}/sf0.01"
+    rows = inference.coefficient_drift(spark, sf).collect()
+    weeks = sorted({r.week for r in rows})
+    assert len(rows) == 26 * len(weeks) and len(weeks) >= 2
+    first = [r for r in rows if r.week == weeks[0]]
+    assert all(r.change is None for r in first)
+    later = [r for r in rows if r.week == weeks[1] and r.estimate is not None]
+    assert any(r.change is not None for r in later)
