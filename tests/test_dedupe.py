@@ -11,6 +11,7 @@ T0 = dt.datetime(2026, 10, 5, 12)
 
 
 def imp(i, minutes, label, os="iOS"):
+    """An impression row made up for the test; unset fields are NULL."""
     row = dict.fromkeys(IMPRESSION_COLUMNS)
     row.update(impression_id=i, ts=T0, received_at=T0 + dt.timedelta(minutes=minutes), label=label, os=os)
     return tuple(row[c] for c in IMPRESSION_COLUMNS)
@@ -27,6 +28,7 @@ def test_latest_version_wins_and_is_idempotent(spark):
 
 def test_merge_prefers_last_batch_line(spark):
     table = spark.createDataFrame([imp(1, 1, False), imp(2, 1, False), imp(2, 9, True)], IMPRESSION_SCHEMA)
+    # landed batch lines made up for the test: (file, line, id, os)
     batch_rows = [("b.json", 1, 1, "first"), ("a.json", 7, 1, "second"), ("b.json", 3, 1, "third"),
                   ("a.json", 1, 4, "new")]
     batch = spark.createDataFrame(
