@@ -96,21 +96,23 @@ def _pass(design: DataFrame, betas: np.ndarray, features_col: str, label_col: st
             X[:, 0] = 1.0
             X[:, 1:] = np.stack(pdf[features_col].to_numpy())
             y = pdf[label_col].to_numpy(dtype="float64")
-            mask = np.ones((len(pdf), m_count))
-            if group_col is not None:
-                gv = pdf[group_col].to_numpy()
-                for m, grp in enumerate(groups):
-                    if grp is not None:
-                        mask[:, m] = (gv == grp)
-            eta = X @ B.T
-            mu = 1.0 / (1.0 + np.exp(-eta))
-            w = mu * (1.0 - mu) * mask
+            gv = pdf[group_col].to_numpy() if group_col is not None else None
+            rows_of = {}
+            for grp in set(groups):
+                rows_of[grp] = slice(None) if grp is None else np.nonzero(gv == grp)[0]
+            # each model only touches its own group's rows
             for m in range(m_count):
-                G[m] += (X * w[:, m:m + 1]).T @ X
-            g += ((y[:, None] - mu) * mask).T @ X
-            dev += (2.0 * (np.logaddexp(0.0, eta) - y[:, None] * eta) * mask).sum(axis=0)
-            n += mask.sum(axis=0)
-            sy += (y[:, None] * mask).sum(axis=0)
+                sel = rows_of[groups[m]]
+                Xs, ys = X[sel], y[sel]
+                if len(ys) == 0:
+                    continue
+                eta = Xs @ B[m]
+                mu = 1.0 / (1.0 + np.exp(-eta))
+                G[m] += (Xs * (mu * (1.0 - mu))[:, None]).T @ Xs
+                g[m] += (ys - mu) @ Xs
+                dev[m] += 2.0 * (np.logaddexp(0.0, eta) - ys * eta).sum()
+                n[m] += len(ys)
+                sy[m] += ys.sum()
         if not seen:
             return
         rows = [np.concatenate([G[m].ravel(), g[m], [dev[m], n[m], sy[m]]]) for m in range(m_count)]
