@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adresponse.operators.validation import require_columns
 from adresponse.session import checkpoint_root
 
 
@@ -77,6 +78,7 @@ def running_totals(df: DataFrame, order: list[Column], values: dict[str, str],
 
 def user_counts(df: DataFrame, user_col: str = "user") -> DataFrame:
     """Rows per non-NULL user (partial aggregation absorbs hot users)."""
+    require_columns(df, [user_col], "user table")
     return (df.where(F.col(user_col).isNotNull())
             .groupBy(F.col(user_col).alias("user"))
             .agg(F.count(F.lit(1)).alias("n")))
@@ -111,6 +113,8 @@ def apply_user_index(df: DataFrame, index: DataFrame, user_col: str = "user",
     shuffle join on the user, where hot rows carry spread keys that match
     nothing, so no reducer receives a hot user's rows.
     """
+    require_columns(df, [user_col], "rows to index")
+    require_columns(index, ["user", "n", "user_index"], "user index")
     n_users = index.count()
     missing = F.lit(n_users).cast("int") if unseen == "size" else F.lit(None).cast("int")
 
@@ -151,6 +155,7 @@ def top_users(df: DataFrame, k: int = 100, user_col: str = "user", label_col: st
     Counting is a partial aggregation; the top-k is a bounded take-ordered
     step, so no global sort of all users happens.
     """
+    require_columns(df, [user_col, label_col], "impressions")
     counts = (df.where(F.col(user_col).isNotNull())
               .groupBy(F.col(user_col).alias("user"))
               .agg(F.count(F.lit(1)).alias("n"),

@@ -26,6 +26,18 @@ def _rules() -> list[tuple[str, Column]]:
     ]
 
 
+def require_columns(df: DataFrame, columns: list[str], what: str = "input") -> None:
+    """Fail early when ``df`` lacks a column. Spark resolves an unknown
+    ``user`` to the ``current_user()`` function instead of failing, which
+    would silently index the session user."""
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"{what} lacks column(s) {missing}")
+
+
+VALIDATED_COLUMNS = ["appOrSite", "exchange", "label", "publisher", "size", "user"]
+
+
 def is_valid() -> Column:
     """True for rows that every encoder accepts."""
     cond = F.lit(True)
@@ -41,11 +53,13 @@ def invalid_reasons() -> Column:
 
 
 def valid_rows(df: DataFrame) -> DataFrame:
+    require_columns(df, VALIDATED_COLUMNS, "impressions")
     return df.where(is_valid())
 
 
 def quarantined_rows(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Rows failing at least one rule, with ``reasons``."""
     keep = keep or ["impression_id", "received_at"]
+    require_columns(df, VALIDATED_COLUMNS + keep, "impressions")
     return (df.where(~is_valid())
             .select(*keep, invalid_reasons().alias("reasons")))

@@ -73,3 +73,11 @@ def test_user_index_join_with_hot_users(spark):
     assert got["hot"] == 0 and got["new"] == index.count() and got[None] is None
     plan = split._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_missing_user_column_fails_instead_of_indexing_the_session_user(spark):
+    import pytest
+
+    df = spark.createDataFrame([(1,)], "x int")
+    with pytest.raises(ValueError):
+        index_users(df)
