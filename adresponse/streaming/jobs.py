@@ -7,6 +7,7 @@ stops; calling it again later continues from the checkpoint.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -218,3 +219,33 @@ def hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
         F.col("window_start").cast("timestamp_ntz"), F.col("rows").cast("long"),
         F.coalesce(F.col("impressions"), F.lit(0)).cast("long").alias("impressions"),
         F.col("clicks").cast("long"))
+
+
+def compact_latest(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Fold the dedupe stream's versions into a snapshot table of the latest
+    version per impression, incrementally: the newest snapshot plus only the
+    versions written after it. Each snapshot is a new folder
+    ``latest_snapshot/upto_batch=N``; returns the snapshot just written."""
+    versions_path = f"{output_dir}/latest"
+    snapshot_root = f"{output_dir}/latest_snapshot"
+    versions = spark.read.parquet(versions_path)
+    new_upto = versions.agg(F.max("batch_id")).first()[0]
+    cols = [c for c in versions.columns if c != "batch_id"]
+    try:
+        snapshots = spark.read.parquet(snapshot_root)
+        upto = snapshots.agg(F.max("upto_batch")).first()[0]
+    except AnalysisException:  # no snapshot yet
+        snapshots, upto = None, None
+    if upto is None:
+        merged = versions
+    else:
+        base = (snapshots.where(F.col("upto_batch") == upto)
+                .select(*cols, F.lit(upto).cast("long").alias("batch_id")))
+        merged = base.unionByName(versions.where(F.col("batch_id") > upto).select(*cols, "batch_id"))
+    others = [c for c in cols if c != "impression_id"]
+    latest = (merged.groupBy("impression_id")
+              .agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_v"))
+              .select("impression_id", *[F.col("_v")[c].alias(c) for c in others]))
+    path = f"{snapshot_root}/upto_batch={new_upto}"
+    latest.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).select(*IMPRESSION_COLUMNS)

@@ -58,3 +58,17 @@ def test_hourly_counts_and_confusion(spark, data_root, tmp_path):
     assert hourly.exceptAll(expected.select(hourly.columns)).count() == 0
     live = jobs.current_confusion(spark, out).first()
     assert live.n == live.tp + live.tn + live.fp + live.fn > 0
+
+
+def test_incremental_compaction_equals_latest(spark, data_root, tmp_path):
+    sf = f"{data_root}/sf0.001"
+    imp = read_table(spark, sf, "impressions")
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    snap = None
+    for land in _land(imp, landing, parts=3):
+        land()
+        jobs.dedupe_stream(spark, landing, out, ck)
+        snap = jobs.compact_latest(spark, out)
+    expected = latest_versions(imp)
+    assert snap.count() == expected.count()
+    assert snap.exceptAll(expected).count() == 0
