@@ -13,10 +13,12 @@ from adresponse.sources.tables import read_impressions, read_table
 
 
 def taxonomy(spark: SparkSession, data_dir: str) -> dict[int, list[str]]:
+    """The interest keyword taxonomy of a data folder, by category."""
     return keywords_by_category(read_table(spark, data_dir, "interest_keywords"))
 
 
 def with_user_index(df: DataFrame, index: DataFrame, out_col: str = "user_code") -> DataFrame:
+    """``df`` with its user's index in ``out_col`` (unseen users: index size)."""
     return apply_user_index(df, index, user_col="user", out_col=out_col)
 
 

@@ -37,6 +37,7 @@ N_FEATURES = len(MODEL_FEATURES)
 
 @contextmanager
 def persisted(df: DataFrame):
+    """Persist ``df`` for the block (an iterative fit scans it many times)."""
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield df
@@ -53,6 +54,7 @@ def _coefficients_df(spark: SparkSession, fit: glm.LogitFit) -> DataFrame:
 
 
 def full_fit(design: DataFrame) -> glm.LogitFit:
+    """The maximum-likelihood fit of all 25 features and the intercept."""
     return glm.fit_logit_models(design, [ALL_COLUMNS], N_FEATURES)[0]
 
 
