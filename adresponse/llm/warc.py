@@ -26,6 +26,8 @@ VERSION = b"WARC/1.1"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Payload bytes after which a writer begins a new archive.
 ARCHIVE_BYTES = 256 << 20
+#: Compressed bytes of records that one task reads.
+READ_BYTES = 16 << 20
 #: Marks record ids that carry a page id in their lower half.
 PAGE_SPACE = 0x70616765_0000_8000
 
@@ -168,8 +170,8 @@ def normalise(archives: DataFrame, folder: str) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*entries)],
                                                      ["file", "offset", "size", "record_id", "type"])
 
-    # One task for each few archives: they are of bounded size.
-    return written(archives.select("file").repartition("file").mapInArrow(rewrite, INDEX), "warc-index")
+    # An archive is of bounded size, and one task's work.
+    return written(archives.select("file").repartition(max(1, archives.count())).mapInArrow(rewrite, INDEX), "warc-index")
 
 
 def read_members(index: DataFrame, folder: str) -> DataFrame:
@@ -203,7 +205,9 @@ def read_members(index: DataFrame, folder: str) -> DataFrame:
                 ("record_id", pa.string()), ("type", pa.string()), ("target_uri", pa.string()), ("payload_digest", pa.string()),
                 ("payload_bytes", pa.int64()), ("refers_to", pa.string()), ("payload", pa.binary())]))
 
-    return index.mapInArrow(read, "record_id string, type string, target_uri string, payload_digest string, "
+    tasks = 1 + (index.agg(F.sum("size")).first()[0] or 0) // READ_BYTES
+    spread = index.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
+    return spread.mapInArrow(read, "record_id string, type string, target_uri string, payload_digest string, "
                                   "payload_bytes long, refers_to string, payload binary")
 
 

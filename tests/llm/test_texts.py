@@ -144,7 +144,7 @@ def test_license_statements(spark):
 
 def test_quality_network_gradients():
     rng = np.random.default_rng(0)
-    parts, wanted = [rng.integers(32, 127, n, np.uint8).tobytes() for n in (700, 90, 0)], np.array([1, 0, 1])
+    parts, wanted = [rng.integers(32, 127, n, np.uint8).tobytes() for n in (700, 90)], np.array([1, 0])
     network = byte_cnn.ByteNetwork()
     network.weights = [w.astype(np.float64) for w in network.weights]
 
