@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adresponse.llm.links import similarity_classes
-from adresponse.llm.words import mixed, shingles, split_words
+from adresponse.llm.words import mixed, shingles, slices, split_words
 
 #: A pair with similarity 0.8 shares none of the bands with probability
 #: (1 - 0.8 ** 4) ** 24 = 3e-6.
@@ -93,7 +93,7 @@ def signatures(documents: DataFrame, size: int) -> DataFrame:
     each band of its MinHash values. Both are null for a text without words."""
 
     def sign(batches):
-        for batch in batches:
+        for batch in slices(batches):
             texts = [split_words(t) for t in batch["text"].to_pylist()]
             digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(b" ".join(t)) for t in texts), "<i8").reshape(-1, 2)
             hashes, runs = shingles(texts, size)

@@ -14,11 +14,13 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adresponse.llm.pieces import KEPT, gather, id_lists, lasting, split_at_spaces
+from adresponse.llm.words import SLICE_BYTES, slices
 
 NO_RANK = 1 << 30
 
@@ -171,11 +173,9 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches):
         encoder = lasting(f"pairs_{zlib.crc32(tokenizer_json.encode())}", lambda: PairEncoder(tokenizer_json))
-        for whole in batches:
-            for at in range(0, len(whole), 4000):
-                batch = whole.slice(at, 4000)
-                yield pa.RecordBatch.from_arrays([batch["doc_id"], id_lists(*encoder.encode(batch["text"]))],
-                                                 ["doc_id", "ids"])
+        for batch in slices(batches, 4 * SLICE_BYTES):
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], id_lists(*encoder.encode(batch["text"]))],
+                                             ["doc_id", "ids"])
 
     return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
         run, "doc_id long, ids array<int>")
@@ -188,10 +188,12 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches):
         spec = json.loads(tokenizer_json)
-        tokens = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        named = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
+        tokens = pa.array([named.get(i) for i in range(max(named) + 1)])
         for batch in batches:
-            texts = [" ".join([tokens[i] for i in ids]) for ids in batch["ids"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+            ids = batch["ids"]
+            texts = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values)), " ")
+            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     schema = encoded.drop("decoded").schema.add("decoded", "string")
     return encoded.drop("decoded").mapInArrow(run, schema)

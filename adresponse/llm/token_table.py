@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adresponse.llm.pieces import KEPT, gather, id_lists, lasting, split_at_spaces
+from adresponse.llm.words import slices
 
 #: How the Parquet writer lays out the table. Page and row-group sizes are in
 #: bytes; column and page indexes are always written.
@@ -103,17 +104,15 @@ def write_token_table(documents: DataFrame, path: str, tokenizer_file: str, end_
     def encode(batches):
         encoder = lasting(f"pieces_{zlib.crc32(tokenizer_json.encode())}", lambda: PieceEncoder(tokenizer_json))
         part, before = TaskContext.get().partitionId(), 0
-        for whole in batches:
-            for at in range(0, len(whole), 4000):
-                batch = whole.slice(at, 4000)
-                ids, lengths = encoder.encode(batch["text"])
-                ids = np.insert(ids, np.cumsum(lengths), end_id)
-                lengths = lengths + 1
-                yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"], pa.array(np.full(len(lengths), part, np.int32)),
-                     pa.array(before + np.cumsum(lengths) - lengths), pa.array(lengths), id_lists(ids, lengths)],
-                    ["doc_id", "part", "place", "n_tokens", "ids"])
-                before += int(lengths.sum())
+        for batch in slices(batches):
+            ids, lengths = encoder.encode(batch["text"])
+            ids = np.insert(ids, np.cumsum(lengths), end_id)
+            lengths = lengths + 1
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array(np.full(len(lengths), part, np.int32)),
+                 pa.array(before + np.cumsum(lengths) - lengths), pa.array(lengths), id_lists(ids, lengths)],
+                ["doc_id", "part", "place", "n_tokens", "ids"])
+            before += int(lengths.sum())
 
     (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id")

@@ -9,11 +9,16 @@ are all above 0x7F.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
+#: Bytes of text that an operator takes apart at once, unless one text has more.
+SLICE_BYTES = 4 << 20
+
 _WORD_BYTES = {*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)}
 FOLD = bytes(b + 32 if ord("A") <= b <= ord("Z") else b if b in _WORD_BYTES else 32 for b in range(256))
 
@@ -25,6 +30,16 @@ def split_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(FOLD).split() if text else []
 
 
+def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text each, since the
+    words of a text take many times its memory."""
+    for batch in batches:
+        reached = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+        edges = np.flatnonzero(np.diff(reached // size, prepend=0)).tolist()
+        for start, end in itertools.pairwise(sorted({0, *edges, len(batch)})):
+            yield batch.slice(start, end - start)
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit affects every output bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
