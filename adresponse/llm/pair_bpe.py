@@ -23,6 +23,8 @@ from adresponse.llm.pieces import KEPT, gather, id_lists, lasting, split_at_spac
 from adresponse.llm.words import SLICE_BYTES, slices
 
 NO_RANK = 1 << 30
+#: Texts decoded at once.
+ROWS = 1000
 
 
 def byte_characters() -> list[str]:
@@ -173,7 +175,7 @@ def encode(documents: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches):
         encoder = lasting(f"pairs_{zlib.crc32(tokenizer_json.encode())}", lambda: PairEncoder(tokenizer_json))
-        for batch in slices(batches, 4 * SLICE_BYTES):
+        for batch in slices(batches, 2 * SLICE_BYTES):
             yield pa.RecordBatch.from_arrays([batch["doc_id"], id_lists(*encoder.encode(batch["text"]))],
                                              ["doc_id", "ids"])
 
@@ -190,10 +192,13 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         spec = json.loads(tokenizer_json)
         named = {i: t for t, i in spec["model"]["vocab"].items()} | {t["id"]: t["content"] for t in spec["added_tokens"]}
         tokens = pa.array([named.get(i) for i in range(max(named) + 1)])
-        for batch in batches:
-            ids = batch["ids"]
-            texts = pc.binary_join(pa.ListArray.from_arrays(ids.offsets, tokens.take(ids.values)), " ")
-            yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
+        for whole in batches:
+            for at in range(0, len(whole), ROWS):
+                batch = whole.slice(at, ROWS)
+                ids = batch["ids"]
+                first = ids.offsets[0].as_py()
+                texts = pc.binary_join(pa.ListArray.from_arrays(pc.subtract(ids.offsets, first), tokens.take(ids.flatten())), " ")
+                yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
 
     schema = encoded.drop("decoded").schema.add("decoded", "string")
     return encoded.drop("decoded").mapInArrow(run, schema)

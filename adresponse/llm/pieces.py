@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Distinct pieces whose ids a Python worker keeps at hand.
-KEPT = 1_000_000
+KEPT = 400_000
 
 
 def lasting(name: str, make: Callable[[], object]) -> object:
