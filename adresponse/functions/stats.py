@@ -2,17 +2,13 @@
 
 These run on a handful of scalars (confusion cells, deviances, coefficients)
 after Spark has aggregated the data; they never see rows. Spark SQL has no
-incomplete beta or gamma function, so small numerical routines are kept here.
+binomial or chi-square tail, so the few sums they need are kept here.
 """
 
 from __future__ import annotations
 
 import math
 
-_EPS = 1e-15
-_TINY = 1e-300
-
-
 def normal_two_sided_p(z: float | None) -> float | None:
     """P(|Z| >= |z|) for a standard normal Z."""
     if z is None or math.isnan(z):
@@ -20,106 +16,34 @@ def normal_two_sided_p(z: float | None) -> float | None:
     return math.erfc(abs(z) / math.sqrt(2.0))
 
 
-def _gamma_series(a: float, x: float) -> float:
-    term = total = 1.0 / a
-    ap = a
-    for _ in range(100_000):
-        ap += 1.0
-        term *= x / ap
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
+def chi2_upper_tail(x: float | None, df: int) -> float | None:
+    """P(X >= x) for X chi-square with a whole number ``df`` of degrees of freedom.
 
-def _gamma_cont_frac(a: float, x: float) -> float:
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, 100_000):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
-def chi2_upper_tail(x: float | None, df: float) -> float | None:
-    """P(X >= x) for X chi-square with ``df`` degrees of freedom."""
+    Integrating the density by parts lowers ``df`` by two and leaves one term
+    each time, down to an exponential (even) or a normal tail (odd).
+    """
     if x is None or df is None or df <= 0 or math.isnan(x):
         return None
     if x <= 0:
         return 1.0
-    if df == 1:
-        return math.erfc(math.sqrt(x / 2.0))
-    a, y = df / 2.0, x / 2.0
-    if y < a + 1.0:
-        return max(0.0, 1.0 - _gamma_series(a, y))
-    return _gamma_cont_frac(a, y)
-
-
-def _beta_cont_frac(a: float, b: float, x: float) -> float:
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c = 1.0
-    d = 1.0 - qab * x / qap
-    d = _TINY if abs(d) < _TINY else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 1_000_000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = _TINY if abs(d) < _TINY else d
-        c = 1.0 + aa / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return h
-
-
-def beta_cdf(x: float, a: float, b: float) -> float:
-    """Regularized incomplete beta function I_x(a, b)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    log_front = (math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b)
-                 + a * math.log(x) + b * math.log1p(-x))
-    if x < (a + 1.0) / (a + b + 2.0):
-        return math.exp(log_front) * _beta_cont_frac(a, b, x) / a
-    return 1.0 - math.exp(log_front) * _beta_cont_frac(b, a, 1.0 - x) / b
-
-
-def beta_quantile(p: float, a: float, b: float) -> float:
-    """Inverse of ``beta_cdf`` in x, by bisection (about 1e-15 precise)."""
-    lo, hi = 0.0, 1.0
-    for _ in range(200):
-        mid = 0.5 * (lo + hi)
-        if beta_cdf(mid, a, b) < p:
-            lo = mid
-        else:
-            hi = mid
-        if hi - lo < 1e-16:
+    half = x / 2.0
+    powers = [k / 2.0 for k in range(df % 2, int(df) - 1, 2)]
+    tail = math.erfc(math.sqrt(half)) if df % 2 else 0.0
+    return min(1.0, tail + math.fsum(math.exp(k * math.log(half) - half - math.lgamma(k + 1)) for k in powers))
+
+
+def _binomial_tail_from(x: int, n: int, p: float) -> float:
+    """P(X >= x) for X binomial(n, p) with x above the mean: the probabilities
+    fall from x on, so they are added until they no longer count."""
+    term = math.exp(math.lgamma(n + 1) - math.lgamma(x + 1) - math.lgamma(n - x + 1)
+                    + x * math.log(p) + (n - x) * math.log1p(-p))
+    total, odds = term, p / (1.0 - p)
+    for k in range(x, n):
+        term *= (n - k) / (k + 1) * odds
+        total += term
+        if term < total * 1e-17:
             break
-    return 0.5 * (lo + hi)
+    return total
 
 
 def binomial_upper_tail(x: int, n: int, p: float) -> float | None:
@@ -128,13 +52,29 @@ def binomial_upper_tail(x: int, n: int, p: float) -> float | None:
         return None
     if x <= 0:
         return 1.0
-    if x > n:
-        return 0.0
-    if p <= 0.0:
+    if x > n or p <= 0.0:
         return 0.0
     if p >= 1.0:
         return 1.0
-    return beta_cdf(p, x, n - x + 1)
+    if x > n * p:
+        return _binomial_tail_from(x, n, p)
+    # The failures are binomial too, and n - x + 1 of them lie above their mean.
+    return 1.0 - _binomial_tail_from(n - x + 1, n, 1.0 - p)
+
+
+def _probability_with_tail(x: int, n: int, tail: float) -> float:
+    """The success probability at which P(X >= x) equals ``tail``; the tail
+    grows with the probability, so halving the range finds it."""
+    low, high = 0.0, 1.0
+    while high - low > 1e-15:
+        middle = (low + high) / 2.0
+        if not low < middle < high:
+            break
+        if binomial_upper_tail(x, n, middle) < tail:
+            low = middle
+        else:
+            high = middle
+    return (low + high) / 2.0
 
 
 def clopper_pearson(x: int, n: int, level: float = 0.95) -> tuple[float | None, float | None]:
@@ -142,6 +82,6 @@ def clopper_pearson(x: int, n: int, level: float = 0.95) -> tuple[float | None,
     if n is None or n <= 0:
         return None, None
     alpha = 1.0 - level
-    lower = 0.0 if x <= 0 else beta_quantile(alpha / 2.0, x, n - x + 1)
-    upper = 1.0 if x >= n else beta_quantile(1.0 - alpha / 2.0, x + 1, n - x)
+    lower = 0.0 if x <= 0 else _probability_with_tail(x, n, alpha / 2.0)
+    upper = 1.0 if x >= n else _probability_with_tail(x + 1, n, 1.0 - alpha / 2.0)
     return lower, upper

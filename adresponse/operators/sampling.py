@@ -1,12 +1,9 @@
 """Class filters, keyed sampling, rebalancing and splits.
 
 Random choices use ``functions.draws.keyed_uniform`` over caller-supplied key
-columns. Keyed on the physical row position (``source_file``,
-``source_row``), every copy of a repeated row gets its own independent draw,
-a hot group of identical rows is sampled at the requested rate like any
-other, and the same seed keeps the same rows however the input is split into
-partitions. Nothing here shuffles except ``ordered_split``, which needs a
-global order.
+columns. ``with_copy_number`` tells identical copies of a row apart by a number
+instead of their place in a file, so every copy gets its own draw, and the same
+seed keeps the same rows however the table is written or partitioned.
 """
 
 from __future__ import annotations
@@ -18,7 +15,17 @@ from adresponse.constants import SAMPLE_SALT, SPLIT_SALT
 from adresponse.functions.draws import keyed_uniform
 from adresponse.operators.ranking import running_totals
 
-POSITION_KEY = ["source_file", "source_row"]
+COPY_KEY = ["impression_id", "received_at", "copy"]
+
+
+def with_copy_number(df: DataFrame) -> DataFrame:
+    """``df`` with a column ``copy`` that numbers equal rows from 1.
+
+    Copies are counted, with partial counts on the map side, and written out
+    again from their count, so they are never gathered.
+    """
+    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
+            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies"))
 
 
 def _salt(purpose: str, seed: int) -> str:
@@ -38,13 +45,13 @@ def split_draw(seed: int, key: list[str]) -> Column:
     return keyed_uniform(_salt(SPLIT_SALT, seed), seed, *key)
 
 
-def sample_rows(df: DataFrame, fraction: float, seed: int = 0, key: list[str] = POSITION_KEY) -> DataFrame:
+def sample_rows(df: DataFrame, fraction: float, seed: int = 0, key: list[str] = COPY_KEY) -> DataFrame:
     """Bernoulli sample: each row kept independently with ``fraction``."""
     return df.where(sample_draw(seed, key) < F.lit(float(fraction)))
 
 
 def rebalance_classes(df: DataFrame, negative_fraction: float = 0.035, seed: int = 0,
-                      key: list[str] = POSITION_KEY, label: str = "label") -> DataFrame:
+                      key: list[str] = COPY_KEY, label: str = "label") -> DataFrame:
     """Every positive row and a ``negative_fraction`` Bernoulli sample of the
     negatives, as one filter (the union of both classes); NULL labels drop."""
     y = F.col(label)
@@ -52,14 +59,14 @@ def rebalance_classes(df: DataFrame, negative_fraction: float = 0.035, seed: int
     return df.where(F.coalesce(keep, F.lit(False)))
 
 
-def split_part(seed: int = 0, train_weight: float = 0.8, key: list[str] = POSITION_KEY) -> Column:
+def split_part(seed: int = 0, train_weight: float = 0.8, key: list[str] = COPY_KEY) -> Column:
     """'train' with probability ``train_weight``, else 'test'; independent of
     the sampling draw."""
     return F.when(split_draw(seed, key) < F.lit(float(train_weight)), F.lit("train")).otherwise(F.lit("test"))
 
 
 def random_split(df: DataFrame, seed: int = 0, weights: tuple[float, float] = (0.8, 0.2),
-                 key: list[str] = POSITION_KEY) -> tuple[DataFrame, DataFrame]:
+                 key: list[str] = COPY_KEY) -> tuple[DataFrame, DataFrame]:
     """Disjoint (train, test) frames covering ``df``."""
     w = weights[0] / (weights[0] + weights[1])
     u = split_draw(seed, key)

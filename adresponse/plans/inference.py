@@ -218,6 +218,10 @@ SELECTION_SCHEMA = T.StructType([
     T.StructField("n_terms", T.IntegerType()), T.StructField("aic", T.DoubleType())])
 
 
+# AIC differences up to this count as equal.
+AIC_TOLERANCE = 1e-6
+
+
 def backward_path(design: DataFrame, features: list[int] | None = None):
     """Backward elimination by AIC. Each round fits every one-feature-removed
     candidate together, warm-started from the current model. Returns the path
@@ -230,8 +234,9 @@ def backward_path(design: DataFrame, features: list[int] | None = None):
         candidates = [[c for c in current if c != drop] for drop in current]
         starts = [fit.beta.copy() for _ in current]
         fits = glm.fit_logit_models(design, candidates, N_FEATURES, start=starts)
-        best = min(range(len(current)), key=lambda i: (round(fits[i].aic, 9), current[i]))
-        if not fits[best].aic < fit.aic:
+        best = min(range(len(current)), key=lambda i: (round(fits[i].aic, 6), current[i]))
+        # Equal models differ by the tolerance of their fits.
+        if not fits[best].aic < fit.aic - AIC_TOLERANCE:
             break
         step += 1
         removed = current[best]
@@ -251,23 +256,17 @@ def backward_select(spark: SparkSession, data_dir: str, output_dir: str | None =
     return spark.createDataFrame(path, SELECTION_SCHEMA)
 
 
-# Numbered split keys up to this many rows are broadcast back to the rows.
-BROADCAST_MAX_SPLIT_ROWS = 2_000_000
-
-
 def ordered_design(spark: SparkSession, data_dir: str, n_train: int = 500_000, n_test: int = 500_000):
     """Train and test parts of the positional split, valid rows only, as
     feature vectors (user index over all impression rows).
 
     Only the ordering key and file position go through the global numbering;
     the at most ``n_train + n_test`` numbered keys are then joined back to the
-    rows, as a broadcast when that bound is small."""
+    rows."""
     imp = read_impressions(spark, data_dir, with_position=True)
     position = ["source_file", "source_row"]
     keys = ordered_split(imp.select("impression_id", "received_at", *position), arrival_order(),
                          n_train, n_test).select(*position, "part")
-    if n_train + n_test <= BROADCAST_MAX_SPLIT_ROWS:
-        keys = F.broadcast(keys)
     split = imp.join(keys, position)
     rows = with_user_index(valid_rows(split), index_users(imp))
     enc = encode_features(rows, taxonomy(spark, data_dir), keep=["part"], features=MODEL_FEATURES)

@@ -1,8 +1,8 @@
 """Class filters, sampling, rebalancing and splits of the impression table.
 
-Random jobs key their draws on each row's position in its file, so a fixed
-seed picks the same rows however the scan is partitioned, and repeated rows
-are drawn independently.
+Random jobs key their draws on the impression, its arrival and the number of
+the copy, so a fixed seed picks the same rows however the table is stored, and
+repeated rows are drawn independently.
 """
 
 from __future__ import annotations
@@ -24,19 +24,19 @@ def filter_by_label(spark: SparkSession, data_dir: str, value: bool = True):
 
 def sample_rows(spark, data_dir, fraction: float = 0.035, seed: int = 0):
     """Bernoulli sample of impression rows."""
-    imp = read_impressions(spark, data_dir, with_position=True)
+    imp = S.with_copy_number(read_impressions(spark, data_dir))
     return S.sample_rows(imp, fraction, seed).select(*IMPRESSION_COLUMNS)
 
 
 def rebalance_classes(spark, data_dir, negative_fraction: float = 0.035, seed: int = 0):
     """All clicks and a random share of non-clicks."""
-    imp = read_impressions(spark, data_dir, with_position=True)
+    imp = S.with_copy_number(read_impressions(spark, data_dir))
     return S.rebalance_classes(imp, negative_fraction, seed).select(*IMPRESSION_COLUMNS)
 
 
 def random_split(spark, data_dir, seed: int = 0, train_weight: float = 0.8):
     """Each impression row's part, 'train' or 'test'."""
-    imp = read_impressions(spark, data_dir, with_position=True)
+    imp = S.with_copy_number(read_impressions(spark, data_dir))
     return imp.select(*KEY, S.split_part(seed, train_weight).alias("part"))
 
 

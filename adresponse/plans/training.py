@@ -26,7 +26,6 @@ from adresponse.session import output_path
 from adresponse.sources.sinks import write_predictions_csv, write_table
 from adresponse.sources.tables import read_impressions
 
-POSITION = ["source_file", "source_row"]
 
 
 def fit_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,9 +51,9 @@ def training_table(spark: SparkSession, data_dir: str, seed: int = 0,
                    negative_fraction: float = 0.035) -> DataFrame:
     """Rebalanced valid impressions with their 25 features; the user index is
     counted over the kept rows."""
-    imp = valid_rows(read_impressions(spark, data_dir, with_position=True))
+    imp = S.with_copy_number(valid_rows(read_impressions(spark, data_dir)))
     kept = S.rebalance_classes(imp, negative_fraction, seed)
-    return _encode(kept, taxonomy(spark, data_dir), index_users(kept), ["impression_id", *POSITION])
+    return _encode(kept, taxonomy(spark, data_dir), index_users(kept), S.COPY_KEY)
 
 
 def prepare_training_features(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -119,13 +118,13 @@ def train_evaluate_split_first(spark: SparkSession, data_dir: str, output_dir: s
     """Split valid impressions first; rebalance and index users on the
     training part only; evaluate on the untouched test part, which keeps
     its natural click rate. Unseen test users get the index size."""
-    imp = valid_rows(read_impressions(spark, data_dir, with_position=True))
+    imp = S.with_copy_number(valid_rows(read_impressions(spark, data_dir)))
     tax = taxonomy(spark, data_dir)
     train_raw, test_raw = S.random_split(imp, seed)
     kept = S.rebalance_classes(train_raw, negative_fraction, seed)
     index = index_users(kept)
     tpath = output_path(spark, output_dir, "training_features")
-    write_table(_encode(kept, tax, index, ["impression_id", *POSITION]), tpath)
+    write_table(_encode(kept, tax, index, S.COPY_KEY), tpath)
     train = spark.read.parquet(tpath)
     test = _encode(test_raw, tax, index, ["impression_id"])
     return _evaluate(spark, train, test, imp.count(), output_dir)

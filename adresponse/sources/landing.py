@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-INT_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL\([0-9]+,0\))$"
+INT_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT)$"
 NUMBER_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\([0-9]+,[0-9]+\))$"
+# Stands behind a line while it is parsed.
+LINE_END = "end of line"
 INT_TEXT = r"^-?[0-9]+$"
 NUMBER_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 # Accepted UTC time stamps: ISO-8601 with Z or +00:00 (fraction optional), or
@@ -48,8 +50,14 @@ def _parsed(lines: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
     """Parse each line once, then pull each field's sub-variant and its JSON
     type once, each in its own projection: Catalyst keeps a costly expression
     that is used several times materialized instead of inlining it into
-    every branch that reads it."""
-    v = lines.select(*keep, F.try_parse_json(F.col(line_col)).alias("_v"))
+    every branch that reads it.
+
+    The parser stops behind the first value, so the line is read as the first
+    item of an array with a mark behind it: other text in the line breaks it."""
+    framed = F.concat(F.lit("["), F.col(line_col), F.lit(f',"{LINE_END}"]'))
+    a = lines.select(*keep, F.try_parse_json(framed).alias("_a"))
+    whole = F.try_variant_get("_a", "$[1]", "string") == LINE_END
+    v = a.select(*keep, F.when(whole, F.try_variant_get("_a", "$[0]", "variant")).alias("_v"))
     f = v.select(*keep, F.schema_of_variant("_v").alias("_kind"),
                  *[F.variant_get(F.col("_v"), f"$.{n}", "variant").alias(f"_f_{n}") for n in FIELDS])
     return f.select(*keep, "_kind", *[F.col(f"_f_{n}") for n in FIELDS],
@@ -133,10 +141,6 @@ def type_landed_lines(lines: DataFrame, line_col: str = "line",
         *keep, *[vals[c].alias(c) for c in TYPED_COLUMNS], reasons.alias("reasons"))
 
 
-# Block tables up to this many rows (one per file split) are broadcast.
-BROADCAST_MAX_BLOCKS = 1_000_000
-
-
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     """Raw line-delimited files as ``file_name, line_no, line``, numbering
     lines from 1 within each file.
@@ -159,8 +163,6 @@ def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("file_name", "block",
                             F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"))
-    if offsets.count() <= BROADCAST_MAX_BLOCKS:
-        offsets = F.broadcast(offsets)
     return numbered.join(offsets, ["file_name", "block"]).select(
         "file_name", (F.col("_offset") + F.col("_pos")).cast("int").alias("line_no"), "line")
 

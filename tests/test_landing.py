@@ -18,6 +18,10 @@ LINES = [
     ('{"impression_id":99999999999999999999,"ts":"2026-10-05T14:00:00Z"}', False),
     ('{"ts":"2026-10-05T14:00:00Z"}', False),
     ('{"impression_id":9,"ts":"2026-10-05T14:0', False),
+    ('{"impression_id":10,"ts":"2026-10-05T14:00:00Z"} trailing', False),
+    ('{"impression_id":11,"ts":"2026-10-05T14:00:00Z"},{}', False),
+    ('{"impression_id":1.0,"ts":"2026-10-05T14:00:00Z"}', False),
+    ('{"impression_id":12,"ts":"2026-10-05T14:00:00Z","type":2.0}', False),
     ("", False), ("null", False), ("[]", False), ("{}", False), ("\x00", False),
 ]
 

@@ -9,32 +9,43 @@ from adresponse.operators.ranking import index_users, running_totals
 
 
 def rows(spark, n=20000, parts=4):
-    data = [(i % 7 == 0, f"f{i % 3}", i) for i in range(n)]
-    return spark.createDataFrame(data, "label boolean, source_file string, source_row long").repartition(parts)
+    data = [(i % 7 == 0, i // 2, i % 2) for i in range(n)]
+    return S.with_copy_number(spark.createDataFrame(
+        data, "label boolean, impression_id long, received_at long").repartition(parts))
 
 
 def test_sample_same_rows_under_any_partitioning(spark):
-    a = S.sample_rows(rows(spark, parts=3), 0.1, seed=5).select("source_file", "source_row")
-    b = S.sample_rows(rows(spark, parts=11), 0.1, seed=5).select("source_file", "source_row")
+    a = S.sample_rows(rows(spark, parts=3), 0.1, seed=5).select("impression_id", "received_at", "copy")
+    b = S.sample_rows(rows(spark, parts=11), 0.1, seed=5).select("impression_id", "received_at", "copy")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     n = a.count()
     assert abs(n - 2000) < 5 * (20000 * 0.1 * 0.9) ** 0.5
 
 
 def test_identical_copies_are_drawn_independently(spark):
-    # one row repeated 3000 times at different file positions
-    df = spark.createDataFrame([(False, "f", i) for i in range(3000)], "label boolean, source_file string, source_row long")
+    df = S.with_copy_number(spark.createDataFrame([(False, 1, 2)] * 3000, "label boolean, impression_id long, received_at long"))
+    assert df.select("copy").distinct().count() == 3000
     kept = S.sample_rows(df, 0.2).count()
     assert 450 < kept < 750
 
 
+def test_samples_do_not_depend_on_files(spark, data_root, tmp_path):
+    from adresponse.plans import sampling
+
+    spark.read.parquet(f"{data_root}/sf0.001/impressions.parquet").repartition(5).write.parquet(
+        str(tmp_path / "moved" / "impressions.parquet"))
+    for job in (sampling.sample_rows, sampling.rebalance_classes, sampling.random_split):
+        a, b = job(spark, f"{data_root}/sf0.001"), job(spark, str(tmp_path / "moved"))
+        assert a.count() and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
 def test_rebalance_and_split(spark):
     df = rows(spark)
     kept = S.rebalance_classes(df, 0.035, seed=1)
     assert kept.where("label").count() == df.where("label").count()
     train, test = S.random_split(df, seed=1)
     assert train.count() + test.count() == df.count()
-    assert train.join(test, ["source_file", "source_row"]).count() == 0
+    assert train.join(test, ["impression_id", "received_at", "copy"]).count() == 0
 
 
 def test_running_totals_match_brute_force(spark):
