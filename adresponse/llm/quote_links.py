@@ -8,24 +8,32 @@ on DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adresponse.llm.storage import written
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def passages(text: Column) -> Column:
     """The passages of a message as ``(level, body)``: neighbouring lines with
     the same number of quote marks."""
     lines = F.transform(F.split(F.coalesce(text, F.lit("")), r"\R"), lambda line: F.struct(
         F.length(F.regexp_replace(F.regexp_extract(line, r"^((?:[ \t]*>)*)", 1), "[^>]", "")).alias("level"),
         F.regexp_replace(line, r"^(?:[ \t]*>)+ ?", "").alias("body")))
-    starts = F.filter(F.sequence(F.lit(0), F.size(lines) - 1),
-                      lambda k: (k == 0) | (F.get(lines, k)["level"] != F.get(lines, k - 1)["level"]))
-    return F.transform(starts, lambda start, n: F.struct(
-        F.get(lines, start)["level"].alias("level"),
-        F.array_join(F.transform(F.slice(lines, start + 1, F.coalesce(F.get(starts, n + 1), F.size(lines)) - start),
-                                 lambda line: line["body"]), "\n").alias("body")))
+    return _once(lines, lambda rows: _once(
+        F.filter(F.sequence(F.lit(0), F.size(rows) - 1),
+                 lambda k: (k == 0) | (F.get(rows, k)["level"] != F.get(rows, k - 1)["level"])),
+        lambda starts: F.transform(starts, lambda start, n: F.struct(
+            F.get(rows, start)["level"].alias("level"),
+            F.array_join(F.transform(F.slice(rows, start + 1, F.coalesce(F.get(starts, n + 1), F.size(rows)) - start),
+                                     lambda line: line["body"]), "\n").alias("body")))))
 
 
 def fingerprint(body: Column) -> Column:
