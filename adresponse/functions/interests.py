@@ -1,67 +1,65 @@
 """Interest category flags from free interest text.
 
-The taxonomy is a small table of (category, keyword) rows. It is read once,
-size-checked and compiled into literal ``contains`` tests, so the flags are
-plain column expressions that Catalyst folds and code-generates; no join
-against the keyword table (which would be a cross product) is needed.
+The taxonomy is a table of (category, keyword) rows. It is aggregated to one
+array value, which the queries read as a scalar subquery: rows are tested
+against it where they are, without a join against the keywords.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adresponse.constants import CATEGORY_CODE_FIXES, KEYWORD_SPELLING_FIXES
-from adresponse.sources.tables import MAX_KEYWORDS, collect_bounded
 
-_CODE = re.compile(r"^iab[0-9]+$")
+CATEGORY_CODE = "^iab[0-9]+$"
 
 
-def keywords_by_category(keywords: DataFrame) -> dict[int, list[str]]:
-    """``{category: [keyword, ...]}`` from an interest keyword table."""
-    rows = collect_bounded(keywords.select("category", "keyword").distinct(), MAX_KEYWORDS,
-                           "interest keyword table")
-    out: dict[int, list[str]] = {}
-    for r in sorted(rows, key=lambda r: (r["category"], r["keyword"])):
-        out.setdefault(int(r["category"]), []).append(r["keyword"])
-    return out
+def keywords_by_category(keywords: DataFrame) -> Column:
+    """The interest keyword table as one value: an array of (category,
+    keyword, is_code), keywords in lower case."""
+    word = F.lower("keyword")
+    entries = F.collect_set(F.struct(F.col("category").cast("int").alias("category"), word.alias("keyword"),
+                                     word.rlike(CATEGORY_CODE).alias("is_code")))
+    return keywords.where(F.col("category").isNotNull() & F.col("keyword").isNotNull()).agg(entries).scalar()
 
 
-def corrected_keywords(taxonomy: dict[int, list[str]]) -> dict[int, list[str]]:
-    """The taxonomy with the category-code and spelling fixes applied."""
-    out = {}
-    for cat, words in taxonomy.items():
-        fixed = []
-        for w in words:
-            if cat in CATEGORY_CODE_FIXES and w == CATEGORY_CODE_FIXES[cat][0]:
-                w = CATEGORY_CODE_FIXES[cat][1]
-            fixed.append(KEYWORD_SPELLING_FIXES.get(w, w))
-        out[cat] = fixed
-    return out
+def corrected_keywords(keywords: DataFrame) -> DataFrame:
+    """The keyword table with the category-code and spelling fixes applied."""
+    fixed = F.col("keyword")
+    for wrong, right in KEYWORD_SPELLING_FIXES.items():
+        fixed = F.when(F.col("keyword") == wrong, right).otherwise(fixed)
+    for category, (wrong, right) in CATEGORY_CODE_FIXES.items():
+        fixed = F.when((F.col("category") == category) & (F.col("keyword") == wrong), right).otherwise(fixed)
+    return keywords.select("category", fixed.alias("keyword"))
 
 
-def _matches(text: Column, keyword: str, whole_codes: bool) -> Column:
-    if whole_codes and _CODE.match(keyword):
-        # a category code must not run on into a longer code: iab1 vs iab12
-        return text.rlike(keyword + "(?![0-9])")
-    return text.contains(keyword)
+CATEGORIES = "_interest_categories"
 
 
-def interest_flags(text: Column | str, taxonomy: dict[int, list[str]],
-                   whole_codes: bool = False, n_categories: int = 26) -> list[Column]:
-    """Flags ``i1``..``iN``: 2 when a keyword of the category occurs in the
-    lower-cased text, else 1 (NULL text gives 1 everywhere).
+def with_interest_categories(df: DataFrame, taxonomy: Column, text: str = "interests",
+                             whole_codes: bool = False) -> DataFrame:
+    """``df`` with a column for ``interest_flags``: the categories with a
+    keyword in the lower-cased text (NULL text has none).
 
-    With ``whole_codes`` a keyword such as ``iab1`` only matches where no digit
-    follows it.
+    With ``whole_codes`` a category code such as ``iab1`` only matches where no
+    digit follows it.
     """
-    lowered = F.lower(F.col(text) if isinstance(text, str) else text)
-    flags = []
-    for cat in range(1, n_categories + 1):
-        cond = F.lit(False)
-        for kw in taxonomy.get(cat, []):
-            cond = cond | _matches(lowered, kw.lower(), whole_codes)
-        flags.append(F.when(cond, 2).otherwise(1).alias(f"i{cat}"))
-    return flags
+    def found(lowered: Column) -> Column:
+        def occurs(entry: Column) -> Column:
+            match = lowered.contains(entry["keyword"])
+            if whole_codes:
+                match = match & (~entry["is_code"]
+                                 | F.rlike(lowered, F.concat(entry["keyword"], F.lit("(?![0-9])"))))
+            return match
+        return F.transform(F.filter("_taxonomy", occurs), lambda entry: entry["category"])
+
+    # the array of one text lowers it once instead of once for each keyword
+    categories = F.get(F.transform(F.array(F.lower(text)), found), 0)
+    return df.withColumn("_taxonomy", taxonomy).withColumn(CATEGORIES, categories).drop("_taxonomy")
+
+
+def interest_flags(n_categories: int = 26) -> list[Column]:
+    """Flags ``i1``..``iN``: 2 for the categories found in the text, else 1."""
+    return [F.when(F.array_contains(CATEGORIES, k), 2).otherwise(1).alias(f"i{k}")
+            for k in range(1, n_categories + 1)]

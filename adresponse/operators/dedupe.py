@@ -10,10 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Types without an ordering, left out of the tie-breaking struct.
-_UNORDERABLE = (T.MapType,)
 
 
 def latest_by(df: DataFrame, key: str, order: Column) -> DataFrame:
@@ -28,11 +24,7 @@ def latest_by(df: DataFrame, key: str, order: Column) -> DataFrame:
 def latest_versions(df: DataFrame, key: str = "impression_id", version: str = "received_at") -> DataFrame:
     """Deduplicate copies and revisions: the latest ``version`` per ``key``.
 
-    Ties on ``version`` are identical copies; ordering by the whole row breaks
-    them deterministically all the same.
+    Rows of equal key and version are identical copies, so which of them stays
+    makes no difference. The struct lets a NULL version sort below all others.
     """
-    order = F.struct(F.col(version), *[F.col(c) for c in df.columns if c not in (key, version)
-                                        and not isinstance(df.schema[c].dataType, _UNORDERABLE)])
-    out = latest_by(df, key, order)
-    return out.select(*df.columns)
-
+    return latest_by(df, key, F.struct(version)).select(*df.columns)

@@ -107,15 +107,20 @@ def statistics_from_counts(tp: int, tn: int, fp: int, fn: int, level: float = 0.
     }
 
 
-def confusion_statistics(counts: DataFrame, level: float = 0.95) -> DataFrame:
-    """Full confusion statistics from a one-row counts table.
+def confusion_statistics(counts: DataFrame, level: float = 0.95, positive: int = 1) -> DataFrame:
+    """Full confusion statistics from a one-row counts table. ``positive`` is
+    the class that sensitivity, precision and prevalence speak of: 1 for
+    clicks, 0 for impressions without one.
 
     Spark aggregates the rows into the four cells; the interval and tail
     probabilities need an incomplete beta function, which Spark SQL lacks, so
     they are computed from those four numbers and returned as a one-row table.
     """
     c = counts.select("tp", "tn", "fp", "fn").first()
-    row = statistics_from_counts(int(c["tp"]), int(c["tn"]), int(c["fp"]), int(c["fn"]), level)
+    if positive not in (0, 1):
+        raise ValueError(f"positive must be 0 or 1, not {positive!r}")
+    cells = ["tp", "tn", "fp", "fn"] if positive else ["tn", "tp", "fn", "fp"]
+    row = statistics_from_counts(*[int(c[name]) for name in cells], level)
     return counts.sparkSession.createDataFrame(
         [tuple(None if row[n] is None else float(row[n]) for n in STATISTICS_SCHEMA.fieldNames())],
         STATISTICS_SCHEMA)
@@ -194,28 +199,18 @@ def exact_auc(df: DataFrame, score: str, label: str, groups: list[str] | None =
                       auc.alias("auc"), *extra_names)
 
 
-def binned_auc(df: DataFrame, score: str, label: str, bins: int = 1000,
-               relative_error: float = 1e-4) -> DataFrame:
-    """AUC of an ROC curve reduced to about ``bins`` score bins.
+def binned_auc(df: DataFrame, score: str, label: str, bins: int = 1000) -> DataFrame:
+    """AUC of an ROC curve reduced to at most ``bins`` score bins.
 
-    Bin edges are approximate quantiles of the score (a bounded list); rows of
-    equal score always share a bin. Within a bin, pairs count half, as on a
-    straight curve segment. With at most ``bins`` distinct scores every score
-    gets its own bin and the result is exact.
+    The distinct scores are numbered in order and cut into bins of equally many
+    scores. Within a bin, pairs count half, as on a straight curve segment; bins
+    of one score each give the exact area.
     """
-    from pyspark.ml.feature import Bucketizer
-
-    g = score_groups(df, score, label)
-    n_distinct = g.count()
-    if n_distinct <= bins:
-        binned = g.withColumnRenamed("score", "bin")
-    else:
-        probs = [i / bins for i in range(1, bins)]
-        edges = sorted(set(df.approxQuantile(score, probs, relative_error)))
-        splits = [float("-inf")] + edges + [float("inf")]
-        bucketed = Bucketizer(splits=splits, inputCol="score", outputCol="bin").transform(g)
-        binned = bucketed.groupBy("bin").agg(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
-    cum = running_totals(binned, [F.col("bin").asc()], {"neg_before": "neg"})
+    g = score_groups(df, score, label).withColumn("_one", F.lit(1))
+    ranked = running_totals(g, [F.col("score").asc()], {"rank": "_one", "neg_before": "neg"})
+    n_scores = ranked.agg(F.count(F.lit(1))).scalar()
+    cum = ranked.groupBy(F.floor(F.col("rank") * bins / n_scores).alias("bin")).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.min("neg_before").alias("neg_before"))
     dec = T.DecimalType(38, 0)
     agg = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),
                   F.sum(F.col("pos").cast(dec) * F.col("neg_before").cast(dec)).alias("a"),

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 
 from adresponse.constants import ALL_FEATURES, MODEL_FEATURES
 from adresponse.functions import encoders as E
-from adresponse.functions.interests import interest_flags
+from adresponse.functions.interests import interest_flags, with_interest_categories
 
 
-def code_columns(taxonomy: dict[int, list[str]], corrected_type: bool = False,
-                 whole_interest_codes: bool = False) -> dict[str, Column]:
+def code_columns(corrected_type: bool = False) -> dict[str, Column]:
     """Code expressions of every feature except ``user`` (which needs the
-    user index), keyed by feature name."""
-    flags = interest_flags("interests", taxonomy, whole_codes=whole_interest_codes)
+    user index), keyed by feature name, over impressions with their interest
+    categories."""
     cols = {
         "appOrSite": E.app_or_site_code("appOrSite"),
         "networkLocation": E.network_location_code("network"),
@@ -29,7 +28,7 @@ def code_columns(taxonomy: dict[int, list[str]], corrected_type: bool = False,
         "bidfloor": E.bid_floor_value("bidfloor"),
         "publisher": E.publisher_code("publisher"),
     }
-    for k, flag in enumerate(flags, start=1):
+    for k, flag in enumerate(interest_flags(), start=1):
         cols[f"i{k}"] = flag
     cols["size"] = E.size_code("size")
     cols["city"] = E.city_code("city")
@@ -41,7 +40,7 @@ def code_columns(taxonomy: dict[int, list[str]], corrected_type: bool = False,
 REJECTING = ["appOrSite", "exchange", "publisher", "user", "size"]
 
 
-def encode_features(df: DataFrame, taxonomy: dict[int, list[str]], user_code: str = "user_code",
+def encode_features(df: DataFrame, taxonomy: Column, user_code: str = "user_code",
                     keep: list[str] | None = None, features: list[str] = ALL_FEATURES,
                     corrected_type: bool = False, on_invalid: str = "null") -> DataFrame:
     """Project ``keep`` columns, the requested feature codes and the numeric
@@ -52,7 +51,7 @@ def encode_features(df: DataFrame, taxonomy: dict[int, list[str]], user_code: st
     if on_invalid not in ("null", "drop", "error"):
         raise ValueError(f"on_invalid must be null, drop or error, not {on_invalid!r}")
     keep = keep if keep is not None else ["impression_id", "received_at"]
-    codes = code_columns(taxonomy, corrected_type=corrected_type)
+    codes = code_columns(corrected_type=corrected_type)
     cols = {}
     for f in features:
         cols[f] = F.col(user_code).cast("int") if f == "user" else codes[f]
@@ -62,7 +61,7 @@ def encode_features(df: DataFrame, taxonomy: dict[int, list[str]], user_code: st
         for f in checked:
             cols[f] = F.coalesce(cols[f], F.raise_error(F.lit(f"invalid {f} value")).cast(
                 "double" if f == "label" else "int"))
-    out = df.select(*keep, *[cols[f].alias(f) for f in features], cols["label"].alias("label"))
+    out = with_interest_categories(df, taxonomy).select(*keep, *[cols[f].alias(f) for f in features], cols["label"].alias("label"))
     if on_invalid == "drop":
         ok = F.lit(True)
         for f in checked:

@@ -93,60 +93,43 @@ def index_users(df: DataFrame, user_col: str = "user", buckets: int | None = Non
     return ranked.select("user", "n", F.col("user_index").cast("int").alias("user_index"))
 
 
-# User dictionaries up to this many rows are broadcast to the join.
-BROADCAST_MAX_USERS = 2_000_000
-# Beyond that, users holding at least 1/HOT_USERS_MAX of the counted rows are
-# "hot": there are at most HOT_USERS_MAX of them, so their entries are always
-# broadcast, and only the remaining (cold) users take the shuffle join.
+# Users holding at least 1/HOT_USERS_MAX of the counted rows are "hot". There are
+# at most HOT_USERS_MAX of them whatever the data, so they can be broadcast.
 HOT_USERS_MAX = 10_000
 HOT_SPREAD = 1024
 
 
 def apply_user_index(df: DataFrame, index: DataFrame, user_col: str = "user",
-                     out_col: str = "user", unseen: str = "size",
-                     broadcast_max: int = BROADCAST_MAX_USERS, hot_max: int = HOT_USERS_MAX) -> DataFrame:
+                     out_col: str = "user", unseen: str = "size", hot_max: int = HOT_USERS_MAX) -> DataFrame:
     """Replace ``user_col`` by its index (as ``out_col``). A user missing from
     the index gets the index size; a NULL user stays NULL.
 
-    Small dictionaries are broadcast. A large one is split: hot users (a
-    bounded set) are resolved by a broadcast join, and the other rows by a
-    shuffle join on the user, where hot rows carry spread keys that match
-    nothing, so no reducer receives a hot user's rows.
+    Hot users (a bounded set) are resolved by a broadcast join, all others by a
+    join on the user, whose strategy is left to Spark. In that join, rows of hot
+    users and of NULL carry spread keys that match nothing, so no task receives
+    all of one user's rows.
     """
     require_columns(df, [user_col], "rows to index")
     require_columns(index, ["user", "n", "user_index"], "user index")
-    n_users = index.count()
-    missing = F.lit(n_users).cast("int") if unseen == "size" else F.lit(None).cast("int")
-
-    def finish(joined: DataFrame, value: Column) -> DataFrame:
-        code = F.when(F.col(user_col).isNull(), F.lit(None).cast("int")).otherwise(F.coalesce(value, missing))
-        return joined.withColumn(out_col, code)
-
-    idx = index.select(F.col("user").alias("_idx_user"), F.col("user_index").alias("_idx_value"),
-                       F.col("n").alias("_idx_n"))
-    if n_users <= broadcast_max:
-        joined = df.join(F.broadcast(idx), F.col(user_col) == F.col("_idx_user"), "left")
-        return finish(joined, F.col("_idx_value")).drop("_idx_user", "_idx_value", "_idx_n")
-
-    total = index.agg(F.sum("n")).first()[0] or 0
-    threshold = max(1, -(-total // hot_max))
-    hot = idx.where(F.col("_idx_n") >= threshold).select(
-        F.col("_idx_user").alias("_hot_user"), F.col("_idx_value").alias("_hot_value"))
-    cold = idx.where(F.col("_idx_n") < threshold).select(
-        F.lit(False).alias("_cold_hot"), F.col("_idx_user").alias("_cold_key"),
-        F.col("_idx_value").alias("_cold_value"))
+    missing = index.agg(F.count(F.lit(1)).cast("int")).scalar() if unseen == "size" else F.lit(None).cast("int")
+    threshold = index.agg(F.ceil(F.sum("n") / hot_max)).scalar()
+    hot = index.where(F.col("n") >= threshold).select(
+        F.col("user").alias("_hot_user"), F.col("user_index").alias("_hot_value"))
+    cold = index.where(F.col("n") < threshold).select(
+        F.lit(False).alias("_cold_apart"), F.col("user").alias("_cold_key"),
+        F.col("user_index").alias("_cold_value"))
     with_hot = df.join(F.broadcast(hot), F.col(user_col) == F.col("_hot_user"), "left")
-    is_hot = F.col("_hot_value").isNotNull()
-    # hot rows get a spread key of their own that never matches a cold user;
-    # the random part also spreads identical copies, and since these rows
-    # match nothing, where a retried task sends them cannot change the result
+    apart = F.col("_hot_value").isNotNull() | F.col(user_col).isNull()
+    # the random part also spreads identical copies; these rows match nothing,
+    # so where a retried task sends them cannot change the result
     spread = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns], F.rand(17)), F.lit(HOT_SPREAD)).cast("string")
-    keyed = with_hot.withColumn("_key_hot", is_hot).withColumn(
-        "_key", F.when(is_hot, spread).otherwise(F.col(user_col)))
-    joined = keyed.join(cold, (F.col("_key_hot") == F.col("_cold_hot")) & (F.col("_key") == F.col("_cold_key")),
-                        "left")
-    return finish(joined, F.coalesce(F.col("_hot_value"), F.col("_cold_value"))).drop(
-        "_hot_user", "_hot_value", "_key_hot", "_key", "_cold_hot", "_cold_key", "_cold_value")
+    keyed = with_hot.withColumn("_apart", apart).withColumn(
+        "_key", F.when(apart, spread).otherwise(F.col(user_col)))
+    joined = keyed.join(
+        cold, (F.col("_apart") == F.col("_cold_apart")) & (F.col("_key") == F.col("_cold_key")), "left")
+    code = F.when(F.col(user_col).isNotNull(), F.coalesce("_hot_value", "_cold_value", missing))
+    return joined.withColumn(out_col, code).drop(
+        "_hot_user", "_hot_value", "_apart", "_key", "_cold_apart", "_cold_key", "_cold_value")
 
 
 def top_users(df: DataFrame, k: int = 100, user_col: str = "user", label_col: str = "label") -> DataFrame:

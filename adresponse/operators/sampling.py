@@ -8,7 +8,7 @@ seed keeps the same rows however the table is written or partitioned.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adresponse.constants import SAMPLE_SALT, SPLIT_SALT
@@ -73,12 +73,27 @@ def random_split(df: DataFrame, seed: int = 0, weights: tuple[float, float] = (0
     return df.where(u < F.lit(w)), df.where(u >= F.lit(w))
 
 
+def first_periods(df: DataFrame, period: Column, n: int) -> DataFrame:
+    """The rows of the earliest periods that together hold at least ``n`` rows
+    (all rows if there are fewer). NULL is the first period."""
+    counts = df.groupBy(period.alias("period")).agg(F.count(F.lit(1)).alias("rows"))
+    # one row for each period, whatever the number of rows
+    before = F.sum("rows").over(Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1))
+    last = (counts.withColumn("before", F.coalesce(before, F.lit(0))).where(F.col("before") < n)
+            .agg(F.max("period")).scalar())
+    return df.where(period.isNull() | (period <= last))
+
+
 def ordered_split(df: DataFrame, order: list[Column], n_train: int = 500_000, n_test: int = 500_000,
-                  buckets: int | None = None) -> DataFrame:
+                  buckets: int | None = None, period: Column | None = None) -> DataFrame:
     """Number rows from 1 in ``order`` and keep the first ``n_train`` as
     'train' and the next ``n_test`` as 'test' (columns ``row_number``,
     ``part``). The global numbering is a bucketed prefix sum, not a
-    single-task window."""
+    single-task window. ``period`` is a coarser form of the leading order
+    column, such as its hour; with it, only rows of the periods that the split
+    reaches are sorted."""
+    if period is not None:
+        df = first_periods(df, period, n_train + n_test)
     numbered = running_totals(df.withColumn("_one", F.lit(1)), order, {"_before": "_one"}, buckets)
     rn = F.col("_before") + 1
     return (numbered.where(rn <= n_train + n_test)

@@ -1,8 +1,8 @@
 """Scoring with fixed logistic models.
 
-A model is a small table of (term, weight) rows. It is read once, size-checked,
-and compiled into one column expression, so scoring is a projection: no join
-against the model table and no UDF.
+A model has a weight for each of its features. One model is compiled into a
+column expression; a whole table of models is read as one value. Either way
+scoring is a projection: no join against the model table and no UDF.
 """
 
 from __future__ import annotations
@@ -11,26 +11,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adresponse.constants import MODEL_FEATURES
-from adresponse.sources.tables import MAX_MODEL_TERMS, collect_bounded
 
 Terms = list[tuple[str, float]]
 
 
-def load_models(score_models: DataFrame) -> dict[int, Terms]:
-    """``{model_id: [(term, weight), ...]}`` in term position order."""
-    rows = collect_bounded(score_models.select("model_id", "position", "term", "weight").distinct(),
-                           MAX_MODEL_TERMS, "model table")
-    models: dict[int, list] = {}
-    for r in sorted(rows, key=lambda r: (r["model_id"], r["position"])):
-        models.setdefault(int(r["model_id"]), []).append((r["term"], float(r["weight"])))
-    return models
+def load_models(score_models: DataFrame) -> Column:
+    """All models as one value, read as a scalar subquery: an array of
+    (model_id, terms), each model's (position, term, weight) in order."""
+    term = F.struct("position", "term", F.col("weight").cast("double").alias("weight"))
+    models = score_models.groupBy(F.col("model_id").cast("int").alias("model_id")).agg(
+        F.array_sort(F.collect_set(term)).alias("terms"))
+    return models.agg(F.collect_list(F.struct("model_id", "terms"))).scalar()
 
 
 def load_model(score_models: DataFrame, model_id: int) -> Terms:
-    models = load_models(score_models.where(F.col("model_id") == model_id))
-    if model_id not in models:
+    """One model's (term, weight) pairs in position order: at most one pair
+    for each feature, and the intercept."""
+    terms = (score_models.where(F.col("model_id") == model_id).select("position", "term", "weight")
+             .distinct().orderBy("position").collect())
+    if not terms:
         raise ValueError(f"model {model_id} not found")
-    return models[model_id]
+    return [(t["term"], float(t["weight"])) for t in terms]
+
+
+def with_margins(df: DataFrame, models: Column, features: list[str]) -> DataFrame:
+    """``df`` with an array ``margins``: (model_id, margin) of the row under each
+    of ``load_models``' models, added in term order. A term that is not in
+    ``features`` fails the job."""
+    values = F.create_map(F.lit("intercept"), F.lit(1.0),
+                          *[c for f in features for c in (F.lit(f), F.col(f).cast("double"))])
+
+    def of_row(row: Column) -> Column:
+        def value(term: Column) -> Column:
+            unknown = F.raise_error(F.concat(F.lit("no feature for the model term "), term)).cast("double")
+            return F.when(F.map_contains_key(row, term), row[term]).otherwise(unknown)
+
+        return F.transform("_models", lambda m: F.struct(
+            m["model_id"].alias("model_id"),
+            F.aggregate(m["terms"], F.lit(0.0), lambda s, t: s + t["weight"] * value(t["term"])).alias("margin")))
+
+    # the array of one map builds it once for all models
+    found = F.get(F.transform(F.array(values), of_row), 0)
+    return df.withColumn("_models", models).withColumn("margins", found).drop("_models")
 
 
 def margin_column(terms: Terms, value=None) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from adresponse.constants import ALL_FEATURES, MODEL_FEATURES
 from adresponse.functions.interests import keywords_by_category
@@ -12,8 +12,8 @@ from adresponse.operators.validation import valid_rows
 from adresponse.sources.tables import read_impressions, read_table
 
 
-def taxonomy(spark: SparkSession, data_dir: str) -> dict[int, list[str]]:
-    """The interest keyword taxonomy of a data folder, by category."""
+def taxonomy(spark: SparkSession, data_dir: str) -> Column:
+    """The interest keyword taxonomy of a data folder, as one value."""
     return keywords_by_category(read_table(spark, data_dir, "interest_keywords"))
 
 

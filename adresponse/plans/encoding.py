@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from adresponse.constants import ALL_FEATURES
 from adresponse.functions import encoders as E
-from adresponse.functions.interests import corrected_keywords, interest_flags
+from adresponse.functions.interests import (
+    corrected_keywords, interest_flags, keywords_by_category, with_interest_categories,
+)
 from adresponse.operators import features as feat
 from adresponse.operators import ranking
 from adresponse.plans.common import assembled, encoded_impressions, taxonomy
-from adresponse.sources.tables import read_impressions
+from adresponse.sources.tables import read_impressions, read_table
 
 KEY = ["impression_id", "received_at"]
 
@@ -93,15 +95,15 @@ def encode_interests(spark, data_dir):
     """Flags i1..i26: 2 when a category keyword occurs in the lower-cased
     interest text, else 1."""
     tax = taxonomy(spark, data_dir)
-    return read_impressions(spark, data_dir).select(*KEY, *interest_flags("interests", tax))
+    return with_interest_categories(read_impressions(spark, data_dir), tax).select(*KEY, *interest_flags())
 
 
 def encode_interests_corrected(spark, data_dir):
     """Interest flags with whole category codes, category 4's own code and
     fixed keyword spellings."""
-    tax = corrected_keywords(taxonomy(spark, data_dir))
-    return read_impressions(spark, data_dir).select(
-        *KEY, *interest_flags("interests", tax, whole_codes=True))
+    tax = keywords_by_category(corrected_keywords(read_table(spark, data_dir, "interest_keywords")))
+    return with_interest_categories(read_impressions(spark, data_dir), tax, whole_codes=True).select(
+        *KEY, *interest_flags())
 
 
 def index_users(spark, data_dir):

@@ -17,6 +17,7 @@ from adresponse.operators import evaluation as ev
 from adresponse.operators.dedupe import latest_versions
 from adresponse.operators.scoring import (
     load_model, load_models, margin_column, model_terms_present, probability, vector_value,
+    with_margins,
 )
 from adresponse.plans.common import assembled, encoded_impressions
 from adresponse.plans.encoding import (
@@ -62,9 +63,10 @@ def confusion_table(spark, data_dir, model_id: int = 1):
     return ev.confusion_table(_coded_predictions(spark, data_dir, model_id))
 
 
-def confusion_statistics(spark, data_dir, model_id: int = 1):
-    """Accuracy interval and tests, kappa, McNemar and per-class rates."""
-    return ev.confusion_statistics(confusion_counts(spark, data_dir, model_id))
+def confusion_statistics(spark, data_dir, model_id: int = 1, positive: int = 1):
+    """Accuracy interval and tests, kappa, McNemar and the rates of the class
+    ``positive``."""
+    return ev.confusion_statistics(confusion_counts(spark, data_dir, model_id), positive=positive)
 
 
 def _vector_scores(spark: SparkSession, data_dir: str, model_id: int = 2,
@@ -172,18 +174,13 @@ def score_impressions_batch(spark: SparkSession, data_dir: str, output_dir: str
     """Score every deduplicated valid impression with each fixed model and
     write the scores as a table partitioned by event date.
 
-    The models are compiled into one expression per model and the rows are
-    fanned out with one ``inline`` over an array of (model_id, margin)
-    structs, so the impressions are read and encoded once for all models.
+    Each row is fanned out with one ``inline`` over its margins, so the
+    impressions are read and encoded once for all models.
     """
     models = load_models(read_table(spark, data_dir, "score_models"))
-    used = sorted({t for terms in models.values() for t in model_terms_present(terms)})
     dedup = latest_versions(read_impressions(spark, data_dir))
-    enc = encoded_impressions(spark, data_dir, only_valid=True, keep=["impression_id", "ts"],
-                              features=[f for f in ALL_FEATURES if f in used], impressions=dedup)
-    per_model = F.array(*[F.struct(F.lit(mid).alias("model_id"), margin_column(terms).alias("margin"))
-                          for mid, terms in sorted(models.items())])
-    scores = enc.select("impression_id", F.to_date("ts").alias("event_date"), F.inline(per_model)).select(
+    enc = encoded_impressions(spark, data_dir, only_valid=True, keep=["impression_id", "ts"], impressions=dedup)
+    scores = with_margins(enc, models, ALL_FEATURES).select("impression_id", F.to_date("ts").alias("event_date"), F.inline("margins")).select(
         "impression_id", F.col("model_id").cast("int"), "margin",
         probability(F.col("margin")).alias("probability"), "event_date")
     path = output_path(spark, output_dir, "impression_scores")

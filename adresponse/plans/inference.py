@@ -26,7 +26,7 @@ from adresponse.operators.sampling import ordered_split
 from adresponse.operators.validation import valid_rows
 from adresponse.plans.common import assembled, taxonomy, with_user_index
 from adresponse.operators.features import assemble_features, encode_features
-from adresponse.plans.sampling import arrival_order
+from adresponse.plans.sampling import arrival_hour, arrival_order
 from adresponse.session import output_path
 from adresponse.sources.tables import read_impressions
 
@@ -266,7 +266,7 @@ def ordered_design(spark: SparkSession, data_dir: str, n_train: int = 500_000, n
     imp = read_impressions(spark, data_dir, with_position=True)
     position = ["source_file", "source_row"]
     keys = ordered_split(imp.select("impression_id", "received_at", *position), arrival_order(),
-                         n_train, n_test).select(*position, "part")
+                         n_train, n_test, period=arrival_hour()).select(*position, "part")
     split = imp.join(keys, position)
     rows = with_user_index(valid_rows(split), index_users(imp))
     enc = encode_features(rows, taxonomy(spark, data_dir), keep=["part"], features=MODEL_FEATURES)

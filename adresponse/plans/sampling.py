@@ -57,12 +57,16 @@ def arrival_order():
             F.col("source_file").asc(), F.col("source_row").asc()]
 
 
+def arrival_hour():
+    return F.date_trunc("hour", "received_at")
+
+
 def ordered_split(spark, data_dir, n_train: int = 500_000, n_test: int = 500_000):
     """Rows numbered by (received_at, impression_id): the first ``n_train``
     train, the next ``n_test`` test. Identical rows are ordered by file
     position, which only splits hot groups of copies across buckets."""
     imp = read_impressions(spark, data_dir, with_position=True).select(*KEY, "source_file", "source_row")
-    out = S.ordered_split(imp, arrival_order(), n_train, n_test)
+    out = S.ordered_split(imp, arrival_order(), n_train, n_test, period=arrival_hour())
     return out.select("row_number", *KEY, "part")
 
 

@@ -53,7 +53,11 @@ def _parsed(lines: DataFrame, line_col: str, keep: list[str]) -> DataFrame:
     every branch that reads it.
 
     The parser stops behind the first value, so the line is read as the first
-    item of an array with a mark behind it: other text in the line breaks it."""
+    item of an array with a mark behind it: other text in the line breaks it.
+
+    Of a repeated key the last value counts. Spark decides this by a session
+    setting, which is switched on here."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     framed = F.concat(F.lit("["), F.col(line_col), F.lit(f',"{LINE_END}"]'))
     a = lines.select(*keep, F.try_parse_json(framed).alias("_a"))
     whole = F.try_variant_get("_a", "$[1]", "string") == LINE_END

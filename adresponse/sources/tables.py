@@ -9,30 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Bounds for the small dimension tables that are turned into column
-# expressions on the driver; a larger table is a configuration error.
-MAX_KEYWORDS = 10_000
-MAX_MODEL_TERMS = 10_000
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the session's default
-    parallelism (a small file with few row groups) over that many tasks.
-
-    The encoders are CPU-bound per row, so a one-task scan would leave the
-    other cores idle. Large inputs already scan in many splits and are left
-    alone, so this never adds a shuffle at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
@@ -52,12 +33,4 @@ def read_impressions(spark: SparkSession, data_dir: str, with_position: bool = F
             F.col("_metadata.file_path").alias("source_file"),
             F.col("_metadata.row_index").alias("source_row"),
         )
-    return spread_small_scan(df)
-
-
-def collect_bounded(df: DataFrame, limit: int, what: str) -> list:
-    """Collect a small dimension table, failing if it exceeds ``limit`` rows."""
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"{what} has more than {limit} rows; it is not a small dimension table")
-    return rows
+    return df

@@ -38,6 +38,8 @@ LANDING_SCHEMA = T.StructType([T.StructField("file_name", T.StringType()),
 # hour longer than that, so no copy is ever treated as late.
 LATENESS = "3 days 1 hour"
 
+# Files that one micro-batch takes at most, unless a job is told otherwise.
+FILES_PER_BATCH = 1000
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
@@ -78,7 +80,7 @@ def _append(df: DataFrame, path: str, checkpoint: str):
 # ---- ingest -------------------------------------------------------------
 
 def ingest_landing_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                          files_per_trigger: int = 1) -> None:
+                          files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Type arriving landed lines (declared schema, no inference); valid rows
     to ``typed``, invalid lines with reasons to ``quarantine``."""
     typed = type_landed_lines(_source(spark, landing_dir, LANDING_SCHEMA, files_per_trigger),
@@ -109,7 +111,7 @@ def _scored(rows: DataFrame, terms, taxonomy) -> DataFrame:
 
 
 def score_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                 terms, taxonomy: dict[int, list[str]], files_per_trigger: int = 1) -> None:
+                 terms, taxonomy: Column, files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Score each arriving valid impression once; invalid rows to quarantine."""
     src = _source(spark, landing_dir, IMPRESSION_SCHEMA, files_per_trigger)
     q1 = _append(_scored(src.where(is_valid()), terms, taxonomy),
@@ -124,7 +126,7 @@ def scores(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def confusion_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                     terms, taxonomy: dict[int, list[str]], files_per_trigger: int = 1) -> None:
+                     terms, taxonomy: Column, files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Running confusion cells of a fixed model: a global streaming
     aggregation (one-row state); after every micro-batch the current totals
     replace the ``confusion`` table and are kept under ``history``."""
@@ -154,37 +156,34 @@ def _versions_sink(output_dir: str, name: str):
     return write
 
 
-def latest_of_versions(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """Newest written version of each key (by batch id) of a versions table."""
-    v = spark.read.parquet(path)
-    others = [c for c in v.columns if c not in key and c != "batch_id"]
-    return (v.groupBy(*key)
+def _newest_versions(versions: DataFrame, key: list[str]) -> DataFrame:
+    """The version of each key with the highest batch id."""
+    others = [c for c in versions.columns if c not in key and c != "batch_id"]
+    return (versions.groupBy(*key)
             .agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_v"))
             .select(*key, *[F.col("_v")[c].alias(c) for c in others]))
 
 
 def dedupe_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                  files_per_trigger: int = 1) -> None:
+                  files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Keep the latest copy of each impression: state per (impression_id,
     ts) holds the newest row seen; each micro-batch upserts the impressions it
-    changed into ``latest``. State is dropped once no copy can still arrive."""
+    changed into ``latest``. State is dropped once no copy can still arrive.
+    The run ends with a new snapshot, so that reads do not grow with the number
+    of batches."""
     src = _with_event_time(_source(spark, landing_dir, IMPRESSION_SCHEMA, files_per_trigger))
     others = [c for c in IMPRESSION_COLUMNS if c not in ("impression_id", "ts")]
-    order = F.struct(F.col("received_at"), *[F.col(c) for c in others if c != "received_at"])
     latest = (src.groupBy("impression_id", "ts", "event_time")
-              .agg(F.max_by(F.struct(*[F.col(c) for c in others]), order).alias("_row"))
+              .agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.struct("received_at")).alias("_row"))
               .select("impression_id", "ts", *[F.col("_row")[c].alias(c) for c in others]))
     q = (latest.writeStream.outputMode("update").foreachBatch(_versions_sink(output_dir, "latest"))
          .option("checkpointLocation", f"{checkpoint_dir}/latest").trigger(availableNow=True).start())
     _await(q)
-
-
-def latest_impressions(spark: SparkSession, output_dir: str) -> DataFrame:
-    return latest_of_versions(spark, f"{output_dir}/latest", ["impression_id"]).select(*IMPRESSION_COLUMNS)
+    compact_latest(spark, output_dir)
 
 
 def hourly_counts_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
-                         files_per_trigger: int = 1) -> None:
+                         files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Event-time hourly counts over the impression stream.
 
     Two streaming queries over the same source:
@@ -211,7 +210,7 @@ def hourly_counts_stream(spark: SparkSession, landing_dir: str, output_dir: str,
 
 def hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
     """window_start, rows, impressions (distinct), clicks per event hour."""
-    windows = latest_of_versions(spark, f"{output_dir}/windows", ["window_start"])
+    windows = _newest_versions(spark.read.parquet(f"{output_dir}/windows"), ["window_start"])
     distinct = (spark.read.parquet(f"{output_dir}/first_seen")
                 .groupBy(F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("window_start"))
                 .agg(F.count(F.lit(1)).alias("impressions")))
@@ -221,31 +220,35 @@ def hourly_counts(spark: SparkSession, output_dir: str) -> DataFrame:
         F.col("clicks").cast("long"))
 
 
-def compact_latest(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Fold the dedupe stream's versions into a snapshot table of the latest
-    version per impression, incrementally: the newest snapshot plus only the
-    versions written after it. Each snapshot is a new folder
-    ``latest_snapshot/upto_batch=N``; returns the snapshot just written."""
-    versions_path = f"{output_dir}/latest"
-    snapshot_root = f"{output_dir}/latest_snapshot"
-    versions = spark.read.parquet(versions_path)
-    new_upto = versions.agg(F.max("batch_id")).first()[0]
-    cols = [c for c in versions.columns if c != "batch_id"]
+def _latest_state(spark: SparkSession, output_dir: str) -> tuple[DataFrame, int, int | None]:
+    """The latest version per impression, from the newest snapshot and only the
+    versions written after it; the newest batch, and the snapshot's batch."""
+    versions = spark.read.parquet(f"{output_dir}/latest")
+    newest = versions.agg(F.max("batch_id")).first()[0]
     try:
-        snapshots = spark.read.parquet(snapshot_root)
-        upto = snapshots.agg(F.max("upto_batch")).first()[0]
+        snapshots = spark.read.parquet(f"{output_dir}/latest_snapshot")
     except AnalysisException:  # no snapshot yet
-        snapshots, upto = None, None
-    if upto is None:
-        merged = versions
-    else:
-        base = (snapshots.where(F.col("upto_batch") == upto)
-                .select(*cols, F.lit(upto).cast("long").alias("batch_id")))
-        merged = base.unionByName(versions.where(F.col("batch_id") > upto).select(*cols, "batch_id"))
-    others = [c for c in cols if c != "impression_id"]
-    latest = (merged.groupBy("impression_id")
-              .agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_v"))
-              .select("impression_id", *[F.col("_v")[c].alias(c) for c in others]))
-    path = f"{snapshot_root}/upto_batch={new_upto}"
+        return _newest_versions(versions, ["impression_id"]), newest, None
+    upto = snapshots.agg(F.max("upto_batch")).first()[0]
+    snapshot = snapshots.where(F.col("upto_batch") == upto).select(*IMPRESSION_COLUMNS)
+    if upto == newest:
+        return snapshot, newest, upto
+    later = versions.where(F.col("batch_id") > upto).select(*IMPRESSION_COLUMNS, "batch_id")
+    both = snapshot.withColumn("batch_id", F.lit(upto).cast("long")).unionByName(later)
+    return _newest_versions(both, ["impression_id"]), newest, upto
+
+
+def latest_impressions(spark: SparkSession, output_dir: str) -> DataFrame:
+    return _latest_state(spark, output_dir)[0].select(*IMPRESSION_COLUMNS)
+
+
+def compact_latest(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Fold the dedupe stream's versions into a snapshot table of the latest
+    version per impression. Each snapshot is a new folder
+    ``latest_snapshot/upto_batch=N``; returns the newest one."""
+    latest, newest, upto = _latest_state(spark, output_dir)
+    if upto == newest:
+        return latest
+    path = f"{output_dir}/latest_snapshot/upto_batch={newest}"
     latest.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select(*IMPRESSION_COLUMNS)

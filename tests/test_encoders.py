@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adresponse.functions import encoders as E
-from adresponse.functions.interests import corrected_keywords, interest_flags, keywords_by_category
+from adresponse.functions.interests import (
+    corrected_keywords, interest_flags, keywords_by_category, with_interest_categories,
+)
 from adresponse.sources.tables import read_table
 
 
@@ -60,7 +62,7 @@ def test_bid_floor_and_label(spark):
 
 def _flags(spark, taxonomy, text, whole_codes=False):
     df = spark.createDataFrame([(text,)], "interests string")
-    row = df.select(*interest_flags("interests", taxonomy, whole_codes=whole_codes)).collect()[0]
+    row = with_interest_categories(df, taxonomy, whole_codes=whole_codes).select(*interest_flags()).collect()[0]
     return {f"i{k}" for k in range(1, 27) if row[f"i{k}"] == 2}
 
 
@@ -77,7 +79,7 @@ def test_interest_flags(spark, data_root):
 
 
 def test_interest_flags_corrected(spark, data_root):
-    tax = corrected_keywords(keywords_by_category(read_table(spark, f"{data_root}/sf0.001", "interest_keywords")))
+    tax = keywords_by_category(corrected_keywords(read_table(spark, f"{data_root}/sf0.001", "interest_keywords")))
     assert _flags(spark, tax, "IAB12", True) == {"i12"}
     assert _flags(spark, tax, "IAB1-6", True) == {"i1"}
     assert _flags(spark, tax, "IAB4", True) == {"i4"}
@@ -85,6 +87,13 @@ def test_interest_flags_corrected(spark, data_root):
     assert "i3" in _flags(spark, tax, "Human Resource, metal", True)
 
 
+def test_interest_flags_with_a_large_taxonomy(spark):
+    # keywords made up for the test: more than any fixed limit would allow
+    words = spark.range(30_000).selectExpr("CAST(id % 26 + 1 AS INT) AS category", "concat('topic', id, '.') AS keyword")
+    assert _flags(spark, keywords_by_category(words), "Topic0., topic29999.") == {"i1", "i22"}
+    assert _flags(spark, keywords_by_category(words.limit(0)), "topic0.") == set()
+
+
 def test_on_invalid_policies(spark, data_root):
     from pyspark.errors import PySparkException
 

@@ -22,6 +22,7 @@ LINES = [
     ('{"impression_id":11,"ts":"2026-10-05T14:00:00Z"},{}', False),
     ('{"impression_id":1.0,"ts":"2026-10-05T14:00:00Z"}', False),
     ('{"impression_id":12,"ts":"2026-10-05T14:00:00Z","type":2.0}', False),
+    ('{"impression_id":13,"ts":"2026-10-05T14:00:00Z","ext":{"a":1,"a":2}}', True),
     ("", False), ("null", False), ("[]", False), ("{}", False), ("\x00", False),
 ]
 

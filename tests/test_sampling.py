@@ -68,6 +68,7 @@ def test_index_users_ties_and_gaps(spark):
 
 
 def test_user_index_join_with_hot_users(spark):
+    from pyspark.sql import Row
     from pyspark.sql import functions as F
 
     from adresponse.operators.ranking import apply_user_index
@@ -77,9 +78,10 @@ def test_user_index_join_with_hot_users(spark):
     df = spark.createDataFrame(rows, "user string, i long").repartition(6)
     fit = df.where(F.col("user") != "new")
     index = index_users(fit)
-    small = apply_user_index(df, index, out_col="code")
-    split = apply_user_index(df, index, out_col="code", broadcast_max=0, hot_max=50)
-    assert sorted(map(repr, small.collect())) == sorted(map(repr, split.collect()))
+    split = apply_user_index(df, index, out_col="code", hot_max=50)
+    codes = {r.user: r.user_index for r in index.collect()}
+    assert sorted(map(repr, split.collect())) == sorted(
+        repr(Row(user=u, i=i, code=None if u is None else codes.get(u, len(codes)))) for u, i in rows)
     got = {r.user: r.code for r in split.where("user IN ('hot', 'new') OR user IS NULL").collect()}
     assert got["hot"] == 0 and got["new"] == index.count() and got[None] is None
     plan = split._jdf.queryExecution().executedPlan().toString()
