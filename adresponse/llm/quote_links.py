@@ -64,19 +64,20 @@ def threads(links: DataFrame) -> DataFrame:
     start of its chain of replies, and the number of replies up to it.
 
     Every round doubles the stretch of the chain that a message looks back.
+    Messages that have reached the start take no further part, so that long
+    chains cost rounds for their own messages alone.
     """
-    reached = written(links.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")), "replies")
-    while True:
+    reached = written(links.select("conv_id", "turn", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"),
+                                   F.lit(True).alias("open")), "replies")
+    while reached.where("open").limit(1).count():
         further = reached.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("start"),
-                                 F.col("depth").alias("more"))
-        joined = reached.join(further, ["conv_id", "thread"], "left")
-        reached = written(joined.select("conv_id", "turn", F.coalesce("start", "thread").alias("thread"),
-                                        (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                                        F.col("start").isNotNull().alias("moved")), "replies")
-        open_ends = reached.where("moved").limit(1).count()
-        reached = reached.drop("moved")
-        if not open_ends:
-            return reached
+                                 F.col("depth").alias("more"), F.col("open").alias("further_open"))
+        moved = reached.where("open").join(further, ["conv_id", "thread"], "left").select(
+            "conv_id", "turn", F.coalesce("start", "thread").alias("thread"),
+            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+            F.coalesce("further_open", F.lit(False)).alias("open"))
+        reached = written(moved.unionByName(reached.where("not open")), "replies")
+    return reached.drop("open")
 
 
 def reply_ordered(messages: DataFrame) -> DataFrame:
