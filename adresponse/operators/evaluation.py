@@ -1,14 +1,13 @@
 """Evaluation of binary predictions and scores.
 
 Counts are one partial-then-final aggregation. ROC curves and exact AUC need
-a global order of scores; they use ``ranking.running_totals`` over the table
-of distinct scores (one row per score, pre-aggregated), so the work grows with
-the number of distinct scores, never with a single task's memory.
+a global order of scores. They take the table of distinct scores (one row per
+score, pre-aggregated) and order it in buckets, so no task sees all scores.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,19 +125,31 @@ def confusion_statistics(counts: DataFrame, level: float = 0.95, positive: int =
         STATISTICS_SCHEMA)
 
 
+#: Buckets of scores on either side of zero.
+SCORE_BUCKETS = 10_000
+
+
+def score_bucket(score: Column) -> Column:
+    """A coarse form of ``score`` that never falls as the score rises. It is
+    finest around zero and has at most ``2 * SCORE_BUCKETS + 1`` values (and
+    NaN), however large the scores are."""
+    share = F.lit(1.0) - F.lit(1.0) / (F.lit(1.0) + F.abs(score.cast("double")))
+    return F.signum(score) * F.floor(share * SCORE_BUCKETS)
+
+
 def score_groups(df: DataFrame, score: str, label: str, groups: list[str] | None = None) -> DataFrame:
     """Positives and negatives per (groups, distinct score)."""
     groups = groups or []
-    y = F.col(label).cast("boolean")
-    return (df.where(F.col(label).isNotNull() & F.col(score).isNotNull())
-            .groupBy(*groups, F.col(score).alias("score"))
-            .agg(F.count_if(y).alias("pos"), F.count_if(~y).alias("neg")))
+    counted = (df.where(F.col(label).isNotNull() & F.col(score).isNotNull())
+               .groupBy(*groups, F.col(score).alias("score"))
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label).cast("boolean")).alias("pos")))
+    return counted.select(*groups, "score", "pos", (F.col("n") - F.col("pos")).alias("neg"))
 
 
 def roc_curve(df: DataFrame, score: str = "margin", label: str = "label",
               threshold_of=None) -> DataFrame:
-    """One point per distinct score, by descending score, with ``score >= s``
-    as positive, plus a first point at +infinity with rates 0.
+    """One point per distinct score, with ``score >= s`` as positive, plus a
+    point at +infinity with rates 0.
 
     Returns ``score, threshold, fpr, tpr``; ``threshold_of`` maps the score to
     the reported threshold (default: the score itself). A rate is NULL when its
@@ -146,57 +157,56 @@ def roc_curve(df: DataFrame, score: str = "margin", label: str = "label",
     """
     threshold_of = threshold_of or (lambda c: c)
     g = score_groups(df, score, label)
-    cum = running_totals(g, [F.col("score").desc()], {"pos_before": "pos", "neg_before": "neg"})
-    t = cum.agg(F.coalesce(F.sum("pos"), F.lit(0)).alias("P"), F.coalesce(F.sum("neg"), F.lit(0)).alias("N")).first()
-    P, N = int(t["P"]), int(t["N"])
-
-    def rate(num: Column, total: int) -> Column:
-        return (num.cast("double") / F.lit(float(total))) if total > 0 else F.lit(None).cast("double")
-
-    pts = cum.select(
-        "score",
-        threshold_of(F.col("score")).alias("threshold"),
-        rate(F.col("neg_before") + F.col("neg"), N).alias("fpr"),
-        rate(F.col("pos_before") + F.col("pos"), P).alias("tpr"),
-    )
-    inf = float("inf")
-    start = df.sparkSession.createDataFrame(
-        [(inf, inf, 0.0 if N > 0 else None, 0.0 if P > 0 else None)],
-        "score double, threshold double, fpr double, tpr double")
-    return start.unionByName(pts)
+    below = running_totals(g, score_bucket(F.col("score")), [F.col("score").asc()],
+                           {"pos_below": "pos", "neg_below": "neg"})
+    total = g.agg(F.struct(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))).scalar()
+
+    def rate(cls: str) -> Column:
+        return _ratio(total[cls] - F.col(f"{cls}_below"), total[cls])
+
+    points = below.select("score", threshold_of(F.col("score")).alias("threshold"),
+                          rate("neg").alias("fpr"), rate("pos").alias("tpr"))
+    infinity = F.lit(float("inf"))
+    start = df.sparkSession.range(1).select(
+        infinity.alias("score"), infinity.alias("threshold"),
+        F.when(total["neg"] > 0, 0.0).alias("fpr"), F.when(total["pos"] > 0, 0.0).alias("tpr"))
+    return start.unionByName(points)
 
 
 def exact_auc(df: DataFrame, score: str, label: str, groups: list[str] | None = None,
-              extra: list[Column] | None = None) -> DataFrame:
+              sums: dict[str, Column] | None = None) -> DataFrame:
     """Exact area under the ROC curve per group (ties count half):
-    ``groups..., n_pos, n_neg, auc`` plus any ``extra`` aggregates over the
-    per-(group, score) table (columns ``score``, ``pos``, ``neg``); auc is
-    NULL when a class is absent.
-
-    Uses one global running total of negatives over (groups, ascending score);
-    within a group the negatives below a score are that total minus the total
-    before the group's first score. Products are summed in exact decimals.
-    The input is scanned once.
+    ``groups..., n_pos, n_neg, auc``; auc is NULL when a class is absent.
+    ``sums`` adds totals of expressions over the per-(group, score) table
+    (columns ``score``, ``pos``, ``neg``).
+
+    Every positive is paired with the negatives below it: first those in its own
+    bucket of scores, then, from the bucket totals, those in lower buckets.
+    Pairs are summed in exact decimals, and the input is scanned once.
     """
-    groups = groups or []
-    g = score_groups(df, score, label, groups)
-    order = [F.col(c).asc_nulls_first() for c in groups] + [F.col("score").asc()]
-    cum = running_totals(g, order, {"neg_before": "neg"})
-    dec = T.DecimalType(38, 0)
-    agg = cum.groupBy(*groups).agg(
+    groups, sums = groups or [], sums or {}
+    exact = T.DecimalType(38, 0)
+
+    def pairs(negatives: Column) -> Column:
+        return F.col("pos").cast(exact) * negatives.cast(exact)
+
+    def before(*partition: str, by: str) -> Column:
+        lower = Window.partitionBy(*partition).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("neg").over(lower), F.lit(0))
+
+    # pairs count twice here, so that half a tie is a whole number
+    g = score_groups(df, score, label, groups).withColumn("_bucket", score_bucket(F.col("score")))
+    buckets = g.withColumn("_lower", before(*groups, "_bucket", by="score")).groupBy(*groups, "_bucket").agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"),
+        F.sum(pairs(2 * F.col("_lower") + F.col("neg"))).alias("_pairs"),
+        *[F.sum(value).alias(name) for name, value in sums.items()])
+    totals = buckets.withColumn("_lower", before(*groups, by="_bucket")).groupBy(*groups).agg(
         F.sum("pos").alias("n_pos"), F.sum("neg").alias("n_neg"),
-        F.min("neg_before").alias("_group_before"),
-        F.sum(F.col("pos").cast(dec) * F.col("neg_before").cast(dec)).alias("_pos_x_before"),
-        F.sum(F.col("pos").cast(dec) * F.col("neg").cast(dec)).alias("_pos_x_tied"),
-        *(extra or []))
-    num = (F.col("_pos_x_before") - F.col("n_pos").cast(dec) * F.col("_group_before").cast(dec)) \
-        + F.col("_pos_x_tied") / F.lit(2)
-    den = F.col("n_pos").cast("double") * F.col("n_neg").cast("double")
-    auc = F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), num.cast("double") / den)
-    extra_names = [c for c in agg.columns if c not in set(groups) | {
-        "n_pos", "n_neg", "_group_before", "_pos_x_before", "_pos_x_tied"}]
-    return agg.select(*groups, F.col("n_pos").cast("long"), F.col("n_neg").cast("long"),
-                      auc.alias("auc"), *extra_names)
+        F.sum(F.col("_pairs") + pairs(2 * F.col("_lower"))).alias("_pairs"),
+        *[F.sum(name).alias(name) for name in sums])
+    area = F.col("_pairs").cast("double") / 2 / (F.col("n_pos").cast("double") * F.col("n_neg").cast("double"))
+    return totals.select(*groups, "n_pos", "n_neg",
+                         F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), area).alias("auc"), *sums)
 
 
 def binned_auc(df: DataFrame, score: str, label: str, bins: int = 1000) -> DataFrame:
@@ -207,8 +217,9 @@ def binned_auc(df: DataFrame, score: str, label: str, bins: int = 1000) -> DataF
     of one score each give the exact area.
     """
     g = score_groups(df, score, label).withColumn("_one", F.lit(1))
-    ranked = running_totals(g, [F.col("score").asc()], {"rank": "_one", "neg_before": "neg"})
-    n_scores = ranked.agg(F.count(F.lit(1))).scalar()
+    ranked = running_totals(g, score_bucket(F.col("score")), [F.col("score").asc()],
+                            {"rank": "_one", "neg_before": "neg"})
+    n_scores = g.agg(F.count(F.lit(1))).scalar()
     cum = ranked.groupBy(F.floor(F.col("rank") * bins / n_scores).alias("bin")).agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.min("neg_before").alias("neg_before"))
     dec = T.DecimalType(38, 0)

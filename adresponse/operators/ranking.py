@@ -1,79 +1,40 @@
 """Global order at scale: running totals, user index, top-k.
 
-``running_totals`` numbers rows, or sums values, over one global sort order
-without putting the data in a single task. It range-partitions the rows into
-ordered buckets, sums within each bucket in one pass, cuts the lineage with a
-reliable checkpoint (so the bucket layout survives executor loss), and adds
-each bucket's offset from a table with one row per bucket. That table's size is
-the bucket count, not the data size, so it is broadcast.
+A sum over one global order must not pass through a single task. The rows are
+cut into buckets by a coarse form of their place in the order, each bucket is
+summed on its own, and the totals of the buckets before it are added. A bucket
+follows from the row alone, so a repeated task finds every row where it was.
 """
 
 from __future__ import annotations
 
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adresponse.operators.validation import require_columns
-from adresponse.session import checkpoint_root
 
 
-def _bucket_count(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return int(buckets)
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-
-
-def running_totals(df: DataFrame, order: list[Column], values: dict[str, str],
-                   buckets: int | None = None) -> DataFrame:
+def running_totals(df: DataFrame, bucket: Column, order: list[Column], values: dict[str, str]) -> DataFrame:
     """Add, per row, the totals of each value column over all rows strictly
     before it in ``order``. ``values`` maps output name to input column.
 
-    The order should be total (add a tie-breaker): rows with equal keys stay in
-    one bucket, and their relative order is arbitrary.
+    ``bucket`` is an expression over the row that never falls along the order,
+    such as the hour of a timestamp. Choose it so that a bucket's rows suit one
+    task and there are far fewer buckets than rows. The order should be total
+    (add a tie-breaker): the relative order of equal rows is arbitrary.
     """
-    checkpoint_root(df.sparkSession)
-    n = _bucket_count(df, buckets)
-    integral = {out: isinstance(df.schema[src].dataType, (T.IntegerType, T.LongType, T.ShortType,
-                                                          T.ByteType, T.BooleanType))
-                for out, src in values.items()}
-    local_names = {out: f"_local_{out}" for out in values}
-    fields = list(df.schema.fields) + [T.StructField("_bucket", T.IntegerType(), False)] + [
-        T.StructField(local_names[o], T.LongType() if integral[o] else T.DoubleType(), False)
-        for o in values]
-    schema = T.StructType(fields)
-    items = list(values.items())
-
-    def local_sums(batches):
-        bucket = TaskContext.get().partitionId()
-        carry = {o: 0 for o, _ in items}
-        for pdf in batches:
-            for out, src in items:
-                v = pdf[src].fillna(0)
-                v = v.astype("int64") if integral[out] else v.astype("float64")
-                csum = v.cumsum()
-                pdf[local_names[out]] = carry[out] + csum - v
-                carry[out] += v.sum()
-            pdf["_bucket"] = bucket
-            yield pdf
-
-    local = (df.repartitionByRange(n, *order)
-             .sortWithinPartitions(*order)
-             .mapInPandas(local_sums, schema)
-             .checkpoint(eager=True))
-    totals = local.groupBy("_bucket").agg(*[
-        F.sum(F.col(src).cast("long" if integral[o] else "double")).alias(f"_total_{o}")
-        for o, src in items])
-    # offsets over the per-bucket table: one row per bucket, so this window
-    # and the broadcast below are bounded by the bucket count
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_bucket", *[
-        F.coalesce(F.sum(f"_total_{o}").over(before), F.lit(0)).alias(f"_offset_{o}")
-        for o, _ in items])
-    out = local.join(F.broadcast(offsets), "_bucket")
-    return out.select(*df.columns, *[
-        (F.col(local_names[o]) + F.col(f"_offset_{o}")).alias(o) for o, _ in items])
+    rows = df.withColumn("_bucket", bucket)
+    in_bucket = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    own = rows.select("*", *[F.coalesce(F.sum(source).over(in_bucket), F.lit(0)).alias(f"_own_{out}")
+                             for out, source in values.items()])
+    totals = rows.groupBy(F.col("_bucket").alias("_place")).agg(*[
+        F.sum(source).alias(f"_total_{out}") for out, source in values.items()])
+    # one row for each bucket
+    earlier = Window.orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_place", *[
+        F.coalesce(F.sum(f"_total_{out}").over(earlier), F.lit(0)).alias(f"_earlier_{out}") for out in values])
+    return own.join(offsets, F.col("_bucket").eqNullSafe(F.col("_place"))).select(
+        *df.columns, *[(F.col(f"_own_{out}") + F.col(f"_earlier_{out}")).alias(out) for out in values])
 
 
 def user_counts(df: DataFrame, user_col: str = "user") -> DataFrame:
@@ -84,12 +45,13 @@ def user_counts(df: DataFrame, user_col: str = "user") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def index_users(df: DataFrame, user_col: str = "user", buckets: int | None = None) -> DataFrame:
+def index_users(df: DataFrame, user_col: str = "user") -> DataFrame:
     """``(user, n, user_index)``: 0 for the most frequent user, ties broken by
     user in code-point order, indices without gaps."""
     counts = user_counts(df, user_col).withColumn("_one", F.lit(1))
-    ranked = running_totals(counts, [F.col("n").desc(), F.col("user").asc()],
-                            {"user_index": "_one"}, buckets)
+    # most users have few rows, so the users of one count are cut again by their first letters
+    bucket = F.struct(-F.col("n"), F.substring("user", 1, 2))
+    ranked = running_totals(counts, bucket, [F.col("n").desc(), F.col("user").asc()], {"user_index": "_one"})
     return ranked.select("user", "n", F.col("user_index").cast("int").alias("user_index"))
 
 
@@ -111,8 +73,10 @@ def apply_user_index(df: DataFrame, index: DataFrame, user_col: str = "user",
     """
     require_columns(df, [user_col], "rows to index")
     require_columns(index, ["user", "n", "user_index"], "user index")
-    missing = index.agg(F.count(F.lit(1)).cast("int")).scalar() if unseen == "size" else F.lit(None).cast("int")
-    threshold = index.agg(F.ceil(F.sum("n") / hot_max)).scalar()
+    sizes = index.agg(F.struct(F.count(F.lit(1)).cast("int").alias("users"),
+                               F.ceil(F.sum("n") / hot_max).alias("hot"))).scalar()
+    missing = sizes["users"] if unseen == "size" else F.lit(None).cast("int")
+    threshold = sizes["hot"]
     hot = index.where(F.col("n") >= threshold).select(
         F.col("user").alias("_hot_user"), F.col("user_index").alias("_hot_value"))
     cold = index.where(F.col("n") < threshold).select(

@@ -84,19 +84,21 @@ def first_periods(df: DataFrame, period: Column, n: int) -> DataFrame:
     return df.where(period.isNull() | (period <= last))
 
 
-def ordered_split(df: DataFrame, order: list[Column], n_train: int = 500_000, n_test: int = 500_000,
-                  buckets: int | None = None, period: Column | None = None) -> DataFrame:
+def ordered_split(df: DataFrame, order: list[Column], period: Column, n_train: int = 500_000,
+                  n_test: int = 500_000) -> DataFrame:
     """Number rows from 1 in ``order`` and keep the first ``n_train`` as
     'train' and the next ``n_test`` as 'test' (columns ``row_number``,
-    ``part``). The global numbering is a bucketed prefix sum, not a
-    single-task window. ``period`` is a coarser form of the leading order
-    column, such as its hour; with it, only rows of the periods that the split
-    reaches are sorted."""
-    if period is not None:
-        df = first_periods(df, period, n_train + n_test)
-    numbered = running_totals(df.withColumn("_one", F.lit(1)), order, {"_before": "_one"}, buckets)
-    rn = F.col("_before") + 1
-    return (numbered.where(rn <= n_train + n_test)
-            .withColumn("row_number", rn.cast("long"))
+    ``part``).
+
+    ``period`` is a coarser form of the leading order column, such as its minute:
+    only rows of the periods that the split reaches are sorted, each period on
+    its own. Equal rows are counted and numbered from their count, never gathered.
+    """
+    wanted = n_train + n_test
+    distinct = first_periods(df, period, wanted).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = running_totals(distinct, period, [*order, *df.columns], {"_before": "_copies"})
+    last = F.least(F.col("_before") + F.col("_copies"), F.lit(wanted))
+    return (numbered.where(F.col("_before") < wanted)
+            .withColumn("row_number", F.explode(F.sequence(F.col("_before") + 1, last)))
             .withColumn("part", F.when(F.col("row_number") <= n_train, "train").otherwise("test"))
-            .drop("_one", "_before"))
+            .drop("_copies", "_before"))

@@ -8,7 +8,7 @@ order; a click is predicted when the margin is above 0 (probability > 0.5).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adresponse.constants import ALL_FEATURES, MODEL_FEATURES
@@ -103,13 +103,11 @@ def roc_auc_binned(spark, data_dir, model_id: int = 2, bins: int = 1000):
     return ev.binned_auc(_vector_scores(spark, data_dir, model_id), "margin", "label", bins)
 
 
-def _cells(positive: F.Column) -> list:
+def _cells(positive: Column) -> dict[str, Column]:
     """Confusion cells over per-score groups, a score being predicted a click
     where ``positive`` holds."""
-    return [F.sum(F.when(positive, F.col("pos")).otherwise(0)).alias("tp"),
-            F.sum(F.when(positive, F.col("neg")).otherwise(0)).alias("fp"),
-            F.sum(F.when(~positive, F.col("neg")).otherwise(0)).alias("tn"),
-            F.sum(F.when(~positive, F.col("pos")).otherwise(0)).alias("fn")]
+    return {"tp": F.when(positive, F.col("pos")).otherwise(0), "fp": F.when(positive, F.col("neg")).otherwise(0),
+            "tn": F.when(~positive, F.col("neg")).otherwise(0), "fn": F.when(~positive, F.col("pos")).otherwise(0)}
 
 
 def metrics_by_segment(spark, data_dir, model_id: int = 2):
@@ -117,7 +115,7 @@ def metrics_by_segment(spark, data_dir, model_id: int = 2):
     aggregation of the scores per (segment, distinct margin)."""
     s = _vector_scores(spark, data_dir, model_id).withColumn(
         "os", F.get(F.col("features"), MODEL_FEATURES.index("os")).cast("int"))
-    out = ev.exact_auc(s, "margin", "label", ["os"], extra=_cells(F.col("score") > 0))
+    out = ev.exact_auc(s, "margin", "label", ["os"], _cells(F.col("score") > 0))
     return out.select(
         "os", (F.col("n_pos") + F.col("n_neg")).cast("long").alias("n"), F.col("n_pos").alias("clicks"),
         *[F.col(c).cast("long") for c in ["tp", "fp", "tn", "fn"]], "auc")
@@ -129,9 +127,9 @@ def daily_model_metrics(spark, data_dir, model_id: int = 2):
     (day, distinct margin)."""
     s = _vector_scores(spark, data_dir, model_id, keep=KEY + ["ts"]).withColumn("day", F.to_date("ts"))
     rows = F.col("pos") + F.col("neg")
-    out = ev.exact_auc(s, "margin", "label", ["day"], extra=[
-        F.sum(probability(F.col("score")) * rows).alias("_p_sum"),
-        F.sum(F.when(F.col("score") > 0, rows).otherwise(0)).alias("pred_true")])
+    out = ev.exact_auc(s, "margin", "label", ["day"], {
+        "_p_sum": probability(F.col("score")) * rows,
+        "pred_true": F.when(F.col("score") > 0, rows).otherwise(0)})
     n = F.col("n_pos") + F.col("n_neg")
     return out.select(
         "day", n.cast("long").alias("n"), F.col("n_pos").alias("clicks"),

@@ -22,11 +22,10 @@ from adresponse.functions.encoders import app_or_site_code
 from adresponse.operators import evaluation as ev
 from adresponse.operators import glm
 from adresponse.operators.ranking import index_users
-from adresponse.operators.sampling import ordered_split
 from adresponse.operators.validation import valid_rows
 from adresponse.plans.common import assembled, taxonomy, with_user_index
 from adresponse.operators.features import assemble_features, encode_features
-from adresponse.plans.sampling import arrival_hour, arrival_order
+from adresponse.plans.sampling import split_by_arrival
 from adresponse.session import output_path
 from adresponse.sources.tables import read_impressions
 
@@ -258,17 +257,9 @@ def backward_select(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def ordered_design(spark: SparkSession, data_dir: str, n_train: int = 500_000, n_test: int = 500_000):
     """Train and test parts of the positional split, valid rows only, as
-    feature vectors (user index over all impression rows).
-
-    Only the ordering key and file position go through the global numbering;
-    the at most ``n_train + n_test`` numbered keys are then joined back to the
-    rows."""
-    imp = read_impressions(spark, data_dir, with_position=True)
-    position = ["source_file", "source_row"]
-    keys = ordered_split(imp.select("impression_id", "received_at", *position), arrival_order(),
-                         n_train, n_test, period=arrival_hour()).select(*position, "part")
-    split = imp.join(keys, position)
-    rows = with_user_index(valid_rows(split), index_users(imp))
+    feature vectors (user index over all impression rows)."""
+    imp = read_impressions(spark, data_dir)
+    rows = with_user_index(valid_rows(split_by_arrival(imp, n_train, n_test)), index_users(imp))
     enc = encode_features(rows, taxonomy(spark, data_dir), keep=["part"], features=MODEL_FEATURES)
     return assemble_features(enc, keep=["part"])
 

@@ -7,7 +7,7 @@ repeated rows are drawn independently.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adresponse.constants import IMPRESSION_COLUMNS
@@ -49,24 +49,17 @@ def split_counts(spark, data_dir, seed: int = 0, train_weight: float = 0.8):
         *[F.col(c).cast("long") for c in ["n_total", "n_train", "n_test"]])
 
 
-def arrival_order():
-    """(received_at, impression_id), then file position: identical rows are
-    interchangeable, and the position only lets a hot group of copies span
-    several buckets."""
-    return [F.col("received_at").asc(), F.col("impression_id").asc(),
-            F.col("source_file").asc(), F.col("source_row").asc()]
-
-
-def arrival_hour():
-    return F.date_trunc("hour", "received_at")
+def split_by_arrival(impressions: DataFrame, n_train: int, n_test: int) -> DataFrame:
+    """The first ``n_train`` and the next ``n_test`` rows by (received_at,
+    impression_id)."""
+    return S.ordered_split(impressions, [F.col("received_at"), F.col("impression_id")],
+                           F.date_trunc("minute", "received_at"), n_train, n_test)
 
 
 def ordered_split(spark, data_dir, n_train: int = 500_000, n_test: int = 500_000):
     """Rows numbered by (received_at, impression_id): the first ``n_train``
-    train, the next ``n_test`` test. Identical rows are ordered by file
-    position, which only splits hot groups of copies across buckets."""
-    imp = read_impressions(spark, data_dir, with_position=True).select(*KEY, "source_file", "source_row")
-    out = S.ordered_split(imp, arrival_order(), n_train, n_test, period=arrival_hour())
+    train, the next ``n_test`` test."""
+    out = split_by_arrival(read_impressions(spark, data_dir).select(*KEY), n_train, n_test)
     return out.select("row_number", *KEY, "part")
 
 

@@ -60,8 +60,6 @@ def build_session(master: str = "local[*]", app_name: str = "adresponse",
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
-        # checkpoints of running totals are dropped once their DataFrame is gone
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)

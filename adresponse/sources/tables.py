@@ -7,7 +7,6 @@ A data folder holds one Parquet file or folder per table: ``impressions``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,19 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_impressions(spark: SparkSession, data_dir: str, with_position: bool = False) -> DataFrame:
-    """The impression table; with ``with_position`` also ``source_file`` and
-    ``source_row``, the physical position of each row in its file.
-
-    The position tells identical copies apart without a shuffle and does not
-    depend on how the scan is split, so keyed random draws over it pick the
-    same rows under any partitioning.
-    """
-    df = read_table(spark, data_dir, "impressions")
-    if with_position:
-        df = df.select(
-            "*",
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.row_index").alias("source_row"),
-        )
-    return df
+def read_impressions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The impression table."""
+    return read_table(spark, data_dir, "impressions")

@@ -16,6 +16,13 @@ def test_no_python_udfs_in_encoding(spark, data_root):
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p, p
 
 
+def test_global_order_is_lazy_and_stays_in_the_jvm(spark, data_root):
+    sf = f"{data_root}/sf0.001"
+    for job in (encoding.index_users, evaluation.roc_curve, evaluation.roc_auc, sampling.ordered_split):
+        p = plan(job(spark, sf))
+        assert "Python" not in p and "Pandas" not in p and "Scan ExistingRDD" not in p, p
+
+
 def test_filters_and_columns_pushed_to_scan(spark, data_root):
     sf = f"{data_root}/sf0.001"
     p = plan(sampling.filter_by_label(spark, sf))

@@ -52,7 +52,7 @@ def test_running_totals_match_brute_force(spark):
     random.seed(3)
     data = [(random.choice([1, 1, 1, 2, 3, 50]), random.randint(0, 3), i) for i in range(3000)]
     df = spark.createDataFrame(data, "k int, v int, id long")
-    out = running_totals(df, [F.col("k"), F.col("id")], {"before": "v"}, buckets=5).collect()
+    out = running_totals(df, F.floor(F.col("k") / 2), [F.col("k"), F.col("id")], {"before": "v"}).collect()
     ordered = sorted(data, key=lambda r: (r[0], r[2]))
     expect, acc = {}, 0
     for k, v, i in ordered:
@@ -61,6 +61,16 @@ def test_running_totals_match_brute_force(spark):
     assert {r.id: r.before for r in out} == expect
 
 
+def test_ordered_split_numbers_every_copy(spark):
+    data = [(5, 1)] * 400 + [(i // 3, i % 3) for i in range(60)] + [(None, 7)]
+    df = spark.createDataFrame(data, "at long, id long").repartition(4)
+    out = S.ordered_split(df, [F.col("at"), F.col("id")], F.floor(F.col("at") / 4), 100, 200).collect()
+    ordered = sorted(data, key=lambda r: (r[0] is not None, r))[:300]
+    assert [(r["at"], r.id) for r in sorted(out, key=lambda r: r.row_number)] == ordered
+    assert sorted(r.row_number for r in out) == list(range(1, 301))
+    assert all(r.part == ("train" if r.row_number <= 100 else "test") for r in out)
+
+
 def test_index_users_ties_and_gaps(spark):
     df = spark.createDataFrame([("b",), ("a",), ("c",), ("c",), (None,), ("",)], "user string")
     got = {r.user: r.user_index for r in index_users(df).collect()}
