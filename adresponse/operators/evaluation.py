@@ -125,16 +125,19 @@ def confusion_statistics(counts: DataFrame, level: float = 0.95, positive: int =
         STATISTICS_SCHEMA)
 
 
-#: Buckets of scores on either side of zero.
-SCORE_BUCKETS = 10_000
+#: Sizes around which scores are told apart, and the steps for each.
+SCORE_SCALES = (1e-3, 1.0, 1e3, 1e6, 1e9)
+SCORE_STEPS = 2_000
 
 
 def score_bucket(score: Column) -> Column:
-    """A coarse form of ``score`` that never falls as the score rises. It is
-    finest around zero and has at most ``2 * SCORE_BUCKETS + 1`` values (and
-    NaN), however large the scores are."""
-    share = F.lit(1.0) - F.lit(1.0) / (F.lit(1.0) + F.abs(score.cast("double")))
-    return F.signum(score) * F.floor(share * SCORE_BUCKETS)
+    """A coarse form of ``score`` that never falls as the score rises. Small
+    probabilities and margins of many millions are both cut finely, and there
+    are at most 20,001 values (and NaN) whatever the scores."""
+    def steps(scale: float) -> Column:
+        return F.floor((1.0 - 1.0 / (1.0 + F.abs(score.cast("double")) / scale)) * SCORE_STEPS)
+
+    return F.signum(score) * sum(map(steps, SCORE_SCALES[1:]), steps(SCORE_SCALES[0]))
 
 
 def score_groups(df: DataFrame, score: str, label: str, groups: list[str] | None = None) -> DataFrame:

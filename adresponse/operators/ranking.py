@@ -14,26 +14,32 @@ from pyspark.sql import functions as F
 from adresponse.operators.validation import require_columns
 
 
-def running_totals(df: DataFrame, bucket: Column, order: list[Column], values: dict[str, str]) -> DataFrame:
+def running_totals(df: DataFrame, bucket: Column, order: list[Column], values: dict[str, str],
+                   groups: list[str] | None = None) -> DataFrame:
     """Add, per row, the totals of each value column over all rows strictly
-    before it in ``order``. ``values`` maps output name to input column.
+    before it in ``order``. ``values`` maps output name to input column. Totals
+    start anew in each of ``groups``.
 
     ``bucket`` is an expression over the row that never falls along the order,
     such as the hour of a timestamp. Choose it so that a bucket's rows suit one
     task and there are far fewer buckets than rows. The order should be total
     (add a tie-breaker): the relative order of equal rows is arbitrary.
     """
+    groups = groups or []
     rows = df.withColumn("_bucket", bucket)
-    in_bucket = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    in_bucket = Window.partitionBy(*groups, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     own = rows.select("*", *[F.coalesce(F.sum(source).over(in_bucket), F.lit(0)).alias(f"_own_{out}")
                              for out, source in values.items()])
-    totals = rows.groupBy(F.col("_bucket").alias("_place")).agg(*[
+    named = [F.col(g).alias(f"_of_{g}") for g in groups]
+    totals = rows.groupBy(*named, F.col("_bucket").alias("_place")).agg(*[
         F.sum(source).alias(f"_total_{out}") for out, source in values.items()])
     # one row for each bucket
-    earlier = Window.orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select("_place", *[
+    keys = [f"_of_{g}" for g in groups]
+    earlier = Window.partitionBy(*keys).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, "_place", *[
         F.coalesce(F.sum(f"_total_{out}").over(earlier), F.lit(0)).alias(f"_earlier_{out}") for out in values])
-    return own.join(offsets, F.col("_bucket").eqNullSafe(F.col("_place"))).select(
+    same = [F.col(a).eqNullSafe(F.col(b)) for a, b in zip([*groups, "_bucket"], [*keys, "_place"])]
+    return own.join(offsets, same).select(
         *df.columns, *[(F.col(f"_own_{out}") + F.col(f"_earlier_{out}")).alias(out) for out in values])
 
 

@@ -18,14 +18,26 @@ from adresponse.operators.ranking import running_totals
 COPY_KEY = ["impression_id", "received_at", "copy"]
 
 
+#: Numbers written out at once for a row that stands for many copies.
+NUMBERS_AT_ONCE = 10_000
+
+
+def with_numbers(df: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+    """Each row once for every whole number from ``first`` to ``last`` (at
+    least ``first``), in column ``name``."""
+    return (df.withColumn("_from", F.explode(F.sequence(first, last, F.lit(NUMBERS_AT_ONCE).cast("long"))))
+            .withColumn(name, F.explode(F.sequence("_from", F.least(F.col("_from") + NUMBERS_AT_ONCE - 1, last))))
+            .drop("_from"))
+
+
 def with_copy_number(df: DataFrame) -> DataFrame:
     """``df`` with a column ``copy`` that numbers equal rows from 1.
 
     Copies are counted, with partial counts on the map side, and written out
     again from their count, so they are never gathered.
     """
-    return (df.groupBy(*df.columns).agg(F.count(F.lit(1)).cast("int").alias("_copies"))
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).drop("_copies"))
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return with_numbers(counted, "copy", F.lit(1).cast("long"), F.col("_copies")).drop("_copies")
 
 
 def _salt(purpose: str, seed: int) -> str:
@@ -98,7 +110,6 @@ def ordered_split(df: DataFrame, order: list[Column], period: Column, n_train: i
     distinct = first_periods(df, period, wanted).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
     numbered = running_totals(distinct, period, [*order, *df.columns], {"_before": "_copies"})
     last = F.least(F.col("_before") + F.col("_copies"), F.lit(wanted))
-    return (numbered.where(F.col("_before") < wanted)
-            .withColumn("row_number", F.explode(F.sequence(F.col("_before") + 1, last)))
+    return (with_numbers(numbered.where(F.col("_before") < wanted), "row_number", F.col("_before") + 1, last)
             .withColumn("part", F.when(F.col("row_number") <= n_train, "train").otherwise("test"))
             .drop("_copies", "_before"))

@@ -182,7 +182,7 @@ def score_impressions_batch(spark: SparkSession, data_dir: str, output_dir: str
         "impression_id", F.col("model_id").cast("int"), "margin",
         probability(F.col("margin")).alias("probability"), "event_date")
     path = output_path(spark, output_dir, "impression_scores")
-    scores.write.mode("overwrite").partitionBy("event_date").parquet(path)
+    scores.write.partitionBy("event_date").parquet(path)
     return spark.read.parquet(path).select("impression_id", "model_id", "margin", "probability")
 
 

@@ -22,11 +22,13 @@ from adresponse.functions.encoders import app_or_site_code
 from adresponse.operators import evaluation as ev
 from adresponse.operators import glm
 from adresponse.operators.ranking import index_users
+from adresponse.operators.scoring import probability
 from adresponse.operators.validation import valid_rows
 from adresponse.plans.common import assembled, taxonomy, with_user_index
 from adresponse.operators.features import assemble_features, encode_features
 from adresponse.plans.sampling import split_by_arrival
 from adresponse.session import output_path
+from adresponse.sources.sinks import write_table
 from adresponse.sources.tables import read_impressions
 
 TERMS = ["intercept"] + MODEL_FEATURES
@@ -221,12 +223,11 @@ SELECTION_SCHEMA = T.StructType([
 AIC_TOLERANCE = 1e-6
 
 
-def backward_path(design: DataFrame, features: list[int] | None = None):
-    """Backward elimination by AIC. Each round fits every one-feature-removed
-    candidate together, warm-started from the current model. Returns the path
-    rows and the final fit."""
-    current = list(features or range(1, N_FEATURES + 1))
-    fit = glm.fit_logit_models(design, [current], N_FEATURES)[0]
+def backward_path(design: DataFrame, fit: glm.LogitFit):
+    """Backward elimination by AIC from the model ``fit``. Each round fits every
+    one-feature-removed candidate together, warm-started from the current
+    model. Returns the path rows and the final fit."""
+    current = [c for c in fit.columns if c != 0]
     path = [(0, None, len(current), fit.aic)]
     step = 0
     while current:
@@ -249,9 +250,8 @@ def backward_select(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Backward stepwise selection by AIC from the full 25-feature model; the
     final model's coefficients are written as a table."""
     with persisted(_design(spark, data_dir)) as design:
-        path, fit = backward_path(design)
-    _coefficients_df(spark, fit).write.mode("overwrite").parquet(
-        output_path(spark, output_dir, "selected_model_coefficients"))
+        path, fit = backward_path(design, full_fit(design))
+    write_table(_coefficients_df(spark, fit), output_path(spark, output_dir, "selected_model_coefficients"))
     return spark.createDataFrame(path, SELECTION_SCHEMA)
 
 
@@ -267,14 +267,14 @@ def ordered_design(spark: SparkSession, data_dir: str, n_train: int = 500_000, n
 HOLDOUT_SCHEMA = "n_train bigint, n_test bigint, accuracy double, auc double"
 
 
-def holdout_metrics(design: DataFrame, fit: glm.LogitFit | None) -> dict:
-    """n_test, accuracy (class by p > 0.5) and exact AUC of the test part."""
-    test = design.where(F.col("part") == "test")
-    if fit is None:
-        p = F.lit(None).cast("double")
-    else:
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-glm.linear_predictor(fit)))
-    scored = test.select(p.alias("p"), "label")
+def holdout_scores(design: DataFrame, fit: glm.LogitFit | None) -> DataFrame:
+    """``(p, label)`` of the test part; p is NULL without a fit."""
+    p = F.lit(None).cast("double") if fit is None else probability(glm.linear_predictor(fit))
+    return design.where(F.col("part") == "test").select(p.alias("p"), "label")
+
+
+def holdout_metrics(scored: DataFrame) -> dict:
+    """n_test, accuracy (class by p > 0.5) and exact AUC of scored test rows."""
     acc = scored.agg(F.count(F.lit(1)).alias("n_test"),
                      F.try_divide(F.count_if(F.when(F.col("p") > 0.5, 1.0).otherwise(0.0) == F.col("label"))
                                   .cast("double"), F.count(F.lit(1)).cast("double")).alias("accuracy")).first()
@@ -290,22 +290,55 @@ def glm_holdout_evaluation(spark: SparkSession, data_dir: str, n_train: int = 50
         train = design.where(F.col("part") == "train")
         n_train = train.count()
         fit = glm.fit_logit_models(train, [ALL_COLUMNS], N_FEATURES)[0] if n_train else None
-        m = holdout_metrics(design, fit)
+        m = holdout_metrics(holdout_scores(design, fit))
     return spark.createDataFrame([(n_train, m["n_test"], m["accuracy"], m["auc"])], HOLDOUT_SCHEMA)
 
 
+NON_CLICK_RATES = ["sensitivity", "specificity", "ppv", "npv", "f1"]
+
+
+def write_roc(scored: DataFrame, path: str) -> None:
+    write_table(ev.roc_curve(scored, "p", "label").select("threshold", "fpr", "tpr"), path)
+
+
+def glm_holdout_evaluation_scaled(spark: SparkSession, data_dir: str, train_share: float = 0.5,
+                                  output_dir: str | None = None) -> DataFrame:
+    """Fit on the first ``train_share`` of the rows in arrival order and
+    evaluate on the rest, so that tables of any length have a test part. The
+    rates speak of non-clicks: sensitivity is the share of them predicted
+    right. The ROC points of the test rows are written as a table."""
+    n_rows = read_impressions(spark, data_dir).count()
+    first = math.floor(n_rows * train_share)
+    with persisted(ordered_design(spark, data_dir, first, n_rows - first)) as design:
+        train = design.where(F.col("part") == "train")
+        n_train = train.count()
+        scored = holdout_scores(design, full_fit(train) if n_train else None)
+        m = holdout_metrics(scored)
+        write_roc(scored, output_path(spark, output_dir, "holdout_roc"))
+        rates = dict.fromkeys(NON_CLICK_RATES)
+        if n_train and m["n_test"]:
+            cells = ev.confusion_counts(scored.withColumn("prediction", F.col("p") > 0.5))
+            rates = ev.confusion_statistics(cells, positive=0).first().asDict()
+    return spark.createDataFrame(
+        [(n_train, m["n_test"], m["accuracy"], m["auc"], *[rates[c] for c in NON_CLICK_RATES])],
+        ", ".join([HOLDOUT_SCHEMA, *[f"{c} double" for c in NON_CLICK_RATES]]))
+
+
 ANALYSIS_SCHEMA = T.StructType([T.StructField("section", T.StringType()), T.StructField("item", T.StringType()),
                                 T.StructField("value", T.DoubleType())])
 
 
-def glm_click_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def glm_click_analysis(spark: SparkSession, data_dir: str, output_dir: str | None = None,
+                       n_train: int = 500_000, n_test: int = 500_000) -> DataFrame:
     """The statistical analysis session as one report (section, item, value):
     positional split; logit fit on the training part with its analysis of
-    deviance and pseudo-R2; holdout accuracy, confusion statistics and AUC;
-    a refit on all valid rows and backward selection by AIC. The selected
-    model's coefficients are written as a table."""
+    deviance and pseudo-R2; holdout accuracy, confusion statistics, AUC and ROC
+    points (by threshold); a refit on all valid rows and backward selection by
+    AIC. The ROC points and the selected model's coefficients are also written
+    as tables."""
     out: list[tuple] = []
-    with persisted(ordered_design(spark, data_dir)) as split:
+    roc = None
+    with persisted(ordered_design(spark, data_dir, n_train, n_test)) as split:
         train = split.where(F.col("part") == "train")
         n_train = train.count()
         if n_train:
@@ -318,24 +351,31 @@ def glm_click_analysis(spark: SparkSession, data_dir: str, output_dir: str | Non
                 out += [("anova_resid_deviance", term, rdev), ("anova_p_value", term, p)]
             r2 = _pseudo_r2(spark, fit).collect()[0].asDict()
             out += [("pseudo_r2", k, v) for k, v in r2.items()]
-            m = holdout_metrics(split, fit)
+            scored = holdout_scores(split, fit)
+            m = holdout_metrics(scored)
             out += [("holdout", "n_test", float(m["n_test"])), ("holdout", "accuracy", m["accuracy"]),
                     ("holdout", "auc", m["auc"])]
-            test = split.where(F.col("part") == "test")
-            eta = glm.linear_predictor(fit)
-            scored = test.select((eta > 0).alias("prediction"), (F.col("label") == 1.0).alias("label"))
-            cm = ev.confusion_counts(scored).collect()[0]
+            cm = ev.confusion_counts(scored.withColumn("prediction", F.col("p") > 0.5)).collect()[0]
             if cm["n"]:
+                roc = output_path(spark, output_dir, "analysis_roc")
+                write_roc(scored, roc)
                 st = ev.statistics_from_counts(cm["tp"], cm["tn"], cm["fp"], cm["fn"])
                 out += [("confusion", k, v) for k, v in st.items()]
     with persisted(_design(spark, data_dir)) as design:
-        path, final = backward_path(design)
-    full_aic = path[0][3]
-    out += [("refit", "aic", full_aic)]
+        full = full_fit(design)
+        path, final = backward_path(design, full)
+    out += [("refit", "aic", full.aic)]
+    for pos, term, est, se, z, p in glm.coefficient_rows(full, TERMS):
+        out += [("refit_coefficient", term, est), ("refit_std_error", term, se), ("refit_p_value", term, p)]
     out += [("selection", f"step {s}: {r or 'start'}", aic) for s, r, k, aic in path]
-    _coefficients_df(spark, final).write.mode("overwrite").parquet(
-        output_path(spark, output_dir, "analysis_selected_coefficients"))
-    return spark.createDataFrame([(a, b, None if c is None else float(c)) for a, b, c in out], ANALYSIS_SCHEMA)
+    write_table(_coefficients_df(spark, final), output_path(spark, output_dir, "analysis_selected_coefficients"))
+    report = spark.createDataFrame([(a, b, None if c is None else float(c)) for a, b, c in out], ANALYSIS_SCHEMA)
+    if roc is None:
+        return report
+    points = spark.read.parquet(roc)
+    return report.unionByName(points.select("threshold", F.inline(F.array(*[
+        F.struct(F.lit(f"roc_{rate}").alias("section"), F.col(rate).alias("value")) for rate in ("fpr", "tpr")]))).select(
+        "section", F.col("threshold").cast("string").alias("item"), "value"))
 
 
 DRIFT_SCHEMA = T.StructType([

@@ -178,5 +178,5 @@ def read_impressions_json(spark: SparkSession, path: str, quarantine_path: str |
     typed = type_landed_lines(read_landing_files(spark, path), keep=["file_name", "line_no", "line"])
     if quarantine_path:
         (typed.where(F.size("reasons") > 0).select("file_name", "line_no", "line", "reasons")
-         .write.mode("overwrite").parquet(quarantine_path))
+         .write.parquet(quarantine_path))
     return typed.where(F.size("reasons") == 0).select("file_name", "line_no", *TYPED_COLUMNS)

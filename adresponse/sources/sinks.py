@@ -6,18 +6,18 @@ from pyspark.sql import DataFrame
 
 
 def write_predictions_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Overwrite ``path`` with CSV parts of ``label,prediction`` (booleans,
+    """Write ``path``, a new folder, as CSV parts of ``label,prediction`` (booleans,
     with a header line). ``single_file`` gathers one part, only for small
     outputs; by default every task writes its own part in parallel."""
     out = df.select("label", "prediction")
     if single_file:
         out = out.repartition(1)
-    out.write.mode("overwrite").option("header", "true").csv(path)
+    out.write.option("header", "true").csv(path)
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Overwrite ``path`` with a Parquet table."""
-    w = df.write.mode("overwrite")
+    """Write a Parquet table to ``path``, a new folder."""
+    w = df.write
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)

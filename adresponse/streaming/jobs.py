@@ -128,15 +128,14 @@ def scores(spark: SparkSession, output_dir: str) -> DataFrame:
 def confusion_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
                      terms, taxonomy: Column, files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Running confusion cells of a fixed model: a global streaming
-    aggregation (one-row state); after every micro-batch the current totals
-    replace the ``confusion`` table and are kept under ``history``."""
+    aggregation (one-row state); every micro-batch adds its totals so far to the
+    ``confusion`` table."""
     src = _source(spark, landing_dir, IMPRESSION_SCHEMA, files_per_trigger)
     counts = confusion_counts(_scored(src.where(is_valid()), terms, taxonomy))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         row = batch.select("n", "tp", "tn", "fp", "fn", F.lit(batch_id).cast("long").alias("batch_id"))
-        row.write.mode("overwrite").parquet(f"{output_dir}/history/batch_id={batch_id}")
-        row.write.mode("overwrite").parquet(f"{output_dir}/confusion")
+        row.write.mode("append").parquet(f"{output_dir}/confusion")
 
     q = (counts.writeStream.outputMode("complete").foreachBatch(publish)
          .option("checkpointLocation", f"{checkpoint_dir}/confusion").trigger(availableNow=True).start())
@@ -144,15 +143,20 @@ def confusion_stream(spark: SparkSession, landing_dir: str, output_dir: str, che
 
 
 def current_confusion(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{output_dir}/confusion").select("n", "tp", "tn", "fp", "fn")
+    """The cells after the last micro-batch."""
+    cells = F.struct("n", "tp", "tn", "fp", "fn")
+    return (spark.read.parquet(f"{output_dir}/confusion").agg(F.max_by(cells, "batch_id").alias("last"))
+            .where("last IS NOT NULL").select("last.*"))
 
 
 # ---- keyed state: latest versions and hourly counts ----------------------
 
 def _versions_sink(output_dir: str, name: str):
+    """Writes each micro-batch as new versions of its keys. A batch that is
+    repeated after a failure adds the same versions again, which changes no read."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").parquet(f"{output_dir}/{name}/batch_id={batch_id}"))
+         .write.mode("append").parquet(f"{output_dir}/{name}/batch_id={batch_id}"))
     return write
 
 
@@ -250,5 +254,5 @@ def compact_latest(spark: SparkSession, output_dir: str) -> DataFrame:
     if upto == newest:
         return latest
     path = f"{output_dir}/latest_snapshot/upto_batch={newest}"
-    latest.write.mode("overwrite").parquet(path)
+    latest.write.mode("append").parquet(path)
     return spark.read.parquet(path).select(*IMPRESSION_COLUMNS)
