@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from adresponse.functions import stats
 from adresponse.operators.ranking import running_totals
+from adresponse.sources.sinks import kept_table
 
 COUNT_COLUMNS = ["n", "label_true", "label_false", "pred_true", "pred_false", "correct", "wrong",
                  "tp", "tn", "fp", "fn"]
@@ -159,7 +160,7 @@ def roc_curve(df: DataFrame, score: str = "margin", label: str = "label",
     class is absent.
     """
     threshold_of = threshold_of or (lambda c: c)
-    g = score_groups(df, score, label)
+    g = kept_table(score_groups(df, score, label), "score_groups")
     below = running_totals(g, score_bucket(F.col("score")), [F.col("score").asc()],
                            {"pos_below": "pos", "neg_below": "neg"})
     total = g.agg(F.struct(F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))).scalar()
@@ -219,7 +220,7 @@ def binned_auc(df: DataFrame, score: str, label: str, bins: int = 1000) -> DataF
     scores. Within a bin, pairs count half, as on a straight curve segment; bins
     of one score each give the exact area.
     """
-    g = score_groups(df, score, label).withColumn("_one", F.lit(1))
+    g = kept_table(score_groups(df, score, label), "score_groups").withColumn("_one", F.lit(1))
     ranked = running_totals(g, score_bucket(F.col("score")), [F.col("score").asc()],
                             {"rank": "_one", "neg_before": "neg"})
     n_scores = g.agg(F.count(F.lit(1))).scalar()

@@ -9,6 +9,7 @@ from adresponse.functions.interests import keywords_by_category
 from adresponse.operators import features as feat
 from adresponse.operators.ranking import apply_user_index, index_users
 from adresponse.operators.validation import valid_rows
+from adresponse.sources.sinks import kept_table
 from adresponse.sources.tables import read_impressions, read_table
 
 
@@ -19,7 +20,7 @@ def taxonomy(spark: SparkSession, data_dir: str) -> Column:
 
 def with_user_index(df: DataFrame, index: DataFrame, out_col: str = "user_code") -> DataFrame:
     """``df`` with its user's index in ``out_col`` (unseen users: index size)."""
-    return apply_user_index(df, index, user_col="user", out_col=out_col)
+    return apply_user_index(df, kept_table(index, "user_index"), user_col="user", out_col=out_col)
 
 
 def encoded_impressions(spark: SparkSession, data_dir: str, only_valid: bool = False,

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from adresponse.session import scratch_path
+
 
 def write_predictions_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``path``, a new folder, as CSV parts of ``label,prediction`` (booleans,
@@ -21,3 +23,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(path)
+
+
+def kept_table(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the session's shared folder, for plans that read
+    it several times and would otherwise compute it each time."""
+    path = scratch_path(df.sparkSession, name)
+    write_table(df, path)
+    return df.sparkSession.read.parquet(path)
