@@ -2,13 +2,13 @@
 
 A gear rolling hash over the bytes picks the cut points, so equal passages are
 cut alike wherever they stand and an insertion only moves the cuts near it.
-Chunks are compared by digest.
+Single chunks also meet by chance, as common phrases do, so documents are
+compared by digests over neighbouring chunks together.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -60,13 +60,28 @@ def chunk_starts(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([[0], words[at]]), np.concatenate([[0], at])
 
 
-def chunks(documents: DataFrame) -> DataFrame:
-    """``(digest, doc_id, start, size, words)``: digest, place in the UTF-8
-    bytes and number of words of every chunk."""
+def stretches(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First chunk of, and first chunk after, the shortest stretches of
+    ``min_words`` words or more that begin or end at each chunk; ``words``
+    counts the words before each chunk and in all.
+
+    Any longer run of chunks is covered by those inside it.
+    """
+    n = len(words) - 1
+    after = np.searchsorted(words, words[:-1] + min_words)
+    first = np.searchsorted(words, words[1:] - min_words, "right") - 1
+    forward, back = np.flatnonzero(after <= n), np.flatnonzero(first >= 0)
+    both = np.unique(np.concatenate([forward * (n + 1) + after[forward], first[back] * (n + 1) + back + 1]))
+    return both // (n + 1), both % (n + 1)
+
+
+def digests(documents: DataFrame, min_words: int) -> DataFrame:
+    """``(digest, doc_id, start, end, word, words)``: digest and place, in the
+    UTF-8 bytes and in words, of every stretch of chunks."""
 
     def cut(batches):
         for batch in batches:
-            digests, columns = [], [[], [], [], []]
+            found, columns = [], [[], [], [], [], []]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 raw = text.encode("utf-8", "replace")
                 data = np.frombuffer(raw, np.uint8)
@@ -74,54 +89,50 @@ def chunks(documents: DataFrame) -> DataFrame:
                 if not len(starts):
                     continue
                 total = np.count_nonzero((data > 32) & np.concatenate([[True], data[:-1] <= 32]))
-                edges = [*starts.tolist(), len(raw)]
-                digests += [xxhash.xxh3_64_intdigest(raw[a:b]) for a, b in zip(edges, edges[1:])]
-                for column, values in zip(columns, (np.full(len(starts), doc_id), starts, np.diff(starts, append=len(raw)),
-                                                    np.diff(first, append=total))):
+                edges, words = np.append(starts, len(raw)), np.append(first, total)
+                a, b = stretches(words, min_words)
+                found += [xxhash.xxh3_64_intdigest(raw[i:j]) for i, j in zip(edges[a].tolist(), edges[b].tolist())]
+                for column, values in zip(columns, (np.full(len(a), doc_id), edges[a], edges[b], words[a], words[b] - words[a])):
                     column.append(values)
-            if digests:
-                doc_ids, starts, sizes, words = map(np.concatenate, columns)
+            if found:
+                doc_ids, *places = map(np.concatenate, columns)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.array(digests, np.uint64).view(np.int64)), pa.array(doc_ids),
-                     *(pa.array(x.astype(np.int32)) for x in (starts, sizes, words))],
-                    ["digest", "doc_id", "start", "size", "words"])
+                    [pa.array(np.array(found, np.uint64).view(np.int64)), pa.array(doc_ids),
+                     *(pa.array(x.astype(np.int32)) for x in places)],
+                    ["digest", "doc_id", "start", "end", "word", "words"])
 
     return (documents.where("doc_id is not null and text is not null").select("doc_id", "text")
-            .mapInArrow(cut, "digest long, doc_id long, start int, size int, words int"))
+            .mapInArrow(cut, "digest long, doc_id long, start int, end int, word int, words int"))
 
 
-def passage_runs(found: list[dict], min_words: int) -> list[dict]:
-    """The stretches of neighbouring chunks with ``min_words`` words or more, at
-    least half of them from one other document: common phrases that meet by
-    chance come from many."""
+def passages(found: list[dict]) -> list[dict]:
+    """Stretches that overlap or touch, as one passage each."""
     runs = []
-    for c in sorted(found, key=lambda c: c["start"]):
-        if not runs or runs[-1]["end"] != c["start"]:
-            runs.append({"start": c["start"], "end": c["start"], "words": 0, "owners": Counter()})
-        runs[-1]["end"] += c["size"]
-        runs[-1]["words"] += c["words"]
-        runs[-1]["owners"][c["owner"]] += c["words"]
-    return [{k: r[k] for k in ("start", "end", "words")} for r in runs
-            if r["words"] >= min_words and 2 * max(r["owners"].values()) >= r["words"]]
+    for s in sorted(found, key=lambda s: (s["start"], s["end"])):
+        if not runs or runs[-1]["end"] < s["start"]:
+            runs.append({"start": s["start"], "end": s["end"], "word": s["word"], "words": s["words"]})
+        elif s["end"] > runs[-1]["end"]:
+            runs[-1].update(end=s["end"], words=s["word"] + s["words"] - runs[-1]["word"])
+    return [{k: r[k] for k in ("start", "end", "words")} for r in runs]
 
 
 def repeated_spans(documents: DataFrame, min_words: int = 20) -> DataFrame:
     """``(doc_id, spans)``: in each document the passages of ``min_words`` words
-    or more that a document with a smaller id also has, as ``(start, end,
+    or more that documents with smaller ids also have, as ``(start, end,
     words)`` in UTF-8 bytes, in order."""
-    owners = (chunks(documents).groupBy("digest").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+    owners = (digests(documents, min_words).groupBy("digest")
+              .agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
               .where("owner < last").select("digest", "owner"))
-    repeats = (chunks(documents).join(written(owners, "owners"), "digest").where("doc_id > owner")
-               .groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "words", "owner")).alias("found")))
+    repeats = (digests(documents, min_words).join(written(owners, "owners"), "digest").where("doc_id > owner")
+               .groupBy("doc_id").agg(F.collect_list(F.struct("start", "end", "word", "words")).alias("found")))
     spans = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("words", pa.int32())]))
 
-    def join_chunks(batches):
+    def join_stretches(batches):
         for batch in batches:
-            runs = [passage_runs(found, min_words) for found in batch["found"].to_pylist()]
+            runs = [passages(found) for found in batch["found"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(runs, spans)], ["doc_id", "spans"])
 
-    return repeats.mapInArrow(join_chunks, "doc_id long, spans array<struct<start: int, end: int, words: int>>").where(
-        F.size("spans") > 0)
+    return repeats.mapInArrow(join_stretches, "doc_id long, spans array<struct<start: int, end: int, words: int>>")
 
 
 def without_spans(text: Column, spans: Column) -> Column:

@@ -109,6 +109,17 @@ def test_repeated_passages_stay_once(spark):
     assert chunk_dedup.remove_repeats(docs(spark, [])).count() == 0
 
 
+def test_repeats_made_of_blocks_from_several_documents(spark):
+    rng = random.Random(5)
+    # Made-up words, so that the blocks share nothing by chance.
+    blocks = [" ".join(f"w{rng.randrange(10 ** 6)}" for _ in range(60)) for _ in range(3)]
+    table = docs(spark, [*blocks, "\n".join(blocks), "\n".join(blocks)])
+    rows = {r.doc_id: r for r in chunk_dedup.remove_repeats(table).collect()}
+    assert [rows[k].text for k in range(3)] == blocks
+    assert len(rows[3].text.split()) < 60
+    assert rows[4].text == "" and [s.words for s in rows[4].removed] == [180]
+
+
 def test_gear_hash_equals_its_definition():
     data = np.frombuffer(os.urandom(200), np.uint8)
     fast = chunk_dedup.gear_hashes(data)
