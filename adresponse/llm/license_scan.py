@@ -1,13 +1,18 @@
 """License statements in documents, by conditional compression.
 
+A notice is looked for anywhere in a text, however its lines are wrapped: where
+some words of a template stand unchanged, the wording around them is compared.
 A text that shares wording with a template becomes much smaller when it is
-compressed with the template as dictionary. The templates that save most are
-confirmed by comparing the wording.
+compressed with the template as dictionary; where several templates fit the
+same words, the one that saves most counts.
 """
 
 from __future__ import annotations
 
 import difflib
+import re
+from bisect import bisect_right
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,7 +20,31 @@ from pyspark.sql import functions as F
 
 from adresponse.llm.words import split_words
 
-#: Notices by which documents state their license, by SPDX identifier.
+
+def _gnu(name: str, version: str) -> list[str]:
+    """Notices of a GNU license, and the title of its full text."""
+    return [f"This work is licensed under the GNU {name}, version {version}.",
+            f"Licensed under the GNU {name} v{version}.",
+            f"is free software: you can redistribute it and/or modify it under the terms of the GNU {name} as published by "
+            f"the Free Software Foundation, either version {version} of the License, or (at your option) any later version.",
+            f"under the terms of the GNU {name} version {version} as published by the Free Software Foundation",
+            f"GNU {name} Version {version}, {_DATES[name, version]} Copyright (C) Free Software Foundation, Inc."]
+
+
+_DATES = {("General Public License", "2"): "June 1991", ("General Public License", "3"): "29 June 2007",
+          ("Lesser General Public License", "2.1"): "February 1999", ("Lesser General Public License", "3"): "29 June 2007",
+          ("Affero General Public License", "3"): "19 November 2007"}
+_CC = {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+       "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+       "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives"}
+_BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+        "the following conditions are met:")
+_BSD_2 = (_BSD + " Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+          "following disclaimer. Redistributions in binary form must reproduce the above copyright notice, this list of "
+          "conditions and the following disclaimer in the documentation and/or other materials provided with the distribution.")
+
+#: Notices by which documents state their license, and wording that only its
+#: full text has, by SPDX identifier.
 NOTICES = {
     "MIT": [
         "Released under the MIT License.",
@@ -24,100 +53,169 @@ NOTICES = {
         "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
         "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
     ],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
+    "ISC": [
+        "Released under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+        "granted, provided that the above copyright notice and this permission notice appear in all copies.",
+    ],
+    "0BSD": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+             "hereby granted."],
+    "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
+                   "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"],
+    "GPL-2.0": _gnu("General Public License", "2"),
+    "GPL-3.0": _gnu("General Public License", "3"),
+    "LGPL-2.1": _gnu("Lesser General Public License", "2.1"),
+    "LGPL-3.0": _gnu("Lesser General Public License", "3"),
+    "AGPL-3.0": _gnu("Affero General Public License", "3"),
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License.", _BSD_2],
     "BSD-3-Clause": [
-        "Released under the BSD 3-Clause License.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met:",
+        "Released under the BSD 3-Clause License.", _BSD,
+        _BSD_2 + " Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
     ],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
-    "CC0-1.0": ["Released into the public domain under CC0 1.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "Licensed under the Mozilla Public License, version 2.0."],
+    "EPL-2.0": ["made available under the terms of the Eclipse Public License 2.0"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "Zlib": ["Permission is granted to anyone to use this software for any purpose, including commercial applications, and "
+             "to alter it and redistribute it freely, subject to the following restrictions:"],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC0-1.0": ["Released into the public domain under CC0 1.0.", "Licensed under CC0 1.0.",
+                "Creative Commons Legal Code CC0 1.0 Universal"],
+    **{f"CC-{kind}-{version}": [
+        f"Licensed under CC {kind} {version}.",
+        f"This work is licensed under a Creative Commons {name} {version} {scope} License.",
+        f"to be bound by the terms and conditions of this Creative Commons {name} {version} {scope} Public License"]
+       for kind, name in _CC.items() for version, scope in (("4.0", "International"), ("3.0", "Unported"), ("2.0", "Generic"))},
 }
-#: Words of which every notice above, and any close to one, has at least one.
-CUES = r"(?i)licen[sc]|permission|redistribut|public domain|creative commons"
-#: Templates compared by wording after the ranking.
-CONFIRMED = 4
-
-
-class TemplateRanker:
-    """Compares blocks of text with license templates."""
-
-    def __init__(self, notices: dict[str, list[str]]):
-        import zstandard
-
-        def compressor(**options):
-            return zstandard.ZstdCompressor(level=19, write_checksum=False, write_content_size=False, **options)
-
-        self.plain = compressor()
-        self.templates = []
+#: Every notice above, and any close to one, has at least one of these.
+CUES = (r"(?i)licen[sc]|permission|redistribut|public\s+domain|creative\s+commons|unencumbered|free software|\bcc0|\bcc[\s-]+by\b"
+        r"|(?-i:\b(?:MIT|ISC|BSD|GNU|Apache|Mozilla|Boost)\b)")
+#: Words that make another license of a notice when they are added to it.
+QUALIFIERS = {b"lesser", b"library", b"affero", b"nc", b"nd", b"sa", b"noncommercial", b"noderivatives", b"sharealike"}
+LINE_END = re.compile("\r\n|[\n\x0b\f\r\x85\u2028\u2029]")
+_ID = r"\(*[A-Za-z0-9][\w.+-]*\)*"
+#: A tag with one license or several.
+TAG = re.compile(rf"SPDX-License-Identifier:\s*({_ID}(?:\s+(?:AND|OR|WITH)\s+{_ID})*)", re.I)
+
+
+class NoticeFinder:
+    """Finds the wording of license templates in texts."""
+
+    def __init__(self, notices: dict[str, list[str]], differing: float):
+        self.templates, self.savings, self.compressors = [], {}, {}
         for name, texts in sorted(notices.items()):
             for text in texts:
-                words = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-                self.templates.append((name, split_words(text), compressor(dict_data=words)))
-
-    def best(self, block: str, differing: float) -> dict | None:
-        """The template whose wording the block has, with the share of its
-        compressed size that the template saves and the differing words."""
-        raw = block.encode("utf-8", "replace")
-        size = len(self.plain.compress(raw))
-        saved = [(1 - len(c.compress(raw)) / size, k) for k, (_, _, c) in enumerate(self.templates)]
-        words, found = split_words(block), []
-        for share, k in sorted(saved, key=lambda s: (-s[0], s[1]))[:CONFIRMED]:
-            name, template, _ = self.templates[k]
-            changes = difflib.SequenceMatcher(None, template, words, autojunk=False).get_opcodes()
-            # Text before and after the notice doesn't belong to its wording.
-            changes = [c for n, c in enumerate(changes) if c[0] != "equal" and not (c[0] == "insert" and n in (0, len(changes) - 1))]
-            gone = [f"-{w.decode()}" for _, a, b, _, _ in changes for w in template[a:b]]
-            new = [f"+{w.decode()}" for _, _, _, a, b in changes for w in words[a:b]]
-            if len(gone) + len(new) <= differing * len(template):
-                found.append((len(gone) + len(new), -share, name, gone + new))
-        if not found:
-            return None
-        _, share, name, changes = min(found)
-        return {"license": name, "saved": -share, "differences": changes}
+                words = self.words(text)
+                n = len(words)
+                may_differ = max(int(differing * n), int(differing > 0 and n > 3))
+                # With so many words changed, one of one more pieces is still whole.
+                edges = [n * k // (may_differ + 1) for k in range(may_differ + 2)]
+                pieces = [(a, b" %b " % b" ".join(words[a:b])) for a, b in zip(edges, edges[1:])]
+                naming = {v + w for w in split_words(name) for v in (b"", b"v")}
+                self.templates.append((name, text, words, may_differ, pieces, naming))
+
+    @staticmethod
+    def words(text: str) -> list[bytes]:
+        return [w.replace(b"licence", b"license") for w in split_words(text)]
+
+    def saved(self, text: str, template: str) -> tuple[int, float]:
+        """Bytes, and share of its compressed size, that ``template`` saves of ``text``."""
+        import zstandard
+
+        if (text, template) not in self.savings:
+            if len(self.savings) > 100_000:
+                self.savings.clear()
+            if len(self.compressors) > 1000:
+                self.compressors.clear()
+            for words in ("", template):
+                if words not in self.compressors:
+                    known = zstandard.ZstdCompressionDict(words.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) if words else None
+                    self.compressors[words] = zstandard.ZstdCompressor(
+                        level=19, write_checksum=False, write_content_size=False, dict_data=known)
+            raw = text.encode("utf-8", "replace")
+            plain, less = (len(self.compressors[words].compress(raw)) for words in ("", template))
+            self.savings[text, template] = plain - less, 1 - less / plain
+        return self.savings[text, template]
+
+    @staticmethod
+    def compare(template: list[bytes], words: list[bytes]) -> tuple[int, int, list[bytes], list[bytes]]:
+        """Where in ``words`` the template begins and ends, and the words
+        missing from and added to it."""
+        changes = difflib.SequenceMatcher(None, template, words, autojunk=False).get_opcodes()
+        same = [c for c in changes if c[0] == "equal"]
+        start, end = same[0][3], same[-1][4]
+        # Text before and after the notice doesn't belong to its wording.
+        gone = [w for kind, a, b, _, _ in changes if kind != "equal" for w in template[a:b]]
+        new = [w for kind, _, _, a, b in changes if kind != "equal" and start <= a and b <= end for w in words[a:b]]
+        return start, end, gone, new
+
+    def find(self, text: str) -> list[dict]:
+        """Every license statement of a text, in order."""
+        lines = LINE_END.split(text)
+        by_line = [self.words(line) for line in lines]
+        before = [0, *accumulate(map(len, by_line))]
+        words = [w for line in by_line for w in line]
+        joined = b" %b " % b" ".join(words)
+        found = []
+        for name, template, wording, may_differ, pieces, naming in self.templates:
+            places = set()
+            for offset, piece in pieces:
+                at = joined.find(piece)
+                counted = word = 0
+                while at >= 0:
+                    word += joined.count(b" ", counted, at)
+                    counted = at
+                    places.add(word - offset)
+                    at = joined.find(piece, at + 1)
+            for place in places:
+                low = max(place - may_differ, 0)
+                start, end, gone, new = self.compare(wording, words[low:max(place + len(wording) + may_differ, 0)])
+                if len(gone) + len(new) > may_differ or naming & {*gone} or QUALIFIERS & {*new}:
+                    continue
+                first, last = (bisect_right(before, low + k) - 1 for k in (start, end - 1))
+                statement = "\n".join(lines[first:last + 1])
+                size, share = self.saved(statement, template)
+                found.append((-size, len(gone) + len(new), name, low + start, low + end, {
+                    "line": first, "license": name, "saved": share, "statement": statement,
+                    "differences": [f"-{w.decode()}" for w in gone] + [f"+{w.decode()}" for w in new]}))
+        taken, kept = [], []
+        for _, _, _, start, end, row in sorted(found, key=lambda f: f[:5]):
+            if all(end <= a or b <= start for a, b in taken):
+                taken.append((start, end))
+                kept.append((start, row))
+        for k, line in enumerate(lines):
+            for tag in TAG.finditer(line):
+                for name in re.findall(r"[A-Za-z0-9][\w.+-]*", re.sub(r"(?i)\s(?:AND|OR|WITH\s+\S+)(?=\s|$)", " ", tag[1])):
+                    kept.append((before[k], {"line": k, "license": name, "statement": line, "differences": [],
+                                             "saved": self.saved(line, f"SPDX-License-Identifier: {name}")[1]}))
+        return [row for _, row in sorted(kept, key=lambda r: r[0])]
 
 
 def license_statements(documents: DataFrame, notices: dict[str, list[str]] | None = None,
                        differing: float = 0.1) -> DataFrame:
-    """``(doc_id, line, license, saved, differences, statement)`` for each line
-    that states a license.
-
-    ``saved`` is the share of the line's compressed size that the template
-    saves, and ``differences`` lists words missing (-) or added (+) against it,
-    which are at most ``differing`` of the template's words. Of templates with
-    as few differences the one that saves most counts, then the first by name.
-    Null and empty texts, and rows without a match, give nothing; a statement
-    that occurs twice is given twice.
+    """``(doc_id, line, license, saved, differences, statement)`` for each
+    license statement: the wording of a template, or a license in an SPDX tag.
+
+    ``statement`` has the lines over which it runs, and ``line`` is the first.
+    ``saved`` is the share of their compressed size that the template saves,
+    and ``differences`` lists words missing (-) or added (+) against it, which
+    are at most ``differing`` of the template's words, or one in a short
+    template, and never those that name the license. Of templates that fit the
+    same words the one that saves most counts. Null and empty texts, and those
+    without a match, give nothing; a statement that occurs twice is given twice.
     """
     notices = notices or NOTICES
-    lines = (documents.where(F.col("text").rlike(CUES))
-             .select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", r"\R")).alias("line", "block"))
-             .where(F.col("block").rlike(CUES)))
+    texts = documents.where(F.col("text").rlike(CUES)).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     def match(batches):
-        ranker, known = TemplateRanker(notices), {}
+        finder = NoticeFinder(notices, differing)
         for batch in batches:
-            rows = []
-            for doc_id, line, block in zip(*(c.to_pylist() for c in batch.columns)):
-                if block not in known:
-                    if len(known) > 100_000:
-                        known.clear()
-                    known[block] = ranker.best(block, differing)
-                if known[block]:
-                    rows.append({"doc_id": doc_id, "line": line, "statement": block, **known[block]})
+            rows = [{"doc_id": doc_id, **row} for doc_id, text in zip(*(c.to_pylist() for c in batch.columns))
+                    for row in finder.find(text)]
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
                 ("doc_id", pa.int64()), ("line", pa.int32()), ("license", pa.string()), ("saved", pa.float64()),
                 ("differences", pa.list_(pa.string())), ("statement", pa.string())]))
 
-    return lines.mapInArrow(match, "doc_id long, line int, license string, saved double, differences array<string>, "
+    return texts.mapInArrow(match, "doc_id long, line int, license string, saved double, differences array<string>, "
                                    "statement string")

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -153,6 +154,23 @@ def test_license_statements(spark):
     assert found == {(0, 1, "MIT"), (1, 0, "GPL-3.0"), (6, 0, "CC-BY-NC-4.0")}
 
 
+def test_wrapped_notices_tags_and_several_licenses(spark):
+    wrap = lambda text: "\n".join(f" * {line}" for line in textwrap.wrap(text, 70))
+    notices = license_scan.NOTICES
+    # Made-up files around the usual notices.
+    texts = ["/*\n" + wrap(notices["MIT"][1]) + "\n */", "// SPDX-License-Identifier: (MIT OR Apache-2.0)", wrap(notices["ISC"][1]),
+             "Distributed under the MIT licence. Licensed under the Apache License, Version 2.0.",
+             wrap(notices["BSD-2-Clause"][1]), wrap(notices["BSD-3-Clause"][2]), wrap("Foo " + notices["LGPL-3.0"][2]),
+             "Licensed under the GNU General Public License v1.", "Licensed under CC BY-NC-SA 3.0", "Er kam mit dem Rad."]
+    found = [(r.doc_id, r.line, r.license) for r in license_scan.license_statements(docs(spark, texts)).collect()]
+    assert sorted(found) == [(0, 1, "MIT"), (1, 0, "Apache-2.0"), (1, 0, "MIT"), (2, 0, "ISC"), (3, 0, "Apache-2.0"), (3, 0, "MIT"),
+                             (4, 0, "BSD-2-Clause"), (5, 0, "BSD-3-Clause"), (6, 0, "LGPL-3.0"), (8, 0, "CC-BY-NC-SA-3.0")]
+    finder = license_scan.NoticeFinder(notices, 0.1)
+    for name, wordings in notices.items():
+        for text in wordings:
+            assert re.search(license_scan.CUES, text) and [r["license"] for r in finder.find(text)] == [name], text
+
+
 def test_quality_network_gradients():
     rng = np.random.default_rng(0)
     parts, wanted = [rng.integers(32, 127, n, np.uint8).tobytes() for n in (700, 90)], np.array([1, 0])
