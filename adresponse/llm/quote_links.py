@@ -1,9 +1,9 @@
 """Reply-ordered conversations from messages that quote each other.
 
-Mail and forum replies repeat earlier messages behind ``>`` marks. Quoted
-passages are hashed and joined to the messages that wrote them, which tells
-what each message answers; the quotes themselves are dropped. Everything runs
-on DataFrame expressions.
+Mail and forum replies repeat earlier messages, or parts of them, behind ``>``
+marks. Quoted lines and sentences are hashed and matched with the messages that
+wrote them, which tells what each message answers; the quotes themselves are
+dropped. Everything runs on DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from adresponse.llm.storage import written
 
+#: White space after a sentence, or an empty line.
+SENTENCE_END = r"(?<=[.!?…])\s+|(?<=[。！？])\s*|\n\s*\n"
+
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often it is used."""
@@ -36,27 +39,40 @@ def passages(text: Column) -> Column:
                                      lambda line: line["body"]), "\n").alias("body")))))
 
 
-def fingerprint(body: Column) -> Column:
-    """A digest of a passage's letters and digits, whatever their case and the
-    characters between them; null when it has none."""
-    plain = F.trim(F.regexp_replace(F.lower(body), r"[^\p{L}\p{N}]+", " "))
-    return F.when(plain != "", F.md5(F.encode(plain, "UTF-8")))
+def wording(text: Column) -> Column:
+    """The letters and digits of a text in lower case, with one space for
+    whatever stands between them."""
+    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
+
+
+def excerpts(body: Column) -> Column:
+    """The wordings by which a passage and a part of it find each other: the
+    whole, its lines, its sentences and each two neighbouring sentences.
+    Sentences match also where a quote is wrapped anew."""
+    sentences = F.filter(F.transform(F.split(body, SENTENCE_END), wording), lambda s: s != "")
+    lines = F.transform(F.split(body, "\n"), wording)
+    return _once(sentences, lambda own: F.filter(F.array_distinct(F.concat(
+        F.array(wording(body)), lines, own, F.zip_with(own, F.slice(own, 2, F.size(own)), lambda a, b: F.concat(a, F.lit(" "), b)))),
+        lambda e: e != ""))
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
     """``(conv_id, turn, reply_to)`` for each message that quotes an earlier one
-    of its conversation: the last message whose own words it quotes.
+    of its conversation, in whole or in part.
 
-    Where several messages wrote the same passage, the first counts. A passage
-    is everything between two changes of the quote level.
+    Of the messages quoted, those with the fewest quote marks count, then the
+    one with most of the quoted text, then the last. Where several messages
+    wrote the same words, the first counts.
     """
-    parts = messages.select("conv_id", "turn", F.explode(passages(F.col("text"))).alias("p")).select(
-        "conv_id", "turn", "p.level", fingerprint(F.col("p.body")).alias("hash")).where("hash is not null")
-    # One row for each distinct passage, so that a common one cannot multiply the join.
+    parts = (messages.select("conv_id", "turn", F.explode(passages(F.col("text"))).alias("p"))
+             .select("conv_id", "turn", "p.level", F.explode(excerpts(F.col("p.body"))).alias("excerpt"))
+             .select("conv_id", "turn", "level", F.xxhash64("excerpt").alias("hash"), F.length("excerpt").alias("size")))
+    # One row for each distinct excerpt, so that a common one cannot multiply the join.
     written_first = parts.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("source"))
-    return (parts.where("level > 0").select("conv_id", "hash", "turn").distinct()
-            .join(written_first, ["conv_id", "hash"]).where("source < turn")
-            .groupBy("conv_id", "turn").agg(F.max("source").alias("reply_to")))
+    quoted = parts.where("level > 0").join(written_first, ["conv_id", "hash"]).where("source < turn")
+    return (quoted.groupBy("conv_id", "turn", "level", "source").agg(F.sum("size").alias("size"))
+            .groupBy("conv_id", "turn").agg(F.max(F.struct(-F.col("level"), "size", "source")).alias("best"))
+            .select("conv_id", "turn", F.col("best.source").alias("reply_to")))
 
 
 def threads(links: DataFrame) -> DataFrame:

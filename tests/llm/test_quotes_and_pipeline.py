@@ -28,6 +28,15 @@ def test_reply_order(spark):
     assert reply_ordered(table.limit(0)).count() == 0
 
 
+def test_trimmed_quotes(spark):
+    # Made-up mails; the replies quote a sentence, a line and a newly wrapped part of two sentences.
+    mails = ["The hall is free. Shall we take it for the whole week? It has chairs.\nBring a lamp", "The bus leaves at nine. It has chairs too.",
+             "> Shall we take it for the whole week?\nYes.", "> Bring a lamp\nWhich one?",
+             "> The bus leaves\n> at nine. It has chairs\n> too.\nGood."]
+    table = spark.createDataFrame([(1, i, "user", m) for i, m in enumerate(mails)], "conv_id long, turn long, role string, text string")
+    assert {r.turn: r.reply_to for r in reply_ordered(table).collect()} == {0: None, 1: None, 2: 0, 3: 0, 4: 1}
+
+
 def test_long_chains_of_replies(spark):
     rows = [(1, i, "user", f"message {i}\n> message {i - 1}") for i in range(40)]
     got = reply_ordered(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
