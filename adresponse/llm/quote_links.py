@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adresponse.llm.storage import written
@@ -62,14 +62,15 @@ def reply_links(messages: DataFrame) -> DataFrame:
 
     Of the messages quoted, those with the fewest quote marks count, then the
     one with most of the quoted text, then the last. Where several messages
-    wrote the same words, the first counts.
+    wrote the same words, the last before the reply counts.
     """
     parts = (messages.select("conv_id", "turn", F.explode(passages(F.col("text"))).alias("p"))
              .select("conv_id", "turn", "p.level", F.explode(excerpts(F.col("p.body"))).alias("excerpt"))
              .select("conv_id", "turn", "level", F.xxhash64("excerpt").alias("hash"), F.length("excerpt").alias("size")))
-    # One row for each distinct excerpt, so that a common one cannot multiply the join.
-    written_first = parts.where("level = 0").groupBy("conv_id", "hash").agg(F.min("turn").alias("source"))
-    quoted = parts.where("level > 0").join(written_first, ["conv_id", "hash"]).where("source < turn")
+    earlier = Window.partitionBy("conv_id", "hash").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    quoted = (parts.where("conv_id is not null and turn is not null")
+              .withColumn("source", F.max(F.when(F.col("level") == 0, F.col("turn"))).over(earlier))
+              .where("level > 0 and source is not null"))
     return (quoted.groupBy("conv_id", "turn", "level", "source").agg(F.sum("size").alias("size"))
             .groupBy("conv_id", "turn").agg(F.max(F.struct(-F.col("level"), "size", "source")).alias("best"))
             .select("conv_id", "turn", F.col("best.source").alias("reply_to")))

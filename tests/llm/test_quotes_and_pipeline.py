@@ -37,6 +37,13 @@ def test_trimmed_quotes(spark):
     assert {r.turn: r.reply_to for r in reply_ordered(table).collect()} == {0: None, 1: None, 2: 0, 3: 0, 4: 1}
 
 
+def test_quotes_of_repeated_words(spark):
+    # Made-up mails; several say the same.
+    mails = ["Thanks", "> Thanks\nSure", "Thanks", "> Thanks\nAny time", "Thanks"]
+    table = spark.createDataFrame([(1, i, "user", m) for i, m in enumerate(mails)], "conv_id long, turn long, role string, text string")
+    assert {r.turn: r.reply_to for r in reply_ordered(table).collect()} == {0: None, 1: 0, 2: None, 3: 2, 4: None}
+
+
 def test_long_chains_of_replies(spark):
     rows = [(1, i, "user", f"message {i}\n> message {i - 1}") for i in range(40)]
     got = reply_ordered(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
