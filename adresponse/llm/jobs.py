@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adresponse.llm import (byte_cnn, chunk_dedup, jaccard_join, lattice_neighbours, license_scan, pair_bpe,
+from adresponse.llm import (byte_cnn, chunk_dedup, digest_index, jaccard_join, lattice_neighbours, license_scan, pair_bpe,
                             phrase_index, token_table, warc)
 from adresponse.session import output_path
 from adresponse.sources.tables import read_table
@@ -83,3 +83,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_cnn.score_quality(documents, network).select(
         "doc_id", byte_cnn.held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document of equal texts stays. The half with the higher ids counts
+    as a new delivery and is looked up in an index of the other half."""
+    rows = digest_index.text_digests(read_table(spark, data_dir, "documents"))
+    middle = rows.agg((F.min("doc_id") / 2 + F.max("doc_id") / 2).alias("middle")).scalar()
+    earlier = F.coalesce(F.col("doc_id") <= middle, F.lit(False))
+    return digest_index.exact_duplicates(rows.where(earlier), rows.where(~earlier)).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
