@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adresponse.llm import (byte_cnn, chunk_dedup, digest_index, jaccard_join, lattice_neighbours, license_scan, pair_bpe,
-                            phrase_index, token_table, warc)
+                            phrase_index, token_links, token_table, warc)
 from adresponse.session import output_path
 from adresponse.sources.tables import read_table
 
@@ -85,6 +85,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def aligned_tokens(spark: SparkSession, data_dir: str, tokenizer: str | None = None, model: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in each document."""
+    return token_links.token_links(read_table(spark, data_dir, "documents"), tokenizer or tokenizer_file("byte_bpe_50k.json"),
+                                   model or tokenizer_file("piece_bpe_32k.model"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which document of equal texts stays. The half with the higher ids counts
     as a new delivery and is looked up in an index of the other half."""

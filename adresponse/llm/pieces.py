@@ -32,7 +32,7 @@ def split_at_spaces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]
     all texts in order, and how many there are per text. A null is empty."""
     pieces = pc.split_pattern(pc.fill_null(texts, ""), " ")
     coded = pieces.flatten().dictionary_encode()
-    return coded.dictionary.to_pylist(), coded.indices.to_numpy(), pc.list_value_length(pieces).to_numpy()
+    return coded.dictionary.to_numpy(zero_copy_only=False).tolist(), coded.indices.to_numpy(), pc.list_value_length(pieces).to_numpy()
 
 
 def gather(ids: list[bytes], codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

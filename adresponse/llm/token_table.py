@@ -9,7 +9,9 @@ lengths alone touches only their pages.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,18 @@ LAYOUT = {
 #: Pieces joined for one call of the tokenizer.
 JOINED = 1000
 
+#: Latin letters, which every version of Unicode counts as such.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
+#: Pieces of these letters and visible ASCII, and the words and marks that
+#: byte-level tokenizers cut them into before they look for tokens.
+SIMPLE = re.compile(f"[!-~{LETTERS}]+").fullmatch
+PARTS = re.compile(f"'(?:s|t|re|ve|m|ll|d)| ?[{LETTERS}]+| ?[0-9]+| ?[^ {LETTERS}0-9]+").findall
+#: The character that stands for each byte in byte-level tokens: itself if it is
+#: visible in Latin-1, else the next one from 256 on.
+BYTE_CHARACTERS = np.arange(256, dtype="<u2")
+HIDDEN = np.r_[0:0x21, 0x7F:0xA1, 0xAD]
+BYTE_CHARACTERS[HIDDEN] = 256 + np.arange(len(HIDDEN))
+
 
 class PieceEncoder:
     """Encodes whole texts with a byte-level tokenizer, each distinct stretch
@@ -38,21 +52,28 @@ class PieceEncoder:
     The tokenizer never joins characters over a single space between two
     visible characters, so ids can be put together from such stretches. A text
     with any other white space around a space is encoded in one go.
+
+    Strings of special tokens in a text become those tokens, unless
+    ``plain_specials`` is set.
     """
 
-    def __init__(self, tokenizer_json: str):
+    def __init__(self, tokenizer_json: str, plain_specials: bool = False):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.tokenizer.encode_special_tokens = plain_specials
+        self.model = self.tokenizer.model
         # Every character of a byte-level token stands for one byte.
-        special = {i: len(t.content.encode()) for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        added = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.bytes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
         for token, i in self.tokenizer.get_vocab().items():
-            self.bytes[i] = special.get(i, len(token))
+            self.bytes[i] = len(added[i].encode()) if i in added else len(token)
+        self.special = [] if plain_specials else list(added.values())
         self.known: dict[str, bytes | None] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<i4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -63,8 +84,14 @@ class PieceEncoder:
         if len(self.known) > KEPT:
             self.known.clear()
         new = [p for p in pieces if p not in self.known]
-        self.known.update(dict.fromkeys(new))
-        plain = [p for p in new if p and p == p.strip()]
+        simple = [p for p in new if SIMPLE(p)]
+        for at in range(0, len(simple), JOINED):
+            self._learn_simple(simple[at:at + JOINED])
+        if len(simple) == len(new):
+            return
+        rest = [p for p in new if p not in self.known]
+        self.known.update(dict.fromkeys(rest))
+        plain = [p for p in rest if p and p == p.strip()]
         for at in range(0, len(plain), JOINED):
             part = plain[at:at + JOINED]
             ids, = self._encode([" " + " ".join(part)])
@@ -73,6 +100,27 @@ class PieceEncoder:
             raw, edges = ids.tobytes(), [0, *(4 * ends).tolist()]
             self.known.update(zip(part, [raw[a:b] for a, b in zip(edges, edges[1:])]))
 
+    def _learn_simple(self, pieces: list[str]) -> None:
+        """Give the words and marks of common pieces to the tokenizer's model one
+        by one, each distinct one once: its whole way costs several times more."""
+        text = " " + " ".join(pieces)
+        if any(s in text for s in self.special):
+            return
+        if len(self.parts) > KEPT:
+            self.parts.clear()
+        parts = PARTS(text)
+        new = [p for p in dict.fromkeys(parts) if p not in self.parts]
+        spelled = BYTE_CHARACTERS[np.frombuffer("\n".join(new).encode(), np.uint8)].tobytes().decode("utf-16-le")
+        for part, characters in zip(new, spelled.split(chr(BYTE_CHARACTERS[10]))):
+            self.parts[part] = array("i", [t.id for t in self.model.tokenize(characters)]).tobytes()
+        ids: list[bytes] = []
+        for part in parts:
+            if part[0] == " ":  # so begins each piece
+                ids.append(self.parts[part])
+            else:
+                ids[-1] += self.parts[part]
+        self.known.update(zip(pieces, ids, strict=True))
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in order, and how many there are per text."""
         pieces, codes, counts = split_at_spaces(texts)
