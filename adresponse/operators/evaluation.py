@@ -143,10 +143,13 @@ def score_bucket(score: Column) -> Column:
 
 def score_groups(df: DataFrame, score: str, label: str, groups: list[str] | None = None) -> DataFrame:
     """Positives and negatives per (groups, distinct score)."""
+    # A filter on the score itself would be pushed below its computation, which
+    # then runs once for the filter and again for the result.
     groups = groups or []
-    counted = (df.where(F.col(label).isNotNull() & F.col(score).isNotNull())
+    counted = (df.where(F.col(label).isNotNull())
                .groupBy(*groups, F.col(score).alias("score"))
-               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col(label).cast("boolean")).alias("pos")))
+               .agg(F.count(score).alias("n"), F.count_if(F.col(label).cast("boolean")).alias("pos"))
+               .where("n > 0"))
     return counted.select(*groups, "score", "pos", (F.col("n") - F.col("pos")).alias("neg"))
 
 

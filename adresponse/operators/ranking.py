@@ -15,32 +15,43 @@ from adresponse.operators.validation import require_columns
 
 
 def running_totals(df: DataFrame, bucket: Column, order: list[Column], values: dict[str, str],
-                   groups: list[str] | None = None) -> DataFrame:
+                   groups: list[str] | None = None, largest: dict[str, str] | None = None) -> DataFrame:
     """Add, per row, the totals of each value column over all rows strictly
-    before it in ``order``. ``values`` maps output name to input column. Totals
-    start anew in each of ``groups``.
+    before it in ``order``. ``values`` maps output name to input column, and
+    ``largest`` does so for columns whose maximum is wanted (NULL before the
+    first value). Totals start anew in each of ``groups``.
 
     ``bucket`` is an expression over the row that never falls along the order,
     such as the hour of a timestamp. Choose it so that a bucket's rows suit one
     task and there are far fewer buckets than rows. The order should be total
     (add a tie-breaker): the relative order of equal rows is arbitrary.
     """
-    groups = groups or []
+    groups, largest = groups or [], largest or {}
+    combine = {out: (F.sum, source) for out, source in values.items()} | {
+        out: (F.max, source) for out, source in largest.items()}
+
+    def over(window, name: str = "{}") -> list[Column]:
+        found = {out: f(source if name == "{}" else name.format(out)).over(window) for out, (f, source) in combine.items()}
+        return [found[out] if out in largest else F.coalesce(found[out], F.lit(0)) for out in combine]
+
     rows = df.withColumn("_bucket", bucket)
     in_bucket = Window.partitionBy(*groups, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    own = rows.select("*", *[F.coalesce(F.sum(source).over(in_bucket), F.lit(0)).alias(f"_own_{out}")
-                             for out, source in values.items()])
+    own = rows.select("*", *[c.alias(f"_own_{out}") for c, out in zip(over(in_bucket), combine)])
     named = [F.col(g).alias(f"_of_{g}") for g in groups]
     totals = rows.groupBy(*named, F.col("_bucket").alias("_place")).agg(*[
-        F.sum(source).alias(f"_total_{out}") for out, source in values.items()])
+        f(source).alias(f"_total_{out}") for out, (f, source) in combine.items()])
     # one row for each bucket
     keys = [f"_of_{g}" for g in groups]
     earlier = Window.partitionBy(*keys).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_place", *[
-        F.coalesce(F.sum(f"_total_{out}").over(earlier), F.lit(0)).alias(f"_earlier_{out}") for out in values])
+        c.alias(f"_earlier_{out}") for c, out in zip(over(earlier, "_total_{}"), combine)])
     same = [F.col(a).eqNullSafe(F.col(b)) for a, b in zip([*groups, "_bucket"], [*keys, "_place"])]
-    return own.join(offsets, same).select(
-        *df.columns, *[(F.col(f"_own_{out}") + F.col(f"_earlier_{out}")).alias(out) for out in values])
+
+    def joined(out: str) -> Column:
+        parts = F.col(f"_own_{out}"), F.col(f"_earlier_{out}")
+        return (F.greatest(*parts) if out in largest else parts[0] + parts[1]).alias(out)
+
+    return own.join(offsets, same).select(*df.columns, *map(joined, combine))
 
 
 def user_counts(df: DataFrame, user_col: str = "user") -> DataFrame:
