@@ -30,14 +30,38 @@ def with_numbers(df: DataFrame, name: str, first: Column, last: Column) -> DataF
             .drop("_from"))
 
 
+#: 64-bit words of the table that tells keys apart which occur once.
+FILTER_WORDS = 1 << 20
+
+
+def with_possible_copies(df: DataFrame) -> DataFrame:
+    """``df`` with a column ``_repeated``: false for most rows that have no
+    equal row, true for all others.
+
+    Equal rows have equal keys. Only hashes of the keys are shuffled, and those
+    that occur more than once set bits in a table of at most ``FILTER_WORDS``
+    rows, which is small enough to broadcast whatever the data. With very many
+    repeated keys more rows count as repeated, never fewer.
+    """
+    keyed = df.withColumn("_key", F.xxhash64(*([c for c in COPY_KEY if c in df.columns] or df.columns)))
+    word, bit = F.pmod("_key", F.lit(FILTER_WORDS)), F.pmod(F.shiftright("_key", 40), F.lit(64)).cast("int")
+    repeated = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    bits = repeated.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    marked = keyed.withColumn("_place", word).join(F.broadcast(bits), F.col("_place") == F.col("_word"), "left")
+    return marked.withColumn("_repeated", F.coalesce(F.getbit("_bits", bit) == 1, F.lit(False))).drop("_key", "_place", "_word", "_bits")
+
+
 def with_copy_number(df: DataFrame) -> DataFrame:
     """``df`` with a column ``copy`` that numbers equal rows from 1.
 
-    Copies are counted, with partial counts on the map side, and written out
-    again from their count, so they are never gathered.
+    Rows that have no equal pass as they are. Possible copies are counted, with
+    partial counts on the map side, and written out again from their count, so
+    they are never gathered.
     """
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    return with_numbers(counted, "copy", F.lit(1).cast("long"), F.col("_copies")).drop("_copies")
+    marked = with_possible_copies(df)
+    alone = marked.where("NOT _repeated").drop("_repeated").withColumn("copy", F.lit(1).cast("long"))
+    counted = marked.where("_repeated").groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    return alone.unionByName(with_numbers(counted, "copy", F.lit(1).cast("long"), F.col("_copies")).drop("_copies"))
 
 
 def _salt(purpose: str, seed: int) -> str:

@@ -29,6 +29,15 @@ def test_identical_copies_are_drawn_independently(spark):
     assert 450 < kept < 750
 
 
+def test_only_possible_copies_are_gathered(spark):
+    df = spark.range(20000).selectExpr("id AS impression_id", "id % 9 AS received_at", "id % 7 = 0 AS label")
+    copied = df.where("impression_id < 50")
+    marked = S.with_possible_copies(df.union(copied).union(copied))
+    assert marked.where("_repeated AND impression_id < 50").count() == 150
+    assert marked.where("_repeated").count() < 200
+    assert S.with_copy_number(df.union(copied).union(copied)).groupBy("copy").count().orderBy("copy").collect() == [(1, 20000), (2, 50), (3, 50)]
+
+
 def test_samples_do_not_depend_on_files(spark, data_root, tmp_path):
     from adresponse.plans import sampling
 
