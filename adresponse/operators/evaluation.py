@@ -219,15 +219,20 @@ def exact_auc(df: DataFrame, score: str, label: str, groups: list[str] | None =
 def binned_auc(df: DataFrame, score: str, label: str, bins: int = 1000) -> DataFrame:
     """AUC of an ROC curve reduced to at most ``bins`` score bins.
 
-    The distinct scores are numbered in order and cut into bins of equally many
-    scores. Within a bin, pairs count half, as on a straight curve segment; bins
-    of one score each give the exact area.
+    Bins hold about equally many rows, and rows of equal score stay together: a
+    score with more rows than that is a bin of its own. Within a bin, pairs
+    count half, as on a straight curve segment. With at most ``bins`` distinct
+    scores each has its own bin, which gives the exact area.
     """
-    g = kept_table(score_groups(df, score, label), "score_groups").withColumn("_one", F.lit(1))
+    g = kept_table(score_groups(df, score, label), "score_groups").select(
+        "*", (F.col("pos") + F.col("neg")).alias("rows"), F.lit(1).alias("_one"))
     ranked = running_totals(g, score_bucket(F.col("score")), [F.col("score").asc()],
-                            {"rank": "_one", "neg_before": "neg"})
-    n_scores = g.agg(F.count(F.lit(1))).scalar()
-    cum = ranked.groupBy(F.floor(F.col("rank") * bins / n_scores).alias("bin")).agg(
+                            {"rank": "_one", "rows_before": "rows", "neg_before": "neg"})
+    total = g.agg(F.struct(F.count(F.lit(1)).alias("scores"), F.sum("rows").alias("rows"))).scalar()
+    size = total["rows"] / F.lit(bins / 2)
+    few = total["scores"] <= bins
+    cum = ranked.groupBy(F.when(few, F.col("rank")).otherwise(F.floor(F.col("rows_before") / size)).alias("bin"),
+                         F.when(~few, F.col("rows") > size).alias("alone")).agg(
         F.sum("pos").alias("pos"), F.sum("neg").alias("neg"), F.min("neg_before").alias("neg_before"))
     dec = T.DecimalType(38, 0)
     agg = cum.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"),

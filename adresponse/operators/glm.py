@@ -69,7 +69,7 @@ def _stats_schema() -> T.StructType:
                          T.StructField("stats", T.ArrayType(T.DoubleType(), False), False)])
 
 
-def _pass(design: DataFrame, betas: np.ndarray, features_col: str, label_col: str,
+def likelihood_sums(design: DataFrame, betas: np.ndarray, features_col: str, label_col: str,
           group_col: str | None = None, model_groups: list | None = None):
     """One pass: per model, (G, g, deviance, n, sum_y) at coefficients ``betas``
     (models x width). With ``group_col``, model ``m`` only sees the rows whose
@@ -203,7 +203,7 @@ def fit_logit_models(design: DataFrame, models: list[list[int]], n_features: int
 
     # first pass at the intercept-only start: weights are constant per group
     distinct = list(dict.fromkeys(groups))
-    first = _pass(design, np.zeros((len(distinct), width)), features_col, label_col,
+    first = likelihood_sums(design, np.zeros((len(distinct), width)), features_col, label_col,
                   group_col if group_col else None, distinct if group_col else None)
     for i, f in enumerate(fits):
         j = distinct.index(groups[i])
@@ -226,7 +226,7 @@ def fit_logit_models(design: DataFrame, models: list[list[int]], n_features: int
         if not active:
             break
         betas = np.stack([fits[i].beta for i in active])
-        res = _pass(design, betas, features_col, label_col, group_col if group_col else None,
+        res = likelihood_sums(design, betas, features_col, label_col, group_col if group_col else None,
                     [groups[i] for i in active] if group_col else None)
         still = []
         for j, i in enumerate(active):

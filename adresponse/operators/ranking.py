@@ -62,13 +62,26 @@ def user_counts(df: DataFrame, user_col: str = "user") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n")))
 
 
+#: Names at which the users of one count are cut into buckets: 2 ** CUT_STEPS - 1 of them.
+CUT_STEPS = 12
+
+
+def name_bucket(name: Column, cuts: Column) -> Column:
+    """How many of the sorted ``cuts`` are at most ``name``, by halving."""
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(CUT_STEPS))])
+    return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(name >= F.get(cuts, at + step - 1), step).otherwise(0))
+
+
 def index_users(df: DataFrame, user_col: str = "user") -> DataFrame:
     """``(user, n, user_index)``: 0 for the most frequent user, ties broken by
     user in code-point order, indices without gaps."""
     counts = user_counts(df, user_col).withColumn("_one", F.lit(1))
-    # most users have few rows, so the users of one count are cut again by their first letters
-    bucket = F.struct(-F.col("n"), F.substring("user", 1, 2))
-    ranked = running_totals(counts, bucket, [F.col("n").desc(), F.col("user").asc()], {"user_index": "_one"})
+    # Most users have few rows, so the users of one count are cut again between
+    # names. The names with the smallest hashes are a fixed sample of all.
+    sample = counts.select("user").orderBy(F.xxhash64("user"), "user").limit((1 << CUT_STEPS) - 1)
+    cuts = sample.agg(F.array_sort(F.collect_list("user"))).scalar()
+    ranked = running_totals(counts.withColumn("_cuts", cuts), F.struct(-F.col("n"), name_bucket(F.col("user"), F.col("_cuts"))),
+                            [F.col("n").desc(), F.col("user").asc()], {"user_index": "_one"})
     return ranked.select("user", "n", F.col("user_index").cast("int").alias("user_index"))
 
 

@@ -24,7 +24,7 @@ from adresponse.plans.encoding import (
     VALID_IMPRESSION_FILTER, all_feature_codes_sql, assembled_features_sql,
 )
 from adresponse.session import output_path
-from adresponse.sources.sinks import write_predictions_csv
+from adresponse.sources.sinks import publish_predictions_csv
 from adresponse.sources.tables import read_impressions, read_table
 
 KEY = ["impression_id", "received_at"]
@@ -42,9 +42,10 @@ def _coded_predictions(spark: SparkSession, data_dir: str, model_id: int = 1) ->
 def decode_predictions(spark: SparkSession, data_dir: str, output_dir: str | None = None,
                        model_id: int = 1) -> DataFrame:
     """Score valid impressions with a fixed model, turn label and prediction
-    into booleans and write them as a CSV folder (header label,prediction)."""
+    into booleans and publish them as CSV (header label,prediction), in place of
+    what an earlier run has published there."""
     pred = _coded_predictions(spark, data_dir, model_id).select(*KEY, "label", "prediction")
-    write_predictions_csv(pred, output_path(spark, output_dir, "predictions"))
+    publish_predictions_csv(pred, output_path(spark, output_dir, "predictions"))
     return pred
 
 

@@ -26,7 +26,7 @@ from adresponse.plans.common import assembled, taxonomy
 from adresponse.plans.ingest import ingest_impression_json
 from adresponse.session import output_path
 from adresponse.sources.click_models import read_click_model, write_users, write_weights
-from adresponse.sources.sinks import write_predictions_csv, write_table
+from adresponse.sources.sinks import publish_predictions_csv, write_table
 from adresponse.sources.tables import read_impressions
 
 
@@ -91,7 +91,7 @@ def _evaluate(spark: SparkSession, train: DataFrame, test: DataFrame, n_total: i
         "label", "probability", "prediction").persist()
     try:
         decoded = scored.select(decode_flag("label").alias("label"), decode_flag("prediction").alias("prediction"))
-        write_predictions_csv(decoded, output_path(spark, output_dir, "test_predictions"))
+        publish_predictions_csv(decoded, output_path(spark, output_dir, "test_predictions"))
         coef = spark.createDataFrame(logistic.coefficient_rows(model), logistic.COEFFICIENT_SCHEMA)
         write_table(coef.select("term", "estimate"), output_path(spark, output_dir, "coefficients"))
         counts = ev.confusion_counts(scored).first().asDict()

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import datetime as dt
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
 
 from adresponse.session import scratch_path
 
+PREDICTION_SCHEMA = "label boolean, prediction boolean"
+
 
 def write_predictions_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write ``path``, a new folder, as CSV parts of ``label,prediction`` (booleans,
@@ -17,6 +22,25 @@ def write_predictions_csv(df: DataFrame, path: str, single_file: bool = False) -
     out.write.option("header", "true").csv(path)
 
 
+def publish_predictions_csv(df: DataFrame, path: str) -> None:
+    """Write predictions as a new release under ``path``, which may hold earlier
+    ones. ``published_predictions`` shows the new release from the moment it is
+    complete, and the one before until then. Nothing is removed."""
+    now = dt.datetime.now(dt.timezone.utc)
+    write_predictions_csv(df, f"{path.rstrip('/')}/release={now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}")
+
+
+def published_predictions(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete release of the predictions under ``path``."""
+    jvm = spark.sparkContext._jvm
+    complete = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/release=*/_SUCCESS")
+    found = complete.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(complete)
+    releases = sorted(str(f.getPath().getParent()) for f in found or [])
+    if not releases:
+        raise FileNotFoundError(f"no complete release of predictions under {path}")
+    return spark.read.schema(PREDICTION_SCHEMA).option("header", "true").csv(releases[-1])
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write a Parquet table to ``path``, a new folder."""
     w = df.write

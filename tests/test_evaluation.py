@@ -61,3 +61,14 @@ def test_negated_scores(spark):
     a = ev.exact_auc(df, "score", "label").collect()[0].auc
     b = ev.exact_auc(df, "neg", "label").collect()[0].auc
     assert a + b == pytest.approx(1.0)
+
+
+def test_binned_area_is_close_on_skewed_scores(spark):
+    """Half of the rows share one score, and clicks crowd above it."""
+    df = spark.range(60_000).selectExpr(
+        "IF(id % 2 = 0, 0.3, IF(id % 11 = 0, 0.3 + rand(3) / 1e6, rand(5) * 0.6)) AS score",
+        "rand(7) < IF(id % 11 = 0, 0.2, 0.01) AS label").cache()
+    exact = ev.exact_auc(df, "score", "label").first()["auc"]
+    assert abs(ev.binned_auc(df, "score", "label").first()["auc"] / exact - 1) < 0.005
+    few = df.selectExpr("floor(score * 500) AS score", "label")
+    assert ev.binned_auc(few, "score", "label").first()["auc"] == pytest.approx(ev.exact_auc(few, "score", "label").first()["auc"])

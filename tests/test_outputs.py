@@ -3,26 +3,33 @@
 import os
 
 from adresponse.plans import evaluation, inference, ingest, training
+from adresponse.sources.sinks import published_predictions
 
 
-def test_predictions_csv_has_header_and_booleans(spark, data_root, tmp_path):
+def test_second_run_replaces_the_published_predictions(spark, data_root, tmp_path):
     sf = f"{data_root}/sf0.001"
     out = str(tmp_path)
-    pred = evaluation.decode_predictions(spark, sf, output_dir=out)
-    parts = [f for f in os.listdir(f"{out}/predictions") if f.endswith(".csv")]
+    for model_id in (2, 1):
+        pred = evaluation.decode_predictions(spark, sf, output_dir=out, model_id=model_id)
+    releases = sorted(os.listdir(f"{out}/predictions"))
+    assert len(releases) == 2
+    newest = f"{out}/predictions/{releases[-1]}"
+    parts = [f for f in os.listdir(newest) if f.endswith(".csv")]
     assert parts
-    with open(f"{out}/predictions/{parts[0]}") as fh:
+    with open(f"{newest}/{parts[0]}") as fh:
         assert fh.readline().strip() == "label,prediction"
-    back = spark.read.option("header", "true").csv(f"{out}/predictions")
-    assert back.count() == pred.count()
-    assert {r[0] for r in back.select("prediction").distinct().collect()} <= {"true", "false"}
+    back = published_predictions(spark, f"{out}/predictions")
+    counted = pred.select("label", "prediction").groupBy("label", "prediction").count()
+    assert sorted(back.groupBy("label", "prediction").count().collect()) == sorted(counted.collect())
+    os.mkdir(f"{out}/predictions/release=99999999T000000")  # a run that has not finished
+    assert published_predictions(spark, f"{out}/predictions").count() == back.count()
 
 
 def test_click_program_writes_its_tables(spark, data_root, tmp_path):
     sf = f"{data_root}/sf0.001"
     out = str(tmp_path)
     m = training.train_and_evaluate_click_model(spark, sf, output_dir=out).first()
-    assert spark.read.option("header", "true").csv(f"{out}/test_predictions").count() == m.n_test
+    assert published_predictions(spark, f"{out}/test_predictions").count() == m.n_test
     coef = spark.read.parquet(f"{out}/coefficients")
     assert coef.columns == ["term", "estimate"] and coef.count() == 26
     assert spark.read.parquet(f"{out}/metrics").count() == 1

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from adresponse.operators import sampling as S
-from adresponse.operators.ranking import index_users, running_totals
+from adresponse.operators.ranking import index_users, name_bucket, running_totals
 
 
 def rows(spark, n=20000, parts=4):
@@ -86,6 +86,17 @@ def test_index_users_ties_and_gaps(spark):
     assert got == {"c": 0, "": 1, "a": 2, "b": 3}
 
 
+def test_users_that_share_a_prefix_spread_over_many_buckets(spark):
+    names = spark.range(100_000).select(F.format_string("user-%08d", "id").alias("user"))
+    cuts = names.where("xxhash64(user) % 25 = 0").agg(F.array_sort(F.collect_list("user")).alias("cuts"))
+    placed = names.crossJoin(cuts).select("user", name_bucket(F.col("user"), F.col("cuts")).alias("bucket"))
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min("user").alias("first")).orderBy("bucket").collect()
+    assert len(sizes) > 3000 and max(r.n for r in sizes) < 1000
+    assert [r["first"] for r in sizes] == sorted(r["first"] for r in sizes)
+    index = index_users(names).where("user IN ('user-00000000', 'user-00077777', 'user-00099999')")
+    assert sorted(r.user_index for r in index.collect()) == [0, 77777, 99999]
+
+
 def test_user_index_join_with_hot_users(spark):
     from pyspark.sql import Row
     from pyspark.sql import functions as F
