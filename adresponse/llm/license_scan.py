@@ -1,10 +1,10 @@
 """License statements in documents, by conditional compression.
 
-A notice is looked for anywhere in a text, however its lines are wrapped: where
-some words of a template stand unchanged, the wording around them is compared.
-A text that shares wording with a template becomes much smaller when it is
-compressed with the template as dictionary; where several templates fit the
-same words, the one that saves most counts.
+Around each word that speaks of a license, blocks of words are cut out, however
+the lines are wrapped. A block that shares wording with a template becomes much
+smaller when it is compressed with the template as dictionary. The templates
+that save most are then compared word by word, which confirms a statement and
+tells similar licenses apart.
 """
 
 from __future__ import annotations
@@ -93,6 +93,9 @@ CUES = (r"(?i)licen[sc]|permission|redistribut|public\s+domain|creative\s+common
         r"|(?-i:\b(?:MIT|ISC|BSD|GNU|Apache|Mozilla|Boost)\b)")
 #: Words that make another license of a notice when they are added to it.
 QUALIFIERS = {b"lesser", b"library", b"affero", b"nc", b"nd", b"sa", b"noncommercial", b"noderivatives", b"sharealike"}
+#: Level of compression, and the share of a template's length that it has to
+#: save of a block to be compared with it.
+LEVEL, LEAST_SAVED = 19, 0.08
 LINE_END = re.compile("\r\n|[\n\x0b\f\r\x85\u2028\u2029]")
 _ID = r"\(*[A-Za-z0-9][\w.+-]*\)*"
 #: A tag with one license or several.
@@ -103,41 +106,30 @@ class NoticeFinder:
     """Finds the wording of license templates in texts."""
 
     def __init__(self, notices: dict[str, list[str]], differing: float):
-        self.templates, self.savings, self.compressors = [], {}, {}
+        import zstandard
+
+        def compressor(words: str = ""):
+            known = zstandard.ZstdCompressionDict(words.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) if words else None
+            return zstandard.ZstdCompressor(level=LEVEL, write_checksum=False, write_content_size=False, dict_data=known)
+
+        self.plain = compressor()
+        #: Templates by the length of the blocks that are compressed with them.
+        self.templates: dict[int, list[tuple]] = {}
         for name, texts in sorted(notices.items()):
             for text in texts:
                 words = self.words(text)
                 n = len(words)
                 may_differ = max(int(differing * n), int(differing > 0 and n > 3))
-                # With so many words changed, one of one more pieces is still whole.
-                edges = [n * k // (may_differ + 1) for k in range(may_differ + 2)]
-                pieces = [(a, b" %b " % b" ".join(words[a:b])) for a, b in zip(edges, edges[1:])]
                 naming = {v + w for w in split_words(name) for v in (b"", b"v")}
-                self.templates.append((name, text, words, may_differ, pieces, naming))
+                spelled = b" ".join(words)
+                size = max(8, 1 << (n + may_differ - 1).bit_length())
+                self.templates.setdefault(size, []).append(
+                    (name, compressor(spelled.decode()), len(spelled), words, may_differ, naming, compressor(text)))
 
     @staticmethod
     def words(text: str) -> list[bytes]:
         return [w.replace(b"licence", b"license") for w in split_words(text)]
 
-    def saved(self, text: str, template: str) -> tuple[int, float]:
-        """Bytes, and share of its compressed size, that ``template`` saves of ``text``."""
-        import zstandard
-
-        if (text, template) not in self.savings:
-            if len(self.savings) > 100_000:
-                self.savings.clear()
-            if len(self.compressors) > 1000:
-                self.compressors.clear()
-            for words in ("", template):
-                if words not in self.compressors:
-                    known = zstandard.ZstdCompressionDict(words.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) if words else None
-                    self.compressors[words] = zstandard.ZstdCompressor(
-                        level=19, write_checksum=False, write_content_size=False, dict_data=known)
-            raw = text.encode("utf-8", "replace")
-            plain, less = (len(self.compressors[words].compress(raw)) for words in ("", template))
-            self.savings[text, template] = plain - less, 1 - less / plain
-        return self.savings[text, template]
-
     @staticmethod
     def compare(template: list[bytes], words: list[bytes]) -> tuple[int, int, list[bytes], list[bytes]]:
         """Where in ``words`` the template begins and ends, and the words
@@ -150,45 +142,68 @@ class NoticeFinder:
         new = [w for kind, _, _, a, b in changes if kind != "equal" and start <= a and b <= end for w in words[a:b]]
         return start, end, gone, new
 
+    def ranked(self, block: bytes, size: int) -> list[tuple]:
+        """The templates that make the block much smaller when it is compressed
+        with them as dictionary, those that save most of their own length first."""
+        alone = len(self.plain.compress(block))
+        shares = [((alone - len(t[1].compress(block))) / t[2], k) for k, t in enumerate(self.templates[size])]
+        return [self.templates[size][k] for share, k in sorted(shares, reverse=True) if share >= LEAST_SAVED]
+
+    def confirmed(self, template: tuple, words: list[bytes]) -> list[tuple[int, int, list[bytes], list[bytes]]]:
+        """Every place in ``words`` where the template's wording stands, with
+        the words missing from and added to it."""
+        _, _, _, wording, may_differ, naming, _ = template
+        found, rest = [], list(words)
+        while True:
+            match = difflib.SequenceMatcher(None, wording, rest, autojunk=False).find_longest_match()
+            if match.size * (may_differ + 1) < len(wording) - may_differ:
+                return found  # with so few words changed, a longer piece would be whole
+            low = max(match.b - match.a - may_differ, 0)
+            start, end, gone, new = self.compare(wording, rest[low:max(match.b - match.a, 0) + len(wording) + may_differ])
+            if len(gone) + len(new) <= may_differ and not naming & {*gone} and not QUALIFIERS & {*new}:
+                found.append((low + start, low + end, gone, new))
+                rest[low + start:low + end] = [b""] * (end - start)
+            else:
+                rest[match.b:match.b + match.size] = [b""] * match.size
+
     def find(self, text: str) -> list[dict]:
         """Every license statement of a text, in order."""
         lines = LINE_END.split(text)
         by_line = [self.words(line) for line in lines]
         before = [0, *accumulate(map(len, by_line))]
         words = [w for line in by_line for w in line]
-        joined = b" %b " % b" ".join(words)
-        found = []
-        for name, template, wording, may_differ, pieces, naming in self.templates:
-            places = set()
-            for offset, piece in pieces:
-                at = joined.find(piece)
-                counted = word = 0
-                while at >= 0:
-                    word += joined.count(b" ", counted, at)
-                    counted = at
-                    places.add(word - offset)
-                    at = joined.find(piece, at + 1)
-            for place in places:
-                low = max(place - may_differ, 0)
-                start, end, gone, new = self.compare(wording, words[low:max(place + len(wording) + may_differ, 0)])
-                if len(gone) + len(new) > may_differ or naming & {*gone} or QUALIFIERS & {*new}:
-                    continue
-                first, last = (bisect_right(before, low + k) - 1 for k in (start, end - 1))
-                statement = "\n".join(lines[first:last + 1])
-                size, share = self.saved(statement, template)
-                found.append((-size, len(gone) + len(new), name, low + start, low + end, {
-                    "line": first, "license": name, "saved": share, "statement": statement,
-                    "differences": [f"-{w.decode()}" for w in gone] + [f"+{w.decode()}" for w in new]}))
+        reached, cues = 0, set()
+        counted = 0
+        for cue in re.finditer(CUES, text):
+            counted += len(split_words(text[reached:cue.start()]))
+            reached = cue.start()
+            cues.add(counted)
+        found = {}
+        for size in self.templates:
+            # A notice with a cue lies whole in one of two blocks of twice its length.
+            for k in sorted({max(c // size - back, 0) for c in cues for back in (0, 1)}):
+                first = k * size
+                block = words[first:first + 2 * size]
+                for template in self.ranked(b" ".join(block), size):
+                    for start, end, gone, new in self.confirmed(template, block):
+                        found[template[0], first + start, first + end] = template, gone, new
+        rows = []
+        for (name, start, end), (template, gone, new) in found.items():
+            first, last = (bisect_right(before, at) - 1 for at in (start, end - 1))
+            statement = "\n".join(lines[first:last + 1])
+            alone, less = (len(c.compress(statement.encode("utf-8", "replace"))) for c in (self.plain, template[6]))
+            rows.append((less - alone, len(gone) + len(new), name, start, end, {
+                "line": first, "license": name, "saved": 1 - less / alone, "statement": statement,
+                "differences": [f"-{w.decode()}" for w in gone] + [f"+{w.decode()}" for w in new]}))
         taken, kept = [], []
-        for _, _, _, start, end, row in sorted(found, key=lambda f: f[:5]):
+        for _, _, _, start, end, row in sorted(rows, key=lambda f: f[:5]):
             if all(end <= a or b <= start for a, b in taken):
                 taken.append((start, end))
                 kept.append((start, row))
         for k, line in enumerate(lines):
             for tag in TAG.finditer(line):
                 for name in re.findall(r"[A-Za-z0-9][\w.+-]*", re.sub(r"(?i)\s(?:AND|OR|WITH\s+\S+)(?=\s|$)", " ", tag[1])):
-                    kept.append((before[k], {"line": k, "license": name, "statement": line, "differences": [],
-                                             "saved": self.saved(line, f"SPDX-License-Identifier: {name}")[1]}))
+                    kept.append((before[k], {"line": k, "license": name, "statement": line, "differences": [], "saved": None}))
         return [row for _, row in sorted(kept, key=lambda r: r[0])]
 
 
@@ -198,8 +213,8 @@ def license_statements(documents: DataFrame, notices: dict[str, list[str]] | Non
     license statement: the wording of a template, or a license in an SPDX tag.
 
     ``statement`` has the lines over which it runs, and ``line`` is the first.
-    ``saved`` is the share of their compressed size that the template saves,
-    and ``differences`` lists words missing (-) or added (+) against it, which
+    ``saved`` is the share of their compressed size that the template saves
+    (null for a tag), and ``differences`` lists words missing (-) or added (+) against it, which
     are at most ``differing`` of the template's words, or one in a short
     template, and never those that name the license. Of templates that fit the
     same words the one that saves most counts. Null and empty texts, and those

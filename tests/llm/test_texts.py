@@ -202,3 +202,24 @@ def test_quality_scores_held_out_documents(spark):
     assert np.mean([(rows[i] >= 0.5) == i % 2 for i in held]) > 0.95
     assert len(rows) == len(texts) and all(0 <= s <= 1 for s in rows.values())
     assert byte_cnn.fit_quality(table, labels.where("quality = 1")) is None
+
+
+def test_compression_picks_the_templates_to_compare():
+    """Notices among other words, with as many words changed as may differ."""
+    rng = random.Random(9)
+    finder = license_scan.NoticeFinder(license_scan.NOTICES, 0.1)
+    noise = lambda n: [bytes(rng.choices(b"abcdeghilnorstu", k=rng.randint(2, 9))) for _ in range(n)]
+    picked = total = 0
+    for size, templates in finder.templates.items():
+        assert finder.ranked(b" ".join(noise(2 * size)), size) == []
+        for template in templates:
+            words = list(template[3])
+            for k in rng.sample(range(len(words)), template[4]):
+                words[k] = b"xyzzy"
+            before = rng.randint(0, 2 * size - len(words))
+            block = noise(before) + words + noise(2 * size - len(words) - before)
+            found = finder.ranked(b" ".join(block), size)
+            picked, total = picked + (template in found), total + 1
+            if not template[4]:
+                assert found[0][3] == template[3]
+    assert picked >= 0.98 * total
