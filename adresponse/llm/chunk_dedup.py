@@ -144,16 +144,19 @@ def without_spans(text: Column, spans: Column) -> Column:
     return F.when(spans.isNull(), text).otherwise(F.array_join(parts, ""))
 
 
-def remove_repeats(documents: DataFrame, min_words: int = 20) -> DataFrame:
+def remove_repeats(documents: DataFrame, min_words: int = 20, spans_column: str | None = "removed") -> DataFrame:
     """``documents`` with each repeated passage kept only in the document with
-    the smallest doc_id that has it, and a column ``removed`` with the spans
-    taken out of the text (null: none).
+    the smallest doc_id that has it, and a column ``spans_column`` with the spans
+    taken out of the text (null: none). It replaces a column of that name;
+    without a name the columns stay as they are.
 
     A passage counts from ``min_words`` words in whole chunks; a few words at
-    either end of a repeated passage share a chunk with other text and stay. Repeats within one document stay, and so do rows without a
-    doc_id or text. Rows with the same doc_id count as one document. Other
+    either end of a repeated passage share a chunk with other text and stay. Repeats within one
+    document stay, and so do rows without a doc_id or text. Rows with the same doc_id count as one document. Other
     columns are kept as they are.
     """
-    spans = repeated_spans(documents, min_words).select(F.col("doc_id").alias("_doc"), F.col("spans").alias("removed"))
-    return (documents.drop("removed").join(spans, F.col("doc_id") == F.col("_doc"), "left").drop("_doc")
-            .withColumn("text", without_spans(F.col("text"), F.col("removed"))))
+    spans = repeated_spans(documents, min_words).select(F.col("doc_id").alias("_doc"), F.col("spans").alias("_spans"))
+    found = documents.join(spans, F.col("doc_id") == F.col("_doc"), "left").withColumn("text", without_spans(F.col("text"), F.col("_spans")))
+    if spans_column:
+        return found.drop(spans_column, "_doc").withColumnRenamed("_spans", spans_column)
+    return found.select(*documents.columns)

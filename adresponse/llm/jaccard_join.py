@@ -89,7 +89,7 @@ def _runs(sorted_values: np.ndarray) -> tuple[list, list, list]:
 
 
 def signatures(documents: DataFrame, size: int) -> DataFrame:
-    """``(id, d1, d2, keys)``: a digest of each text's words, and a key for
+    """``(id, hash, d1, d2, keys)``: a digest of each text's words, and a key for
     each band of its MinHash values. Both are null for a text without words."""
 
     def sign(batches):
@@ -108,12 +108,12 @@ def signatures(documents: DataFrame, size: int) -> DataFrame:
             empty = pa.array(~some)
             offsets = pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], *(pa.array(digests[:, k], mask=~some) for k in (0, 1)),
+                [batch["id"], batch["hash"], *(pa.array(digests[:, k], mask=~some) for k in (0, 1)),
                  pa.ListArray.from_arrays(offsets, pa.array(keys.ravel().view(np.int64)), mask=empty)],
-                ["id", "d1", "d2", "keys"])
+                ["id", "hash", "d1", "d2", "keys"])
 
-    return documents.select(F.col("doc_id").alias("id"), "text").mapInArrow(
-        sign, "id long, d1 long, d2 long, keys array<long>")
+    return documents.select(F.col("doc_id").alias("id"), F.xxhash64("text").alias("hash"), "text").mapInArrow(
+        sign, "id long, hash long, d1 long, d2 long, keys array<long>")
 
 
 def near_duplicates(documents: DataFrame, size: int = 5, threshold: float = 0.8,

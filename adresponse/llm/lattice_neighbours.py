@@ -75,7 +75,7 @@ def lattice_keys(vectors: np.ndarray, tables: int = TABLES, probes: int = PROBES
 
 
 def signatures(embeddings: DataFrame) -> DataFrame:
-    """``(id, d1, d2, keys)`` with a digest and the lattice keys of each
+    """``(id, hash, d1, d2, keys)`` with a digest and the lattice keys of each
     vector; null for vectors that have no direction."""
     width = TABLES * (1 + PROBES)
 
@@ -100,12 +100,12 @@ def signatures(embeddings: DataFrame) -> DataFrame:
                     keys[rows] = lattice_keys(x / np.linalg.norm(x, axis=1, keepdims=True))
             offsets = pa.array(np.arange(n + 1, dtype=np.int32) * width)
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], *(pa.array(digests[:, k], mask=~usable) for k in (0, 1)),
+                [batch["id"], batch["hash"], *(pa.array(digests[:, k], mask=~usable) for k in (0, 1)),
                  pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()), mask=pa.array(~usable))],
-                ["id", "d1", "d2", "keys"])
+                ["id", "hash", "d1", "d2", "keys"])
 
-    return embeddings.select(F.col("vec_id").alias("id"), "embedding").mapInArrow(
-        sign, "id long, d1 long, d2 long, keys array<long>")
+    return embeddings.select(F.col("vec_id").alias("id"), F.xxhash64("embedding").alias("hash"), "embedding").mapInArrow(
+        sign, "id long, hash long, d1 long, d2 long, keys array<long>")
 
 
 def compare_vectors(threshold: float):

@@ -88,12 +88,16 @@ def smallest_reachable(linked: np.ndarray, ids: np.ndarray) -> np.ndarray:
 
 
 def linked_rows(items: DataFrame, values: DataFrame, compare: Compare, block_rows: int = BLOCK_ROWS) -> DataFrame:
-    """``(id, links, root)`` rows for the rows of ``items(id, copies, keys)``
+    """``(id, links, root)`` rows for the rows of ``items(id, hash, copies, keys)``
     that are linked to others: the number of rows linked in one cell, copies
     counted, and the smallest id reached there. An id has a row for each cell
-    in which it has links; ``values(id, value)`` holds what is compared.
+    in which it has links; ``values(id, value)`` holds what is compared, and
+    ``hash`` tells the values of a repeated id apart.
     """
-    placed = (shared_buckets(items).join(items.select("id", "copies"), "id").join(values, "id")
+    # Repeated rows give equal pairs of id and value, which already lie side by side here.
+    valued = (items.select("id", "hash", "copies").join(values.withColumn("hash", F.xxhash64("value")), ["id", "hash"])
+              .dropDuplicates(["id", "hash"]))
+    placed = (shared_buckets(items).join(valued, "id")
               .select("id", "copies", "value", F.col("places.key").alias("keys"), F.explode("places").alias("p"))
               .select("*", F.ceil(F.col("p.n") / block_rows).cast("int").alias("blocks"))
               .withColumn("mine", F.pmod(F.xxhash64("id", "p.key"), F.col("blocks")).cast("int"))
@@ -156,7 +160,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 def similarity_classes(signed: DataFrame, values: DataFrame, compare: Compare) -> DataFrame:
     """``(id, class_id, n_links, kept)`` for every row of
-    ``signed(id, d1, d2, keys)``.
+    ``signed(id, hash, d1, d2, keys)``, where ``hash`` is that of the row's value.
 
     Rows with equal digests ``d1, d2`` are copies: one of them takes part in
     the comparison for all, and each links to the others. ``class_id`` is the
@@ -165,7 +169,9 @@ def similarity_classes(signed: DataFrame, values: DataFrame, compare: Compare) -
     """
     signed = written(signed, "signed")
     classes = (signed.where("d1 is not null").groupBy("d1", "d2")
-               .agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies"), F.any_value("keys").alias("keys")))
+               .agg(F.min(F.when(F.col("id").isNotNull(), F.struct("id", "hash"))).alias("first"),
+                    F.count(F.lit(1)).alias("copies"), F.any_value("keys").alias("keys"))
+               .select("d1", "d2", "first.*", "copies", "keys"))
     found = written(linked_rows(classes.where("id is not null"), values, compare), "links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     reached = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))

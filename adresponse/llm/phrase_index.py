@@ -13,6 +13,7 @@ import itertools
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,11 +25,12 @@ SEGMENT_WORDS = 1_000_000
 #: Phrases sent to the tasks at once.
 BLOCK_PHRASES = 50_000
 
-SEGMENT = "doc_ids binary, lengths binary, terms binary, counts binary, gaps binary"
+MATCH = "row long, doc_id long, item_id string, start long, end long"
+SEGMENT = "first long, doc_ids binary, lengths binary, terms binary, counts binary, gaps binary"
 
 
-def segment(doc_ids: list[int], texts: list[list[bytes]]) -> dict:
-    """The index of some documents. Positions run through all of them, with
+def segment(first_row: int, doc_ids: list[int], texts: list[list[bytes]]) -> dict:
+    """The index of some documents, whose rows are numbered from ``first_row``. Positions run through all of them, with
     one left free after each document so that no phrase crosses over."""
     lengths = np.fromiter(map(len, texts), np.int64, len(texts))
     coded = pa.array(itertools.chain.from_iterable(texts), pa.binary()).dictionary_encode()
@@ -40,7 +42,7 @@ def segment(doc_ids: list[int], texts: list[list[bytes]]) -> dict:
     gaps = np.diff(listed, prepend=0)
     first = np.cumsum(counts) - counts
     gaps[first] = listed[first]
-    return {"doc_ids": np.array(doc_ids, "<i8").tobytes(), "lengths": lengths.astype("<i4").tobytes(),
+    return {"first": first_row, "doc_ids": np.array(doc_ids, "<i8").tobytes(), "lengths": lengths.astype("<i4").tobytes(),
             "terms": b" ".join(coded.dictionary.to_pylist()), "counts": counts.astype("<i4").tobytes(),
             "gaps": gaps.astype("<i4").tobytes()}
 
@@ -51,32 +53,36 @@ def build_index(documents: DataFrame) -> DataFrame:
 
     def build(batches):
         doc_ids, texts, words = [], [], 0
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
                 doc_ids.append(doc_id)
                 texts.append(split_words(text))
                 words += len(texts[-1])
                 if words >= SEGMENT_WORDS:
-                    yield pa.RecordBatch.from_pylist([segment(doc_ids, texts)])
+                    yield pa.RecordBatch.from_pylist([segment(row, doc_ids, texts)])
+                    row += len(doc_ids)
                     doc_ids, texts, words = [], [], 0
         if doc_ids:
-            yield pa.RecordBatch.from_pylist([segment(doc_ids, texts)])
+            yield pa.RecordBatch.from_pylist([segment(row, doc_ids, texts)])
 
     rows = documents.where("doc_id is not null").select("doc_id", "text").mapInArrow(build, SEGMENT)
     return written(rows, "phrase-index", compression="zstd")
 
 
 def document_lengths(index: DataFrame) -> DataFrame:
-    """``(doc_id, n_words)`` of every document in the index."""
+    """``(row, doc_id, n_words)`` of every document in the index; ``row`` is its
+    own also where documents share an id."""
 
     def unpack(batches):
         for batch in batches:
-            for doc_ids, lengths in zip(batch["doc_ids"].to_pylist(), batch["lengths"].to_pylist()):
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(doc_ids, "<i8")),
+            for first, doc_ids, lengths in zip(*(batch[c].to_pylist() for c in ("first", "doc_ids", "lengths"))):
+                doc_ids = np.frombuffer(doc_ids, "<i8")
+                yield pa.RecordBatch.from_arrays([pa.array(first + np.arange(len(doc_ids))), pa.array(doc_ids),
                                                   pa.array(np.frombuffer(lengths, "<i4").astype(np.int64))],
-                                                 ["doc_id", "n_words"])
+                                                 ["row", "doc_id", "n_words"])
 
-    return index.select("doc_ids", "lengths").mapInArrow(unpack, "doc_id long, n_words long")
+    return index.select("first", "doc_ids", "lengths").mapInArrow(unpack, "row long, doc_id long, n_words long")
 
 
 def phrases(items: DataFrame, size: int = 13) -> DataFrame:
@@ -116,11 +122,12 @@ def occurrences(lists: list[np.ndarray], slop: int) -> np.ndarray:
 
 
 def search(index: DataFrame, wanted: DataFrame, slop: int = 0) -> DataFrame:
-    """``(doc_id, item_id, start, end)``: the stretches of words in which phrases
+    """``(row, doc_id, item_id, start, end)``: the stretches of words in which phrases
     of an item occur, those that touch or overlap joined.
 
     The phrases go to the tasks in blocks of about ``BLOCK_PHRASES``, each of
-    which reads the index once.
+    which reads the index once. With several blocks each one's matches are
+    written before the next is fetched, so the driver holds one at a time.
     """
     wanted = written(wanted, "phrases")
     blocks = -(-wanted.count() // BLOCK_PHRASES)
@@ -129,10 +136,11 @@ def search(index: DataFrame, wanted: DataFrame, slop: int = 0) -> DataFrame:
         # A block has a bounded number of phrases, whatever the size of the set.
         rows = wanted.where(F.pmod(F.xxhash64("item_id", F.floor(F.col("place") / 1000)), F.lit(blocks)) == block)
         part = index.mapInArrow(_searcher(rows.orderBy("item_id", "place").collect(), slop),
-                                "doc_id long, item_id string, start long, end long")
+                                MATCH)
+        part = written(part, "matches") if blocks > 1 else part
         found = part if found is None else found.union(part)
     if found is None:
-        return index.sparkSession.createDataFrame([], "doc_id long, item_id string, start long, end long")
+        return index.sparkSession.createDataFrame([], MATCH)
     return found
 
 
@@ -197,9 +205,9 @@ def _find(part: dict, terms: pa.Array, table: np.ndarray, items: list, slop: int
     first = np.flatnonzero(fresh)
     last = np.append(first[1:], len(low)) - 1
     doc_ids = np.frombuffer(part["doc_ids"], "<i8")
-    yield pa.RecordBatch.from_arrays([pa.array(doc_ids[doc[first]]), pa.array(name[first].tolist(), pa.string()),
+    yield pa.RecordBatch.from_arrays([pa.array(part["first"] + doc[first]), pa.array(doc_ids[doc[first]]), pa.array(name[first].tolist(), pa.string()),
                                       pa.array(low[first]), pa.array(reach[last])],
-                                     ["doc_id", "item_id", "start", "end"])
+                                     ["row", "doc_id", "item_id", "start", "end"])
 
 
 def overlaps(documents: DataFrame, items: DataFrame, size: int = 13, share: float = 0.05) -> DataFrame:
@@ -209,22 +217,23 @@ def overlaps(documents: DataFrame, items: DataFrame, size: int = 13, share: floa
     doc_id: its words, those inside an occurrence of ``size`` consecutive words
     of an item (or of a whole shorter item), the sorted ids of these items as
     strings, and whether the hit words are at least ``share`` of all. Texts
-    that are null or have no words are clean. Rows that repeat a doc_id with
-    the same text count once each; items without an id are left out.
+    that are null or have no words are clean. Rows that repeat a doc_id are
+    judged each on its own text; items without an id are left out.
     """
     index = build_index(documents)
     found = written(search(index, phrases(items, size)).distinct(), "stretches")
-    by_start = Window.partitionBy("doc_id").orderBy("start", "end")
+    by_start = Window.partitionBy("row").orderBy("start", "end")
     reached = F.coalesce(F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     hits = (found.withColumn("fresh", F.greatest(F.lit(0), F.col("end") - F.greatest("start", reached)))
-            .groupBy("doc_id").agg(F.sum("fresh").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("items")))
-    return (document_lengths(index).join(hits, "doc_id", "left")
+            .groupBy("row").agg(F.sum("fresh").alias("n_hit"), F.array_sort(F.collect_set("item_id")).alias("items")))
+    return (document_lengths(index).join(hits, "row", "left")
             .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"))
             .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= share * F.col("n_words") - 1e-9)))
 
 
 def drop_contaminated(documents: DataFrame, items: DataFrame, **options) -> DataFrame:
-    """``documents`` without the contaminated ones; see ``overlaps``."""
+    """``documents`` without the contaminated ones; see ``overlaps``. Rows that
+    share a doc_id go together."""
     gone = overlaps(documents, items, **options).where("contaminated").select(F.col("doc_id").alias("_gone"))
     return documents.join(gone, F.col("doc_id") == F.col("_gone"), "left_anti")

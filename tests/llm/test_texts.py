@@ -84,6 +84,21 @@ def test_overlaps_equal_brute_force(spark):
     assert phrase_index.overlaps(docs(spark, []), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_rows_that_share_an_id_keep_their_own_hits(spark):
+    rows = [(1, "a b c d x y z"), (1, "x y z"), (2, None)]
+    items = spark.createDataFrame([(i, f"{w} {w}{w}") for i, w in enumerate("pqrs")] + [(9, "b c d")], "item_id long, text string")
+    found = phrase_index.overlaps(spark.createDataFrame(rows, "doc_id long, text string"), items, size=3)
+    assert sorted((r.doc_id, r.n_words, r.n_hit) for r in found.collect()) == [(1, 3, 0), (1, 7, 3), (2, 0, 0)]
+
+
+def test_repeats_leave_other_columns_alone(spark):
+    text = " ".join(f"word{i}" for i in range(200))
+    df = spark.createDataFrame([(1, text, "mine"), (2, "before " + text, "too")], "doc_id long, text string, removed string")
+    out = {r.doc_id: r for r in chunk_dedup.remove_repeats(df, spans_column=None).collect()}
+    assert out[1].removed == "mine" and out[2].removed == "too" and len(out[2].text) < 100
+    assert chunk_dedup.remove_repeats(df).where("removed IS NULL").count() == 1
+
+
 def test_loose_phrases():
     lists = [np.array([3, 20]), np.array([5, 22]), np.array([6])]
     assert phrase_index.occurrences(lists, 0).tolist() == []

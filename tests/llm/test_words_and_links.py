@@ -62,6 +62,17 @@ def test_near_duplicates_of_odd_tables(spark):
     assert got == [(3, 3, 2), (3, 3, 2), (4, 4, 0), (None, 3, 2)]
 
 
+def test_repeated_rows_with_near_neighbours(spark):
+    text = " ".join(WORDS * 2)
+    near = text.replace("ba", "bo", 1)
+    rows = [(3, text), (3, text), (7, near), (8, "something else entirely"), (9, near), (9, near)]
+    got = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in got) == [(3, 3, 4), (3, 3, 4), (7, 3, 4), (8, 8, 0), (9, 3, 4), (9, 3, 4)]
+    vectors = [(3, [1.0, 0.0, 0.1]), (3, [1.0, 0.0, 0.1]), (7, [1.0, 0.01, 0.1]), (8, [0.0, 1.0, 0.0])]
+    got = near_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<float>")).collect()
+    assert sorted((r.vec_id, r.component_id, r.n_links) for r in got) == [(3, 3, 2), (3, 3, 2), (7, 3, 2), (8, 8, 0)]
+
+
 def test_pruning_keeps_likely_pairs():
     for compared in (16, 96):
         least = fewest_matches(compared, 0.8, 1e-6)
