@@ -22,7 +22,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """With each repeated passage in one document only."""
-    return chunk_dedup.remove_repeats(docs).select(*docs.columns)
+    return chunk_dedup.remove_repeats(docs, spans_column=None)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
