@@ -94,10 +94,11 @@ def linked_rows(items: DataFrame, values: DataFrame, compare: Compare, block_row
     in which it has links; ``values(id, value)`` holds what is compared, and
     ``hash`` tells the values of a repeated id apart.
     """
-    # Repeated rows give equal pairs of id and value, which already lie side by side here.
-    valued = (items.select("id", "hash", "copies").join(values.withColumn("hash", F.xxhash64("value")), ["id", "hash"])
-              .dropDuplicates(["id", "hash"]))
-    placed = (shared_buckets(items).join(valued, "id")
+    # Repeated rows give equal pairs of id and value, which the join has put side
+    # by side. As a plain filter the comparison of hashes needs no other shuffle.
+    of_value = F.col("hash").bitwiseXOR(F.xxhash64("value")) == 0
+    placed = (shared_buckets(items).join(items.select("id", "hash", "copies"), "id").join(values, "id").where(of_value)
+              .dropDuplicates(["id", "hash"])
               .select("id", "copies", "value", F.col("places.key").alias("keys"), F.explode("places").alias("p"))
               .select("*", F.ceil(F.col("p.n") / block_rows).cast("int").alias("blocks"))
               .withColumn("mine", F.pmod(F.xxhash64("id", "p.key"), F.col("blocks")).cast("int"))
