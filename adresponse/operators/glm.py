@@ -70,16 +70,20 @@ def _stats_schema() -> T.StructType:
 
 
 def likelihood_sums(design: DataFrame, betas: np.ndarray, features_col: str, label_col: str,
-          group_col: str | None = None, model_groups: list | None = None):
+          group_col: str | None = None, model_groups: list | None = None,
+          columns: list[list[int]] | None = None):
     """One pass: per model, (G, g, deviance, n, sum_y) at coefficients ``betas``
     (models x width). With ``group_col``, model ``m`` only sees the rows whose
-    group equals ``model_groups[m]`` (None: all rows)."""
+    group equals ``model_groups[m]`` (None: all rows). With ``columns``, only the
+    entries of ``columns[m]`` are computed for it, and the others are 0."""
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.stat import Summarizer
 
     m_count, width = betas.shape
     B = np.asarray(betas, dtype="float64")
     groups = list(model_groups) if model_groups is not None else [None] * m_count
+    whole = list(range(width))
+    used = [sorted(c) for c in columns] if columns is not None else [whole] * m_count
 
     def partial(batches):
         G = np.zeros((m_count, width, width))
@@ -106,10 +110,13 @@ def likelihood_sums(design: DataFrame, betas: np.ndarray, features_col: str, lab
                 Xs, ys = X[sel], y[sel]
                 if len(ys) == 0:
                     continue
-                eta = Xs @ B[m]
+                c = used[m]
+                if c != whole:
+                    Xs = Xs[:, c]
+                eta = Xs @ B[m, c]
                 mu = 1.0 / (1.0 + np.exp(-eta))
-                G[m] += (Xs * (mu * (1.0 - mu))[:, None]).T @ Xs
-                g[m] += (ys - mu) @ Xs
+                G[m][np.ix_(c, c)] += (Xs * (mu * (1.0 - mu))[:, None]).T @ Xs
+                g[m, c] += (ys - mu) @ Xs
                 dev[m] += 2.0 * (np.logaddexp(0.0, eta) - ys * eta).sum()
                 n[m] += len(ys)
                 sy[m] += ys.sum()
@@ -181,17 +188,28 @@ def null_deviance(n: int, n_pos: int) -> float:
     return dev
 
 
+def start_sums(design: DataFrame, n_features: int, features_col: str = "features", label_col: str = "label",
+               group_col: str | None = None, groups: list | None = None) -> dict:
+    """The sums from which every fit on ``design`` starts, by group (None: all
+    rows). They are the same for all models."""
+    groups = groups or [None]
+    sums = likelihood_sums(design, np.zeros((len(groups), n_features + 1)), features_col, label_col, group_col, groups)
+    return {groups[j]: found for j, found in sums.items()}
+
+
 def fit_logit_models(design: DataFrame, models: list[list[int]], n_features: int,
                      features_col: str = "features", label_col: str = "label",
                      max_iter: int = 25, tol: float = 1e-8,
                      start: list[np.ndarray] | None = None,
-                     group_col: str | None = None, groups: list | None = None) -> list[LogitFit]:
+                     group_col: str | None = None, groups: list | None = None,
+                     first: dict | None = None) -> list[LogitFit]:
     """Fit every model (a list of design columns; the intercept, 0, is added
     when missing) by maximum likelihood on ``design`` rows of a numeric
     feature array and a 0/1 label. With ``group_col``, model ``i`` is fitted
     on the rows whose group equals ``groups[i]`` only, so one batch can fit
     the same model for many groups. Persist ``design`` first when it is
-    costly to recompute: it is scanned once per iteration."""
+    costly to recompute: it is scanned once per iteration, and once before
+    unless the ``start_sums`` of an earlier call are given as ``first``."""
     width = n_features + 1
     groups = list(groups) if groups is not None else [None] * len(models)
     fits = []
@@ -202,15 +220,13 @@ def fit_logit_models(design: DataFrame, models: list[list[int]], n_features: int
         return fits
 
     # first pass at the intercept-only start: weights are constant per group
-    distinct = list(dict.fromkeys(groups))
-    first = likelihood_sums(design, np.zeros((len(distinct), width)), features_col, label_col,
-                  group_col if group_col else None, distinct if group_col else None)
+    if first is None:
+        first = start_sums(design, n_features, features_col, label_col, group_col, list(dict.fromkeys(groups)))
     for i, f in enumerate(fits):
-        j = distinct.index(groups[i])
-        if j not in first or first[j][3] == 0:
+        if groups[i] not in first or first[groups[i]][3] == 0:
             f.aliased = list(f.columns)
             continue
-        G0, _, _, n, n_pos = first[j]
+        G0, _, _, n, n_pos = first[groups[i]]
         f.n, f.n_pos, f.null_deviance = n, n_pos, null_deviance(n, n_pos)
         f.aliased = _aliased_columns(G0, f.columns)
         ybar = n_pos / n
@@ -227,7 +243,7 @@ def fit_logit_models(design: DataFrame, models: list[list[int]], n_features: int
             break
         betas = np.stack([fits[i].beta for i in active])
         res = likelihood_sums(design, betas, features_col, label_col, group_col if group_col else None,
-                    [groups[i] for i in active] if group_col else None)
+                    [groups[i] for i in active] if group_col else None, [fits[i].used for i in active])
         still = []
         for j, i in enumerate(active):
             f = fits[i]

@@ -227,13 +227,14 @@ def backward_path(design: DataFrame, fit: glm.LogitFit):
     """Backward elimination by AIC from the model ``fit``. Each round fits every
     one-feature-removed candidate together, warm-started from the current
     model. Returns the path rows and the final fit."""
+    first = glm.start_sums(design, N_FEATURES)
     current = [c for c in fit.columns if c != 0]
     path = [(0, None, len(current), fit.aic)]
     step = 0
     while current:
         candidates = [[c for c in current if c != drop] for drop in current]
         starts = [fit.beta.copy() for _ in current]
-        fits = glm.fit_logit_models(design, candidates, N_FEATURES, start=starts)
+        fits = glm.fit_logit_models(design, candidates, N_FEATURES, start=starts, first=first)
         best = min(range(len(current)), key=lambda i: (round(fits[i].aic, 6), current[i]))
         # Equal models differ by the tolerance of their fits.
         if not fits[best].aic < fit.aic - AIC_TOLERANCE:

@@ -18,7 +18,7 @@ from adresponse.operators.dedupe import latest_by, latest_versions
 from adresponse.operators.validation import quarantined_rows
 from adresponse.session import output_path
 from adresponse.sources.landing import TYPED_COLUMNS, type_landed_lines
-from adresponse.sources.sinks import write_table
+from adresponse.sources.sinks import kept_table, write_table
 from adresponse.sources.tables import read_impressions, read_table
 
 LANDED_COLUMNS = ["file_name", "line_no", *TYPED_COLUMNS]
@@ -51,18 +51,20 @@ def ingest_quality_by_file(spark: SparkSession, data_dir: str, output_dir: str |
     (in file_name, line_no order, across files).
 
     Repeats are counted per (text, file) after a partial aggregation, so a
-    line text repeated everywhere never sends all its copies to one task.
+    line text repeated everywhere never sends all its copies to one task. Lines
+    are parsed once; what the report needs of them is kept.
     """
     raw = read_table(spark, data_dir, "impression_json")
-    typed = type_landed_lines(raw, keep=["file_name", "line_no", "line"])
-    valid = F.size("reasons") == 0
+    typed = kept_table(type_landed_lines(raw, keep=["file_name", "line_no", "line"]).select(
+        "file_name", "line_no", "impression_id", F.sha2("line", 256).alias("text"),
+        (F.size("reasons") == 0).alias("valid")), "landed_lines")
+    valid = F.col("valid")
     per_file = typed.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(valid).alias("valid_lines"),
         F.count_if(~valid).alias("invalid_lines"),
         F.count_distinct(F.when(valid, F.col("impression_id"))).alias("distinct_ids"))
-    text_key = F.sha2(F.col("line"), 256)
     per_text_file = (typed.where(valid)
-                     .groupBy(text_key.alias("text"), "file_name")
+                     .groupBy("text", "file_name")
                      .agg(F.count(F.lit(1)).alias("c"), F.min("line_no").alias("first_line")))
     first = per_text_file.groupBy("text").agg(F.min("file_name").alias("first_file"))
     repeats = (per_text_file.join(first, "text")
@@ -106,8 +108,9 @@ def merged_impressions(table: DataFrame, batch: DataFrame) -> DataFrame:
 
 def merge_impression_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate the landed batch (quarantining bad lines), upsert its valid
-    rows into the impression table and write the merged table."""
-    typed = typed_batch(spark, data_dir)
+    rows into the impression table and write the merged table. Lines are parsed
+    once for both."""
+    typed = kept_table(typed_batch(spark, data_dir), "landed_lines")
     write_table(typed.where(F.size("reasons") > 0).select("file_name", "line_no", "reasons"),
                 output_path(spark, output_dir, "batch_quarantine"))
     batch = typed.where(F.size("reasons") == 0)

@@ -68,6 +68,16 @@ def test_batch_equals_single_fits(sample):
     assert batch[0].deviance >= batch[1].deviance >= batch[2].deviance
 
 
+def test_fits_from_earlier_start_sums_are_equal(sample):
+    df, _, _ = sample
+    models = [[0, 2], [0, 1, 3]]
+    again = glm.fit_logit_models(df, models, 5, first=glm.start_sums(df, 5))
+    for a, b in zip(again, glm.fit_logit_models(df, models, 5)):
+        assert (a.n, a.n_pos, a.aliased) == (b.n, b.n_pos, b.aliased)
+        np.testing.assert_allclose(a.beta, b.beta, rtol=1e-9)
+        assert a.beta[[c for c in range(6) if c not in a.columns]].tolist() == [0.0] * (6 - len(a.columns))
+
+
 def test_two_group_closed_form(spark):
     a, b, c, d = 243, 5758, 89, 3910
     y = [1.0] * a + [0.0] * b + [1.0] * c + [0.0] * d
