@@ -113,8 +113,9 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows_per_class: int = 8
 
     It learns from at most ``rows_per_class`` labelled documents of each class,
     picked by a hash, of up to ``longest`` characters and outside the held-out
-    third; the share of each class among all labels sets the offset. None when
-    a class has no such document.
+    third. A class of longer documents alone is learned from their first
+    ``longest`` characters. The share of each class among all labels sets the
+    offset. None when a class has no document with a text.
     """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select(
         "doc_id", "quality").distinct()
@@ -122,10 +123,13 @@ def fit_quality(documents: DataFrame, labels: DataFrame, rows_per_class: int = 8
     parts = [known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * rows_per_class)
              for q in (0, 1)]
     # Both sides of the union are limited, so the broadcast is bounded.
-    sample = (documents.where(F.length("text") <= longest).select("doc_id", "text")
+    sample = (documents.where(F.col("text").isNotNull())
+              .select("doc_id", F.substring("text", 1, longest).alias("text"), (F.length("text") > longest).alias("cut"))
               .join(F.broadcast(parts[0].union(parts[1])), "doc_id"))
-    rows = [r for q in (0, 1) for r in sample.where(F.col("quality") == q)
-            .orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows_per_class).collect()]
+    rows = []
+    for q in (0, 1):
+        found = sample.where(F.col("quality") == q).orderBy("cut", F.xxhash64("doc_id"), "doc_id").limit(rows_per_class).collect()
+        rows += [r for r in found if not r.cut] or found
     wanted = np.array([r.quality for r in rows])
     if len(set(wanted.tolist())) < 2:
         return None

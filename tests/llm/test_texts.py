@@ -219,6 +219,14 @@ def test_quality_scores_held_out_documents(spark):
     assert byte_cnn.fit_quality(table, labels.where("quality = 1")) is None
 
 
+def test_quality_of_a_class_with_long_texts_alone(spark):
+    # Made-up texts: short prose against long rows of symbols.
+    texts = ["the river was cold and slow " * 20 if i % 2 else "## $$ %% " * 500 for i in range(120)]
+    table, labels = docs(spark, texts), spark.createDataFrame([(i, i % 2) for i in range(120)], "doc_id long, quality int")
+    scores = byte_cnn.score_quality(table, byte_cnn.fit_quality(table, labels)).collect()
+    assert np.mean([(r.score >= 0.5) == r.doc_id % 2 for r in scores]) > 0.95
+
+
 def test_compression_picks_the_templates_to_compare():
     """Notices among other words, with as many words changed as may differ."""
     rng = random.Random(9)
