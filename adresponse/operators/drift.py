@@ -20,7 +20,8 @@ def weekly_drift(rows: DataFrame, names: list[str]) -> DataFrame:
     week's rows and ``names`` names the features by position. A NULL value
     counts in no share.
     """
-    weekly = rows.select(F.date_trunc("week", "ts").cast("date").alias("week"), F.posexplode("features").alias("position", "value"))
+    # An inner generator would also filter on the features, below their computation, which then runs many times for each row.
+    weekly = rows.select(F.date_trunc("week", "ts").cast("date").alias("week"), F.posexplode_outer("features").alias("position", "value"))
     # Codes have few values, so this shrinks on the map side before anything is shuffled.
     counts = kept_table(weekly.where("value is not null").groupBy("week", "position", "value").agg(F.count(F.lit(1)).alias("n")), "feature_values")
     # Each week is compared with the one before it, and stands as that for the one after it.

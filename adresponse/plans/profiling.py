@@ -60,7 +60,8 @@ def click_rate_by_feature_code(spark: SparkSession, data_dir: str) -> DataFrame:
     feature (the 35 codes other than bidfloor and user)."""
     enc = encoded_impressions(spark, data_dir, keep=[], features=CATEGORICAL_FEATURES).where(
         F.col("label").isNotNull())
-    long = enc.select("label", F.inline(F.array(*[
+    # An inner generator would also filter on the codes, below their computation, which then runs many times for each row.
+    long = enc.select("label", F.inline_outer(F.array(*[
         F.struct(F.lit(f).alias("feature"), F.col(f).alias("code")) for f in CATEGORICAL_FEATURES])))
     agg = (long.where(F.col("code").isNotNull())
            .groupBy("feature", "code")
