@@ -15,10 +15,14 @@ from adresponse.constants import MODEL_FEATURES
 Terms = list[tuple[str, float]]
 
 
-def load_models(score_models: DataFrame) -> Column:
+def load_models(score_models: DataFrame, features: list[str]) -> Column:
     """All models as one value, read as a scalar subquery: an array of
-    (model_id, terms), each model's (position, term, weight) in order."""
-    term = F.struct("position", "term", F.col("weight").cast("double").alias("weight"))
+    (model_id, terms), each model's (position, place, weight) in order. ``place``
+    counts the intercept as 1 and ``features`` from 2. A term that is none of
+    them fails the job."""
+    place = F.array_position(F.array(*map(F.lit, ["intercept", *features])), F.col("term")).cast("int")
+    unknown = F.raise_error(F.concat(F.lit("no feature for the model term "), F.col("term"))).cast("int")
+    term = F.struct("position", F.when(place > 0, place).otherwise(unknown).alias("place"), F.col("weight").cast("double").alias("weight"))
     models = score_models.groupBy(F.col("model_id").cast("int").alias("model_id")).agg(
         F.array_sort(F.collect_set(term)).alias("terms"))
     return models.agg(F.collect_list(F.struct("model_id", "terms"))).scalar()
@@ -34,25 +38,22 @@ def load_model(score_models: DataFrame, model_id: int) -> Terms:
     return [(t["term"], float(t["weight"])) for t in terms]
 
 
-def with_margins(df: DataFrame, models: Column, features: list[str]) -> DataFrame:
-    """``df`` with an array ``margins``: (model_id, margin) of the row under each
-    of ``load_models``' models, added in term order. A term that is not in
-    ``features`` fails the job."""
-    values = F.create_map(F.lit("intercept"), F.lit(1.0),
-                          *[c for f in features for c in (F.lit(f), F.col(f).cast("double"))])
-
+def model_margins(df: DataFrame, models: Column, features: list[str]) -> DataFrame:
+    """Each row of ``df`` once for each of ``load_models``' models, with
+    ``model_id`` and the row's ``margin``, added in term order. ``features`` are
+    those that the models were loaded for."""
     def of_row(row: Column) -> Column:
-        def value(term: Column) -> Column:
-            unknown = F.raise_error(F.concat(F.lit("no feature for the model term "), term)).cast("double")
-            return F.when(F.map_contains_key(row, term), row[term]).otherwise(unknown)
-
         return F.transform("_models", lambda m: F.struct(
             m["model_id"].alias("model_id"),
-            F.aggregate(m["terms"], F.lit(0.0), lambda s, t: s + t["weight"] * value(t["term"])).alias("margin")))
+            F.aggregate(m["terms"], F.lit(0.0), lambda s, t: s + t["weight"] * F.get(row, t["place"] - 1)).alias("margin")))
 
-    # the array of one map builds it once for all models
+    # the array of one array builds it once for all models
+    values = F.array(F.lit(1.0), *[F.col(f).cast("double") for f in features])
     found = F.get(F.transform(F.array(values), of_row), 0)
-    return df.withColumn("_models", models).withColumn("margins", found).drop("_models")
+    # An inner generator would also filter on the margins, below their computation,
+    # and so compute them and the features many times for each row.
+    fanned = df.withColumn("_models", models).select(*df.columns, F.explode_outer(found).alias("_of"))
+    return fanned.where("_of IS NOT NULL").select(*df.columns, "_of.model_id", "_of.margin")
 
 
 def margin_column(terms: Terms, value=None) -> Column:

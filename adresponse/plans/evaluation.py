@@ -16,8 +16,8 @@ from adresponse.functions.encoders import decode_flag
 from adresponse.operators import evaluation as ev
 from adresponse.operators.dedupe import latest_versions
 from adresponse.operators.scoring import (
-    load_model, load_models, margin_column, model_terms_present, probability, vector_value,
-    with_margins,
+    load_model, load_models, margin_column, model_margins, model_terms_present, probability,
+    vector_value,
 )
 from adresponse.plans.common import assembled, encoded_impressions
 from adresponse.plans.encoding import (
@@ -173,15 +173,14 @@ def score_impressions_batch(spark: SparkSession, data_dir: str, output_dir: str
     """Score every deduplicated valid impression with each fixed model and
     write the scores as a table partitioned by event date.
 
-    Each row is fanned out with one ``inline`` over its margins, so the
-    impressions are read and encoded once for all models.
+    Each row is fanned out over its margins, so the impressions are read and
+    encoded once for all models.
     """
-    models = load_models(read_table(spark, data_dir, "score_models"))
+    models = load_models(read_table(spark, data_dir, "score_models"), ALL_FEATURES)
     dedup = latest_versions(read_impressions(spark, data_dir))
     enc = encoded_impressions(spark, data_dir, only_valid=True, keep=["impression_id", "ts"], impressions=dedup)
-    scores = with_margins(enc, models, ALL_FEATURES).select("impression_id", F.to_date("ts").alias("event_date"), F.inline("margins")).select(
-        "impression_id", F.col("model_id").cast("int"), "margin",
-        probability(F.col("margin")).alias("probability"), "event_date")
+    scores = model_margins(enc, models, ALL_FEATURES).select(
+        "impression_id", "model_id", "margin", probability(F.col("margin")).alias("probability"), F.to_date("ts").alias("event_date"))
     path = output_path(spark, output_dir, "impression_scores")
     scores.write.partitionBy("event_date").parquet(path)
     return spark.read.parquet(path).select("impression_id", "model_id", "margin", "probability")
