@@ -34,16 +34,16 @@ def with_numbers(df: DataFrame, name: str, first: Column, last: Column) -> DataF
 FILTER_WORDS = 1 << 20
 
 
-def with_possible_copies(df: DataFrame) -> DataFrame:
+def with_possible_copies(df: DataFrame, key: list[str] | None = None) -> DataFrame:
     """``df`` with a column ``_repeated``: false for most rows that have no
-    equal row, true for all others.
+    equal row (with ``key``: none with an equal key), true for all others.
 
     Equal rows have equal keys. Only hashes of the keys are shuffled, and those
     that occur more than once set bits in a table of at most ``FILTER_WORDS``
     rows, which is small enough to broadcast whatever the data. With very many
     repeated keys more rows count as repeated, never fewer.
     """
-    keyed = df.withColumn("_key", F.xxhash64(*([c for c in COPY_KEY if c in df.columns] or df.columns)))
+    keyed = df.withColumn("_key", F.xxhash64(*(key or [c for c in COPY_KEY if c in df.columns] or df.columns)))
     word, bit = F.pmod("_key", F.lit(FILTER_WORDS)), F.pmod(F.shiftright("_key", 40), F.lit(64)).cast("int")
     repeated = keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     bits = repeated.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from adresponse.constants import ALL_FEATURES, IMPRESSION_COLUMNS
 from adresponse.functions.encoders import decode_flag
+from adresponse.operators.dedupe import latest_by
 from adresponse.operators.evaluation import confusion_counts
 from adresponse.operators.features import encode_features
 from adresponse.operators.scoring import margin_column, model_terms_present, probability
@@ -239,7 +240,7 @@ def _latest_state(spark: SparkSession, output_dir: str) -> tuple[DataFrame, int,
         return snapshot, newest, upto
     later = versions.where(F.col("batch_id") > upto).select(*IMPRESSION_COLUMNS, "batch_id")
     both = snapshot.withColumn("batch_id", F.lit(upto).cast("long")).unionByName(later)
-    return _newest_versions(both, ["impression_id"]), newest, upto
+    return latest_by(both, "impression_id", F.col("batch_id")), newest, upto
 
 
 def latest_impressions(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -254,5 +255,5 @@ def compact_latest(spark: SparkSession, output_dir: str) -> DataFrame:
     if upto == newest:
         return latest
     path = f"{output_dir}/latest_snapshot/upto_batch={newest}"
-    latest.write.mode("append").parquet(path)
+    latest.select(*IMPRESSION_COLUMNS).write.mode("append").parquet(path)
     return spark.read.parquet(path).select(*IMPRESSION_COLUMNS)

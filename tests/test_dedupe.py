@@ -2,8 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from adresponse.constants import IMPRESSION_COLUMNS
-from adresponse.operators.dedupe import latest_versions
+from adresponse.operators.dedupe import latest_by, latest_versions
 from adresponse.plans.ingest import merged_impressions
 from adresponse.streaming.jobs import IMPRESSION_SCHEMA
 
@@ -26,6 +28,21 @@ def test_latest_version_wins_and_is_idempotent(spark):
     assert again.exceptAll(latest_versions(df)).count() == 0
 
 
+def test_only_repeated_keys_are_compared(spark):
+    calls = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def version(x):
+        calls.add(1)
+        return x
+
+    rows = [(i, 0, "old") for i in range(100)] + [(7, 1, "new"), (None, 0, "old"), (None, 2, "new")]
+    df = spark.createDataFrame(rows, "id int, v int, text string").repartition(5)
+    out = {r.id: r.text for r in latest_by(df, "id", version("v")).collect()}
+    assert out == {i: "old" for i in range(100)} | {7: "new", None: "new"}
+    assert calls.value == 4
+
+
 def test_merge_prefers_last_batch_line(spark):
     table = spark.createDataFrame([imp(1, 1, False), imp(2, 1, False), imp(2, 9, True)], IMPRESSION_SCHEMA)
     # landed batch lines made up for the test: (file, line, id, os)
