@@ -233,7 +233,7 @@ def _latest_state(spark: SparkSession, output_dir: str) -> tuple[DataFrame, int,
     try:
         snapshots = spark.read.parquet(f"{output_dir}/latest_snapshot")
     except AnalysisException:  # no snapshot yet
-        return _newest_versions(versions, ["impression_id"]), newest, None
+        return latest_by(versions, "impression_id", F.col("batch_id")), newest, None
     upto = snapshots.agg(F.max("upto_batch")).first()[0]
     snapshot = snapshots.where(F.col("upto_batch") == upto).select(*IMPRESSION_COLUMNS)
     if upto == newest:
