@@ -8,13 +8,16 @@ into hours, so it never lands in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adresponse.operators.ranking import running_totals
 from adresponse.operators.validation import require_columns
 from adresponse.sources.sinks import kept_table
 
+#: A user with fewer facts suits one task.
+BUSY = 100_000
+
 LATEST = "struct<ts: timestamp_ntz, impression_id: bigint>"
 
 
@@ -27,14 +30,15 @@ def _outdone(facts: DataFrame) -> DataFrame:
     return known.withColumn("second", F.when(other, F.least("before", "latest"))).drop("before")
 
 
-def user_history(asked: DataFrame, rows: DataFrame) -> DataFrame:
+def user_history(asked: DataFrame, rows: DataFrame, busy: int = BUSY) -> DataFrame:
     """``(impression_id, prior_impressions, prior_clicks, last_ts)`` for each
     row of ``asked(impression_id, ts, user)``, one per impression.
 
     Known at ``ts`` are the ``rows`` of the same user that were received before,
     other than those of the impression itself: the number of their impressions,
     how many of these had a click reported, and their latest event time. A NULL
-    user has no history, and all three are NULL.
+    user has no history, and all three are NULL. Only users with ``busy`` facts
+    or more are cut into hours.
     """
     require_columns(asked, ["impression_id", "ts", "user"], "questions")
     require_columns(rows, ["impression_id", "ts", "received_at", "user", "label"], "impressions")
@@ -42,13 +46,19 @@ def user_history(asked: DataFrame, rows: DataFrame) -> DataFrame:
     # Repeated rows shrink to one per impression and event time on the map side.
     facts = (rows.where(F.col("user").isNotNull()).groupBy("user", "impression_id", "ts")
              .agg(F.min("received_at").alias("at"), F.min(clicked).alias("clicked_at")))
-    facts = kept_table(facts, "user_facts")
-    firsts = facts.groupBy("user", "impression_id").agg(F.min("at").alias("at"), F.min("clicked_at").alias("clicked_at"))
-    counted = firsts.select("user", "impression_id", F.inline(F.filter(F.array(
-        F.struct("at", F.lit(1).alias("impressions"), F.lit(0).alias("clicks")),
-        F.struct(F.col("clicked_at").alias("at"), F.lit(0).alias("impressions"), F.lit(1).alias("clicks"))),
-        lambda e: e["at"].isNotNull())))
-    dated = facts.select("user", "at", F.struct("ts", "impression_id").cast(LATEST).alias("latest"))
+    of_impression = Window.partitionBy("user", "impression_id")
+    order = of_impression.orderBy(F.col("at").asc_nulls_last(), "ts")
+    facts = kept_table(facts.select("user", "impression_id", "ts", "at", F.min("clicked_at").over(of_impression).alias("clicked_at"),
+                                    (F.row_number().over(order) == 1).alias("first")), "user_facts")
+    firsts = facts.where("first")
+    # An impression counts from its first fact on, and its click mostly does so too.
+    at_once = F.col("first") & F.coalesce(F.col("clicked_at") == F.col("at"), F.lit(False))
+    later = F.col("first") & F.coalesce(F.col("clicked_at") != F.col("at"), F.lit(False))
+    latest = F.struct("ts", "impression_id").cast(LATEST).alias("latest")
+    told_now = facts.select("user", "at", (F.col("first") & F.col("at").isNotNull()).cast("int").alias("impressions"),
+                            at_once.cast("int").alias("clicks"), latest)
+    told_later = facts.where(later).select("user", F.col("clicked_at").alias("at"), F.lit(1).alias("clicks"))
+    dated = facts.select("user", "at", latest)
 
     # A question is answered without its own impression. That was known itself
     # only where clocks disagree: no other question needs the second latest fact.
@@ -59,14 +69,17 @@ def user_history(asked: DataFrame, rows: DataFrame) -> DataFrame:
         F.coalesce(F.col("clicked_at") < F.col("ts"), F.lit(False)).alias("early_click"))
     named = kept_table(named, "user_questions")
     doubted = named.where("early").select("user").distinct()
-    seconds = _outdone(dated.join(doubted, "user", "left_semi")).select("user", "at", "second")
+    seconds = kept_table(_outdone(dated.join(doubted, "user", "left_semi")).select("user", "at", "second"), "user_seconds")
 
     line = (named.select("user", F.col("ts").alias("at"), F.lit(0).alias("kind"), "impression_id", "early", "early_click")
-            .unionByName(counted.select("user", "at", F.lit(1).alias("kind"), "impressions", "clicks"), allowMissingColumns=True)
-            .unionByName(dated.withColumn("kind", F.lit(1)), allowMissingColumns=True)
+            .unionByName(told_now.withColumn("kind", F.lit(1)), allowMissingColumns=True)
+            .unionByName(told_later.withColumn("kind", F.lit(1)), allowMissingColumns=True)
             .unionByName(seconds.withColumn("kind", F.lit(1)), allowMissingColumns=True))
+    crowded = facts.groupBy(F.col("user").alias("_busy")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= busy).select("_busy")
+    line = line.join(F.broadcast(crowded), F.col("user") == F.col("_busy"), "left")
+    hour = F.when(F.col("_busy").isNotNull(), F.date_trunc("hour", "at"))
     # At the same time questions come first: what is received then is not known yet.
-    told = running_totals(kept_table(line, "user_time_line"), F.date_trunc("hour", "at"), [F.col("at"), F.col("kind")],
+    told = running_totals(line, hour, [F.col("at"), F.col("kind")],
                           {"n": "impressions", "n_clicks": "clicks"}, ["user"], {"last": "latest", "next": "second"}).where("kind = 0")
     is_own = F.col("last.impression_id") == F.col("impression_id")
     answers = told.select(

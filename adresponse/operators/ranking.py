@@ -34,24 +34,24 @@ def running_totals(df: DataFrame, bucket: Column, order: list[Column], values: d
         found = {out: f(source if name == "{}" else name.format(out)).over(window) for out, (f, source) in combine.items()}
         return [found[out] if out in largest else F.coalesce(found[out], F.lit(0)) for out in combine]
 
-    rows = df.withColumn("_bucket", bucket)
-    in_bucket = Window.partitionBy(*groups, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    own = rows.select("*", *[c.alias(f"_own_{out}") for c, out in zip(over(in_bucket), combine)])
-    named = [F.col(g).alias(f"_of_{g}") for g in groups]
-    totals = rows.groupBy(*named, F.col("_bucket").alias("_place")).agg(*[
-        f(source).alias(f"_total_{out}") for out, (f, source) in combine.items()])
+    # One key for the window and the join: rows are shuffled once for both. A
+    # struct is never NULL, and NULLs inside it are equal.
+    rows = df.select(F.struct(*groups, bucket.alias("_bucket")).alias("_place"), *[c for c in df.columns if c not in groups])
+    in_place = Window.partitionBy("_place").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    own = rows.select("*", *[c.alias(f"_own_{out}") for c, out in zip(over(in_place), combine)])
     # one row for each bucket
-    keys = [f"_of_{g}" for g in groups]
-    earlier = Window.partitionBy(*keys).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_place", *[
-        c.alias(f"_earlier_{out}") for c, out in zip(over(earlier, "_total_{}"), combine)])
-    same = [F.col(a).eqNullSafe(F.col(b)) for a, b in zip([*groups, "_bucket"], [*keys, "_place"])]
+    totals = rows.groupBy(F.col("_place").alias("_of")).agg(*[
+        f(source).alias(f"_total_{out}") for out, (f, source) in combine.items()])
+    earlier = Window.partitionBy(*[F.col("_of")[g] for g in groups]).orderBy(F.col("_of")["_bucket"]).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select("_of", *[c.alias(f"_earlier_{out}") for c, out in zip(over(earlier, "_total_{}"), combine)])
 
     def joined(out: str) -> Column:
         parts = F.col(f"_own_{out}"), F.col(f"_earlier_{out}")
         return (F.greatest(*parts) if out in largest else parts[0] + parts[1]).alias(out)
 
-    return own.join(offsets, same).select(*df.columns, *map(joined, combine))
+    kept = [F.col("_place")[c].alias(c) if c in groups else F.col(c) for c in df.columns]
+    return own.join(offsets, F.col("_place") == F.col("_of")).select(*kept, *map(joined, combine))
 
 
 def user_counts(df: DataFrame, user_col: str = "user") -> DataFrame:

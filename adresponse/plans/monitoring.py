@@ -24,7 +24,8 @@ def user_history_features(spark: SparkSession, data_dir: str, output_dir: str |
     time. A click that was reported late counts only from then on."""
     rows = read_impressions(spark, data_dir)
     path = output_path(spark, output_dir, "user_history")
-    write_table(user_history(latest_versions(rows), rows), path)
+    asked = latest_versions(rows.select("impression_id", "ts", "received_at", "user"))
+    write_table(user_history(asked, rows), path)
     return spark.read.parquet(path)
 
 

@@ -51,6 +51,13 @@ def test_history_equals_brute_force(spark):
         assert out == brute(rows)
 
 
+def test_users_with_many_facts_are_cut_into_hours(spark):
+    rows = made_up_rows(random.Random(5), 150, False)
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    out = {r[0]: tuple(r)[1:] for r in user_history(latest_versions(df), df, busy=20).collect()}
+    assert out == brute(rows)
+
+
 def test_history_of_an_empty_table(spark):
     df = spark.createDataFrame([], SCHEMA)
     assert user_history(latest_versions(df), df).count() == 0
