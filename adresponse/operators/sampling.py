@@ -137,3 +137,35 @@ def ordered_split(df: DataFrame, order: list[Column], period: Column, n_train: i
     return (with_numbers(numbered.where(F.col("_before") < wanted), "row_number", F.col("_before") + 1, last)
             .withColumn("part", F.when(F.col("row_number") <= n_train, "train").otherwise("test"))
             .drop("_copies", "_before"))
+
+
+def ordered_parts(df: DataFrame, order: list[Column], period: Column, n_train: int = 500_000,
+                  n_test: int = 500_000) -> DataFrame:
+    """The rows of ``ordered_split`` with their ``part``, but without numbers.
+
+    Only the periods in which a part ends are sorted, two at most. All other rows
+    follow from their period and are not shuffled.
+    """
+    counts = df.groupBy(period.alias("period")).agg(F.count(F.lit(1)).alias("rows"))
+    # one row for each period, whatever the number of rows
+    upto = F.sum("rows").over(Window.orderBy("period").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = counts.select("period", (upto - F.col("rows")).alias("before"), upto.alias("upto"))
+    ends = [F.lit(n_train), F.lit(n_train + n_test)]
+    cut = [(F.col("before") < end) & (F.col("upto") > end) for end in ends]
+    whole = [F.max(F.when(F.col("upto") <= end, F.struct("period"))).alias(f"whole_{k}") for k, end in enumerate(ends)]
+    last = placed.agg(*whole).first()
+    place = F.struct(period.alias("period"))
+
+    def within(end) -> Column:
+        return F.lit(False) if end is None else place <= F.struct(F.lit(end["period"]).cast(counts.schema["period"].dataType).alias("period"))
+
+    split = placed.where(cut[0] | cut[1]).collect()  # at most two
+    apart = [period.eqNullSafe(F.lit(r["period"])) for r in split]
+    part = F.when(within(last["whole_0"]), "train").when(within(last["whole_1"]), "test")
+    for is_cut in apart:
+        part = F.when(~is_cut, part)
+    out = df.withColumn("part", part).where("part IS NOT NULL")
+    for r, is_cut in zip(split, apart):
+        trains = max(0, n_train - r["before"])
+        out = out.unionByName(ordered_split(df.where(is_cut), order, period, trains, n_train + n_test - r["before"] - trains).drop("row_number"))
+    return out

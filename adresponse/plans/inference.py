@@ -21,12 +21,11 @@ from adresponse.functions import stats
 from adresponse.functions.encoders import app_or_site_code
 from adresponse.operators import evaluation as ev
 from adresponse.operators import glm
-from adresponse.operators.ranking import index_users
 from adresponse.operators.scoring import probability
 from adresponse.operators.validation import valid_rows
-from adresponse.plans.common import assembled, taxonomy, with_user_index
-from adresponse.operators.features import assemble_features, encode_features
-from adresponse.plans.sampling import split_by_arrival
+from adresponse.plans.common import assembled, encoded_with_users, taxonomy
+from adresponse.operators.features import assemble_features
+from adresponse.plans.sampling import parts_by_arrival
 from adresponse.session import output_path
 from adresponse.sources.sinks import write_table
 from adresponse.sources.tables import read_impressions
@@ -260,8 +259,8 @@ def ordered_design(spark: SparkSession, data_dir: str, n_train: int = 500_000, n
     """Train and test parts of the positional split, valid rows only, as
     feature vectors (user index over all impression rows)."""
     imp = read_impressions(spark, data_dir)
-    rows = with_user_index(valid_rows(split_by_arrival(imp, n_train, n_test)), index_users(imp))
-    enc = encode_features(rows, taxonomy(spark, data_dir), keep=["part"], features=MODEL_FEATURES)
+    rows = valid_rows(parts_by_arrival(imp, n_train, n_test))
+    enc = encoded_with_users(rows, imp, taxonomy(spark, data_dir), ["part"], MODEL_FEATURES)
     return assemble_features(enc, keep=["part"])
 
 

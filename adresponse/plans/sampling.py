@@ -56,6 +56,12 @@ def split_by_arrival(impressions: DataFrame, n_train: int, n_test: int) -> DataF
                            F.date_trunc("minute", "received_at"), n_train, n_test)
 
 
+def parts_by_arrival(impressions: DataFrame, n_train: int, n_test: int) -> DataFrame:
+    """The rows of ``split_by_arrival`` with their part, but without numbers."""
+    return S.ordered_parts(impressions, [F.col("received_at"), F.col("impression_id")],
+                           F.date_trunc("minute", "received_at"), n_train, n_test)
+
+
 def ordered_split(spark, data_dir, n_train: int = 500_000, n_test: int = 500_000):
     """Rows numbered by (received_at, impression_id): the first ``n_train``
     train, the next ``n_test`` test."""

@@ -124,3 +124,13 @@ def test_missing_user_column_fails_instead_of_indexing_the_session_user(spark):
     df = spark.createDataFrame([(1,)], "x int")
     with pytest.raises(ValueError):
         index_users(df)
+
+
+def test_parts_without_numbers_equal_the_ordered_split(spark):
+    rows = [(i // 4, i % 3, f"row {i}") for i in range(40)] + [(3, 0, "copy")] * 6 + [(None, 1, "first")] * 2
+    df = spark.createDataFrame(rows, "t int, id int, text string").repartition(4)
+    order, period = [F.col("t"), F.col("id")], F.floor(F.col("t") / 3)
+    for n_train, n_test in [(0, 0), (0, 20), (1, 1), (2, 0), (11, 2), (14, 34), (20, 28), (24, 100), (48, 0), (100, 5)]:
+        expected = S.ordered_split(df, order, period, n_train, n_test).drop("row_number")
+        out = S.ordered_parts(df, order, period, n_train, n_test)
+        assert sorted(map(str, out.collect())) == sorted(map(str, expected.collect()))
