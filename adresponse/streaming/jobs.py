@@ -72,8 +72,8 @@ def _await(*queries) -> None:
             raise q.exception()
 
 
-def _append(df: DataFrame, path: str, checkpoint: str):
-    return (df.writeStream.format("parquet").option("path", path)
+def _append(df: DataFrame, path: str, checkpoint: str, partition_by: tuple[str, ...] = ()):
+    return (df.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
             .option("checkpointLocation", checkpoint).outputMode("append")
             .trigger(availableNow=True).start())
 
@@ -82,20 +82,26 @@ def _append(df: DataFrame, path: str, checkpoint: str):
 
 def ingest_landing_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
                           files_per_trigger: int = FILES_PER_BATCH) -> None:
-    """Type arriving landed lines (declared schema, no inference); valid rows
-    to ``typed``, invalid lines with reasons to ``quarantine``."""
+    """Type arriving landed lines (declared schema, no inference) and append
+    them to ``landed``: valid rows under ``outcome=typed``, invalid lines with
+    their reasons under ``outcome=quarantine``. One query writes both, so each
+    line is parsed once."""
     typed = type_landed_lines(_source(spark, landing_dir, LANDING_SCHEMA, files_per_trigger),
                               keep=["file_name", "line_no", "line"])
-    ok = F.size("reasons") == 0
-    q1 = _append(typed.where(ok).select("file_name", "line_no", *TYPED_COLUMNS),
-                 f"{output_dir}/typed", f"{checkpoint_dir}/typed")
-    q2 = _append(typed.where(~ok).select("file_name", "line_no", "line", "reasons"),
-                 f"{output_dir}/quarantine", f"{checkpoint_dir}/quarantine")
-    _await(q1, q2)
+    bad = F.size("reasons") > 0
+    rows = typed.select("file_name", "line_no", *TYPED_COLUMNS, F.when(bad, F.col("line")).alias("line"), "reasons",
+                        F.when(bad, "quarantine").otherwise("typed").alias("outcome"))
+    _await(_append(rows, f"{output_dir}/landed", f"{checkpoint_dir}/landed", ("outcome",)))
 
 
 def typed_lines(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{output_dir}/typed")
+    """The valid lines, typed."""
+    return spark.read.parquet(f"{output_dir}/landed").where("outcome = 'typed'").select("file_name", "line_no", *TYPED_COLUMNS)
+
+
+def quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The invalid lines with the names of the checks that failed."""
+    return spark.read.parquet(f"{output_dir}/landed").where("outcome = 'quarantine'").select("file_name", "line_no", "line", "reasons")
 
 
 # ---- scoring and monitoring ---------------------------------------------

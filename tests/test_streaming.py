@@ -72,3 +72,16 @@ def test_incremental_compaction_equals_latest(spark, data_root, tmp_path):
     expected = latest_versions(imp)
     assert snap.count() == expected.count()
     assert snap.exceptAll(expected).count() == 0
+
+
+def test_landed_lines_are_parsed_once_and_divided(spark, tmp_path):
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    good = '{"impression_id": 1, "ts": "2026-10-05T00:00:00Z"}'
+    for name in ("a", "b"):
+        # the broken line is made up for the test
+        spark.createDataFrame([(name, 1, good), (name, 2, "{broken")], jobs.LANDING_SCHEMA).write.parquet(f"{landing}/{name}")
+        jobs.ingest_landing_stream(spark, landing, out, ck)
+    jobs.ingest_landing_stream(spark, landing, out, ck)
+    assert sorted((r.file_name, r.line_no, r.impression_id) for r in jobs.typed_lines(spark, out).collect()) == [("a", 1, 1), ("b", 1, 1)]
+    assert sorted(map(tuple, jobs.quarantined_lines(spark, out).collect())) == [
+        ("a", 2, "{broken", ["json"]), ("b", 2, "{broken", ["json"])]
