@@ -26,7 +26,7 @@ import math
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -92,15 +92,16 @@ def likelihood_sums(design: DataFrame, betas: np.ndarray, features_col: str, lab
         n = np.zeros(m_count)
         sy = np.zeros(m_count)
         seen = False
-        for pdf in batches:
-            if len(pdf) == 0:
+        for batch in batches:
+            if batch.num_rows == 0:
                 continue
             seen = True
-            X = np.empty((len(pdf), width))
+            X = np.empty((batch.num_rows, width))
             X[:, 0] = 1.0
-            X[:, 1:] = np.stack(pdf[features_col].to_numpy())
-            y = pdf[label_col].to_numpy(dtype="float64")
-            gv = pdf[group_col].to_numpy() if group_col is not None else None
+            # all values of the column at once, not an array for each row
+            X[:, 1:] = batch.column(features_col).flatten().to_numpy(zero_copy_only=False).reshape(-1, width - 1)
+            y = batch.column(label_col).to_numpy(zero_copy_only=False).astype("float64")
+            gv = batch.column(group_col).to_numpy(zero_copy_only=False) if group_col is not None else None
             rows_of = {}
             for grp in set(groups):
                 rows_of[grp] = slice(None) if grp is None else np.nonzero(gv == grp)[0]
@@ -123,10 +124,10 @@ def likelihood_sums(design: DataFrame, betas: np.ndarray, features_col: str, lab
         if not seen:
             return
         rows = [np.concatenate([G[m].ravel(), g[m], [dev[m], n[m], sy[m]]]) for m in range(m_count)]
-        yield pd.DataFrame({"model": np.arange(m_count, dtype="int32"), "stats": rows})
+        yield pa.RecordBatch.from_arrays([pa.array(range(m_count), pa.int32()), pa.array(rows, pa.list_(pa.float64()))], ["model", "stats"])
 
     cols = [features_col, label_col] + ([group_col] if group_col else [])
-    parts = design.select(*cols).mapInPandas(partial, _stats_schema())
+    parts = design.select(*cols).mapInArrow(partial, _stats_schema())
     summed = parts.groupBy("model").agg(Summarizer.sum(array_to_vector("stats")).alias("s")).collect()
     out = {}
     for r in summed:
