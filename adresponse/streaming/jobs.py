@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from adresponse.constants import ALL_FEATURES, IMPRESSION_COLUMNS
 from adresponse.functions.encoders import decode_flag
-from adresponse.operators.dedupe import latest_by
+from adresponse.operators.dedupe import latest_versions
 from adresponse.operators.evaluation import confusion_counts
 from adresponse.operators.features import encode_features
 from adresponse.operators.scoring import margin_column, model_terms_present, probability
@@ -42,6 +42,10 @@ LATENESS = "3 days 1 hour"
 # Files that one micro-batch takes at most, unless a job is told otherwise.
 FILES_PER_BATCH = 1000
 
+# Of tables that every run reads and writes again: ids and users, which make up
+# most of them, hardly shrink with the default codec.
+COMPRESSION = "zstd"
+
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -163,7 +167,7 @@ def _versions_sink(output_dir: str, name: str):
     repeated after a failure adds the same versions again, which changes no read."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-         .write.mode("append").parquet(f"{output_dir}/{name}/batch_id={batch_id}"))
+         .write.mode("append").parquet(f"{output_dir}/{name}/batch_id={batch_id}", compression=COMPRESSION))
     return write
 
 
@@ -177,17 +181,15 @@ def _newest_versions(versions: DataFrame, key: list[str]) -> DataFrame:
 
 def dedupe_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkpoint_dir: str,
                   files_per_trigger: int = FILES_PER_BATCH) -> None:
-    """Keep the latest copy of each impression: state per (impression_id,
-    ts) holds the newest row seen; each micro-batch upserts the impressions it
-    changed into ``latest``. State is dropped once no copy can still arrive.
-    The run ends with a new snapshot, so that reads do not grow with the number
-    of batches."""
-    src = _with_event_time(_source(spark, landing_dir, IMPRESSION_SCHEMA, files_per_trigger))
-    others = [c for c in IMPRESSION_COLUMNS if c not in ("impression_id", "ts")]
-    latest = (src.groupBy("impression_id", "ts", "event_time")
-              .agg(F.max_by(F.struct(*[F.col(c) for c in others]), F.struct("received_at")).alias("_row"))
-              .select("impression_id", "ts", *[F.col("_row")[c].alias(c) for c in others]))
-    q = (latest.writeStream.outputMode("update").foreachBatch(_versions_sink(output_dir, "latest"))
+    """Keep the latest copy of each impression: every micro-batch upserts the
+    newest copies that it brings into ``latest``, and the latest ``received_at``
+    counts. The table itself is the state that lasts between micro-batches and
+    restarts. It forgets no impression, so a copy may arrive however late, and
+    rows with a single copy are never shuffled. The run ends with a new
+    snapshot, so that reads do not grow with the number of batches."""
+    upsert = _versions_sink(output_dir, "latest")
+    q = (_source(spark, landing_dir, IMPRESSION_SCHEMA, files_per_trigger).writeStream
+         .foreachBatch(lambda batch, batch_id: upsert(latest_versions(batch), batch_id))
          .option("checkpointLocation", f"{checkpoint_dir}/latest").trigger(availableNow=True).start())
     _await(q)
     compact_latest(spark, output_dir)
@@ -239,14 +241,13 @@ def _latest_state(spark: SparkSession, output_dir: str) -> tuple[DataFrame, int,
     try:
         snapshots = spark.read.parquet(f"{output_dir}/latest_snapshot")
     except AnalysisException:  # no snapshot yet
-        return latest_by(versions, "impression_id", F.col("batch_id")), newest, None
+        return latest_versions(versions.select(*IMPRESSION_COLUMNS)), newest, None
     upto = snapshots.agg(F.max("upto_batch")).first()[0]
     snapshot = snapshots.where(F.col("upto_batch") == upto).select(*IMPRESSION_COLUMNS)
     if upto == newest:
         return snapshot, newest, upto
-    later = versions.where(F.col("batch_id") > upto).select(*IMPRESSION_COLUMNS, "batch_id")
-    both = snapshot.withColumn("batch_id", F.lit(upto).cast("long")).unionByName(later)
-    return latest_by(both, "impression_id", F.col("batch_id")), newest, upto
+    later = versions.where(F.col("batch_id") > upto).select(*IMPRESSION_COLUMNS)
+    return latest_versions(snapshot.unionByName(later)), newest, upto
 
 
 def latest_impressions(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -261,5 +262,5 @@ def compact_latest(spark: SparkSession, output_dir: str) -> DataFrame:
     if upto == newest:
         return latest
     path = f"{output_dir}/latest_snapshot/upto_batch={newest}"
-    latest.select(*IMPRESSION_COLUMNS).write.mode("append").parquet(path)
+    latest.select(*IMPRESSION_COLUMNS).write.mode("append").parquet(path, compression=COMPRESSION)
     return spark.read.parquet(path).select(*IMPRESSION_COLUMNS)

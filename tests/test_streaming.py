@@ -1,6 +1,8 @@
 """Streaming jobs: results after restarts equal the batch results, and a
 restart with no new files changes nothing."""
 
+import datetime as dt
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -74,6 +76,25 @@ def test_incremental_compaction_equals_latest(spark, data_root, tmp_path):
     assert snap.exceptAll(expected).count() == 0
 
 
+def test_copies_count_by_arrival_however_late(spark, tmp_path):
+    landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
+    start = dt.datetime(2026, 10, 5)
+    # made up for the test: (impression, day of the event, day of arrival, os)
+    arrivals = [[(1, 0, 0, "first"), (1, 0, 0, "first"), (3, 0, 0, "only")],
+                [(2, 10, 11, "newer")],
+                [(1, 0, 12, "revised"), (2, 10, 10, "older")]]
+    for k, rows in enumerate(arrivals):
+        values = [{"impression_id": i, "ts": start + dt.timedelta(event), "received_at": start + dt.timedelta(arrival), "os": os}
+                  for i, event, arrival, os in rows]
+        spark.createDataFrame([tuple(map(v.get, jobs.IMPRESSION_SCHEMA.names)) for v in values],
+                              jobs.IMPRESSION_SCHEMA).write.parquet(f"{landing}/a{k}")
+        jobs.dedupe_stream(spark, landing, out, ck)
+    latest = jobs.latest_impressions(spark, out).select("impression_id", "os")
+    assert sorted(map(tuple, latest.collect())) == [(1, "revised"), (2, "newer"), (3, "only")]
+    # whole rows are kept in the output table, not in the checkpoint as well
+    assert (tmp_path / "ck" / "latest" / "commits").exists() and not (tmp_path / "ck" / "latest" / "state").exists()
+
+
 def test_landed_lines_are_parsed_once_and_divided(spark, tmp_path):
     landing, out, ck = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ck")
     good = '{"impression_id": 1, "ts": "2026-10-05T00:00:00Z"}'
