@@ -184,8 +184,8 @@ def dedupe_stream(spark: SparkSession, landing_dir: str, output_dir: str, checkp
     """Keep the latest copy of each impression: every micro-batch upserts the
     newest copies that it brings into ``latest``, and the latest ``received_at``
     counts. The table itself is the state that lasts between micro-batches and
-    restarts. It forgets no impression, so a copy may arrive however late, and
-    rows with a single copy are never shuffled. The run ends with a new
+    restarts. It forgets no impression, so a copy may arrive however late. Most
+    impressions have one copy, whose row is not shuffled. The run ends with a new
     snapshot, so that reads do not grow with the number of batches."""
     upsert = _versions_sink(output_dir, "latest")
     q = (_source(spark, landing_dir, IMPRESSION_SCHEMA, files_per_trigger).writeStream
